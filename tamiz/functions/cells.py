@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from tamiz.functions.sql import all_of, literal, literals, quote
+from tamiz.functions.sql import literal, literals
 from tamiz.schema import Field, Kind
 
 # How numbers are spelled in text; spaces around them are allowed.
@@ -42,26 +42,15 @@ def is_valid(field: Field, cell: str) -> str:
     return f"({cell} IS NOT NULL AND {rule})"
 
 
-def all_valid(fields: Sequence[Field], record: str) -> str:
-    """Whether every cell of a struct is valid; false for a null struct."""
-    return all_of(is_valid(field, f"{record}.{quote(field.name)}") for field in fields)
-
-
-def invalid_names(fields: Sequence[Field], record: str) -> str:
-    """The names of a struct's invalid cells, joined by commas."""
-    named = (f"IF({is_valid(f, f'{record}.{quote(f.name)}')}, NULL, {literal(f.name)})" for f in fields)
-    return f"concat_ws(',', {', '.join(named)})"
-
-
 def clean_value(field: Field, cell: str) -> str:
     """The value of a raw cell that is known to be valid."""
     return _with_decimal_point(cell) if field.kind is Kind.DECIMAL_TEXT else cell
 
 
-def from_text(field: Field, text: str) -> str:
-    """A CSV field as a raw cell of its field's type; null if it does not spell that type."""
-    pattern = {"int": INT_PATTERN, "double": DOUBLE_PATTERN}.get(field.raw_type)
-    return f"CAST(IF({matches(text, pattern)}, {text}, NULL) AS {field.raw_type})" if pattern else text
+def from_text(raw_type: str, text: str) -> str:
+    """A CSV field as an int, double or string; null if it does not spell that type."""
+    pattern = {"int": INT_PATTERN, "double": DOUBLE_PATTERN}.get(raw_type)
+    return f"CAST(IF({matches(text, pattern)}, {text}, NULL) AS {raw_type})" if pattern else text
 
 
 def _with_decimal_point(text: str) -> str:

@@ -13,6 +13,11 @@ def rounded(value: str) -> str:
     return f"bround({value}, {REPORT_DECIMALS})"
 
 
+def class_counts(label: str = "label") -> dict[str, str]:
+    """Aggregates: the `negatives` and `positives` of a 0/1 label."""
+    return {"negatives": f"count_if({label} = 0)", "positives": f"count_if({label} = 1)"}
+
+
 def correlation(x: str, y: str) -> str:
     """Aggregate: Pearson's r, or null if a side is constant, where `corr` raises in ANSI mode."""
     r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +11,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from tamiz.errors import DataCheckError
-from tamiz.functions import sql
-from tamiz.operators.shaping import derive
 from tamiz.sources.workspace import checkpoint
 
 MAX_SHARD_ROWS = 1_000_000
@@ -62,11 +59,6 @@ class Dataset:
         """
         return max(2, math.ceil(math.sqrt(self.train_size / 1_000)), math.ceil(self.train_size / MAX_SHARD_ROWS))
 
-    def select_features(self, names: Sequence[str]) -> Dataset:
-        """The same rows with only some of the features."""
-        chosen = sql.array(f"features[{self.feature_names.index(name)}]" for name in names)
-        return replace(self, rows=derive(self.rows, features=chosen), feature_names=list(names))
-
     def sharded(self, rows: DataFrame) -> DataFrame:
         """Lay rows out by their key alone, so that training does not depend on how they were stored."""
         return rows.repartition(self.shards, self.key).sortWithinPartitions(self.key)
@@ -76,6 +68,6 @@ class Dataset:
         return checkpoint(self.sharded(rows).select("label", "weight", array_to_vector("features").alias("features")))
 
 
-def feature_matrix(features: pa.Array, width: int) -> np.ndarray:
+def feature_matrix(features: pa.Array) -> np.ndarray:
     """A batch of feature arrays as a rows-by-features matrix."""
-    return features.flatten().to_numpy().reshape(len(features), width)
+    return features.flatten().to_numpy().reshape(len(features), -1)

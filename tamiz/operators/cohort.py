@@ -23,24 +23,20 @@ type Collections = Mapping[str, DataFrame]
 def gather(collections: Collections, schema: CohortSchema) -> DataFrame:
     """One row per non-null key, with two columns for each collection.
 
-    `<name>` is one of the key's rows there as a struct, or null if it has none. `<name>_single`
-    tells whether all its rows there are identical.
+    `<name>_fault` is missing, conflict (rows that differ) or invalid. If it is null, the key has one
+    distinct, valid row there, and `<name>` holds that row as a struct.
     """
     aggregates = {}
-    for name in schema.collections:
-        aggregates[name] = f"min({quote(name)})"
-        aggregates[f"{name}_single"] = f"min({quote(name)}) = max({quote(name)})"
-    return summarize(_stacked(collections, schema), [schema.key], **aggregates)
-
-
-def accepted_rows(gathered: DataFrame, schema: CohortSchema) -> DataFrame:
-    """The key and one struct per collection: its only distinct row if that is valid, else null."""
-    accepted = (
-        f"IF({quote(f'{name}_single')} AND {cells.all_valid(fields, quote(name))}, {quote(name)}, NULL)"
-        f" AS {quote(name)}"
-        for name, fields in schema.collections.items()
-    )
-    return gathered.selectExpr(quote(schema.key), *accepted)
+    for name, fields in schema.collections.items():
+        row = quote(name)
+        only_row = sql.struct({field.name: f"min({row}).{quote(field.name)}" for field in fields})
+        fault = f"""CASE
+            WHEN min({row}) IS NULL THEN 'missing'
+            WHEN min({row}) != max({row}) THEN 'conflict'
+            WHEN NOT min({row})._valid THEN 'invalid'
+        END"""
+        aggregates |= {name: f"IF({fault} IS NULL, {only_row}, NULL)", f"{name}_fault": fault}
+    return summarize(_keyed(_stacked(collections, schema), schema.key), [schema.key], **aggregates)
 
 
 def complete_patients(accepted: DataFrame, schema: CohortSchema, *keep: str) -> DataFrame:
@@ -56,13 +52,13 @@ def complete_patients(accepted: DataFrame, schema: CohortSchema, *keep: str) ->
 
 def merge_collections(collections: Collections, schema: CohortSchema) -> DataFrame:
     """The cohort: patients with exactly one distinct row, all cells valid, in each collection."""
-    return complete_patients(accepted_rows(gather(collections, schema), schema), schema)
+    return complete_patients(gather(collections, schema), schema)
 
 
 def unambiguous_rows(frame: DataFrame, key: str) -> DataFrame:
     """One row for each non-null key whose rows are all identical, valid or not."""
     row = f"struct({sql.names(name for name in frame.columns if name != key)})"
-    extremes = summarize(frame.where(f"{quote(key)} IS NOT NULL"), [key], low=f"min({row})", high=f"max({row})")
+    extremes = summarize(_keyed(frame, key), [key], low=f"min({row})", high=f"max({row})")
     return extremes.where("low = high").select(key, "low.*")
 
 
@@ -74,13 +70,17 @@ def patient_faults(collections: Collections, schema: CohortSchema) -> DataFrame:
     """
     aggregates, findings = {}, []
     for i, (name, fields) in enumerate(schema.collections.items()):
-        aggregates |= {f"n_{i}": f"count({quote(name)})", f"row_{i}": f"first({quote(name)}, true)"}
-        invalid = f"IF(n_{i} = 1, {cells.invalid_names(fields, f'row_{i}')}, NULL)"
-        findings.append({"coleccion": literal(name), "n_rows": f"n_{i}", "bad_columns": invalid})
-    per_key = summarize(_stacked(collections, schema).distinct(), [schema.key], **aggregates)
+        row = quote(name)
+        bits = " + ".join(f"IF({cells.is_valid(f, f'{row}.{quote(f.name)}')}, 0, {1 << j}L)" for j, f in enumerate(fields))
+        named = ", ".join(f"IF(getbit(bad_{i}, {j}) = 1, {literal(f.name)}, NULL)" for j, f in enumerate(fields))
+        aggregates |= {f"n_{i}": f"count({row})", f"bad_{i}": f"bit_or(IF(NOT {row}._valid, {bits}, NULL))"}
+        bad_columns = f"IF(n_{i} = 1 AND bad_{i} != 0, concat_ws(',', {named}), NULL)"
+        findings.append({"coleccion": literal(name), "n_rows": f"n_{i}", "bad_columns": bad_columns})
+    distinct_rows = _keyed(_stacked(collections, schema), schema.key).distinct()
     return (
-        per_key.selectExpr(quote(schema.key), sql.rows(findings))
-        .where("n_rows != 1 OR bad_columns != ''")
+        summarize(distinct_rows, [schema.key], **aggregates)
+        .selectExpr(quote(schema.key), sql.rows(findings))
+        .where("n_rows != 1 OR bad_columns IS NOT NULL")
         .selectExpr(
             quote(schema.key),
             "coleccion",
@@ -94,23 +94,16 @@ def patient_faults(collections: Collections, schema: CohortSchema) -> DataFrame:
 def rejected_rows(collections: Collections, gathered: DataFrame, schema: CohortSchema) -> DataFrame:
     """Every raw row that the cohort leaves out: the key, `coleccion`, `record` as JSON, `reason`."""
     key = quote(schema.key)
-    faults = (
-        f"""concat({literal(f"{name}: ")}, CASE
-            WHEN {quote(name)} IS NULL THEN 'missing'
-            WHEN NOT {quote(f"{name}_single")} THEN 'conflict'
-            WHEN NOT {cells.all_valid(fields, quote(name))} THEN 'invalid'
-        END)"""
-        for name, fields in schema.collections.items()
+    faults = ", ".join(f"concat({literal(name)}, ': ', {quote(name + '_fault')})" for name in schema.collections)
+    reasons = gathered.selectExpr(key, f"concat_ws('; ', {faults}) AS reason").where("reason != ''")
+    raw = stack(
+        frame.selectExpr(key, f"{literal(name)} AS coleccion", f"struct(*) AS {quote(name)}")
+        for name, frame in collections.items()
     )
-    reasons = gathered.selectExpr(key, f"{sql.evaluated_once(f'concat_ws("; ", {", ".join(faults)})')} AS reason")
-    raw = _stacked(collections, schema, keyed_only=False)
-    keyed = lookup(raw.where(f"{key} IS NOT NULL"), reasons.where("reason != ''"), [schema.key], "inner")
+    keyed = lookup(_keyed(raw, schema.key), reasons, [schema.key], "inner")
     keyless = derive(raw.where(f"{key} IS NULL"), reason="'no key'")
-    source = " ".join(f"WHEN {quote(name)} IS NOT NULL THEN {literal(name)}" for name in schema.collections)
-    record = ", ".join(f"to_json({quote(name)}, map('ignoreNullFields', 'false'))" for name in schema.collections)
-    return stack([keyed, keyless]).selectExpr(
-        key, f"CASE {source} END AS coleccion", f"coalesce({record}) AS record", "reason"
-    )
+    records = ", ".join(f"to_json({quote(name)}, map('ignoreNullFields', 'false'))" for name in collections)
+    return stack([keyed, keyless]).selectExpr(key, "coleccion", f"coalesce({records}) AS record", "reason")
 
 
 def join_integrity(collections: Collections, key: str, strict: bool = False) -> DataFrame:
@@ -120,7 +113,7 @@ def join_integrity(collections: Collections, key: str, strict: bool = False) ->
     a bigint is null, and its check fails. In strict mode a failed check raises.
     """
     tallies = stack(
-        frame.where(f"{quote(key)} IS NOT NULL").selectExpr(quote(key), f"{_gap_count(frame)} AS gaps_{i}")
+        _keyed(frame, key).selectExpr(quote(key), f"{_gap_count(frame)} AS gaps_{i}")
         for i, frame in enumerate(collections.values())
     )
     sources = range(len(collections))
@@ -172,13 +165,18 @@ def check_complete(table: DataFrame, key: str, expected_rows: int | None = None)
     return rows
 
 
-def _stacked(collections: Collections, schema: CohortSchema, keyed_only: bool = True) -> DataFrame:
-    key = quote(schema.key)
-    rows = stack(
-        collections[name].selectExpr(key, f"struct({sql.names(f.name for f in fields)}) AS {quote(name)}")
-        for name, fields in schema.collections.items()
-    )
-    return rows.where(f"{key} IS NOT NULL") if keyed_only else rows
+def _stacked(collections: Collections, schema: CohortSchema) -> DataFrame:
+    """All raw rows: the key, and the cells with their joint `_valid` in the collection's own struct."""
+    parts = []
+    for name, fields in schema.collections.items():
+        valid = sql.all_of(cells.is_valid(field, quote(field.name)) for field in fields)
+        row = f"struct({sql.names(field.name for field in fields)}, {valid} AS _valid)"
+        parts.append(collections[name].selectExpr(quote(schema.key), f"{row} AS {quote(name)}"))
+    return stack(parts)
+
+
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(f"{quote(key)} IS NOT NULL")
 
 
 def _gap_count(frame: DataFrame) -> str:

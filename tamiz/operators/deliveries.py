@@ -4,12 +4,15 @@ A delivery is a row with `file_id`, `coleccion`, `exported_at` and the file's `c
 the same `file_id` are copies of each other.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 
 from tamiz.functions import cells, csv_text, sql
 from tamiz.functions.sql import evaluated_once, literal, quote
 from tamiz.operators.cohort import complete_patients
 from tamiz.operators.shaping import derive, summarize
+from tamiz.operators.sizing import spread
 from tamiz.schema import CohortSchema
 
 FILE_COLUMNS = ("file_id", "coleccion", "exported_at")
@@ -18,38 +21,6 @@ RECORD_ORDER = ("exported_at", "file_id", "line")
 STATUSES = ("good", "malformed", "invalid")
 
 CHUNK_LINES = 2_000
-_WELL_FORMED = "array_size(fields) = array_size(header)"
-
-
-def file_lines(deliveries: DataFrame) -> DataFrame:
-    """One row per non-empty line: the file's columns, its `header`, `line`, `text` and `fields`.
-
-    Line 1, the header, is there for every file, even an empty one. Files are shuffled in chunks of
-    lines, so a huge file is parsed by many tasks. In a batch that shuffle also drops repeated
-    files; in a stream they stay.
-    """
-    split = deliveries.selectExpr(*FILE_COLUMNS, f"{evaluated_once(csv_text.lines('nullif(content, "")'))} AS lines")
-    starts = f"sequence(1, array_size(lines), {CHUNK_LINES})"
-    chunks = split.selectExpr(*FILE_COLUMNS, "lines", "lines[0] AS header").selectExpr(
-        *FILE_COLUMNS,
-        "header",
-        f"posexplode_outer(transform({starts}, i -> array_join(slice(lines, i, {CHUNK_LINES}), '\\n')))"
-        " AS (chunk, body)",
-    )
-    chunks = chunks.repartition("file_id", "chunk") if chunks.isStreaming else chunks.distinct()
-    return (
-        derive(chunks, header=evaluated_once(csv_text.header_names("header")))
-        .selectExpr(*FILE_COLUMNS, "header", "chunk", "posexplode_outer(split(body, '\\n', -1)) AS (offset, text)")
-        .selectExpr(*FILE_COLUMNS, "header", f"chunk * {CHUNK_LINES} + offset + 1 AS line", "text")
-        .where("line = 1 OR text != '' OR text IS NULL")
-        .selectExpr(
-            *FILE_COLUMNS,
-            "header",
-            "coalesce(line, 1) AS line",
-            "text",
-            f"{evaluated_once(csv_text.fields('text'))} AS fields",
-        )
-    )
 
 
 def parse_records(deliveries: DataFrame, schema: CohortSchema) -> DataFrame:
@@ -60,29 +31,20 @@ def parse_records(deliveries: DataFrame, schema: CohortSchema) -> DataFrame:
     count is not the header's, invalid if a cell is absent or not valid, and else good. Each file
     also has one row without a status, so that files without records can still be counted.
     """
-    wanted = " ".join(
-        f"WHEN {literal(name)} THEN array({sql.literals(f.name for f in schema.keyed_fields(name))})"
-        for name in schema.collections
-    )
-    picked = f"transform(CASE coleccion {wanted} END, name -> get(fields, int(array_position(header, name)) - 1))"
-    texts = f"IF(line > 1 AND {_WELL_FORMED}, transform({picked}, cell -> {csv_text.filled('cell')}), NULL)"
-    place = (*FILE_COLUMNS, "line", "text")
-    in_schema_order = file_lines(deliveries).selectExpr(*place, f"{evaluated_once(texts)} AS texts")
-
-    typed, valid = {"well_formed": "texts IS NOT NULL", schema.key: "texts[0]"}, []
+    records, valid = [], []
     for name, fields in schema.collections.items():
-        record = sql.struct({f.name: cells.from_text(f, f"get(texts, {i})") for i, f in enumerate(fields, 1)})
-        typed[name] = f"IF(coleccion = {literal(name)}, {record}, NULL)"
-        valid.append(f"WHEN {literal(name)} THEN {cells.all_valid(fields, quote(name))}")
+        slots = {field: f"{field.raw_type}_{slot}" for slot, field in enumerate(fields, 1)}
+        record = sql.struct({field.name: cell for field, cell in slots.items()})
+        records.append(f"IF(coleccion = {literal(name)}, {record}, NULL) AS {quote(name)}")
+        valid.append(f"WHEN {literal(name)} THEN {sql.all_of(map(cells.is_valid, slots, slots.values()))}")
     status = f"""CASE
         WHEN line = 1 THEN NULL
         WHEN NOT well_formed THEN 'malformed'
-        WHEN {quote(schema.key)} IS NOT NULL AND CASE coleccion {" ".join(valid)} END THEN 'good'
+        WHEN string_0 IS NOT NULL AND CASE coleccion {" ".join(valid)} END THEN 'good'
         ELSE 'invalid'
     END"""
-    return in_schema_order.selectExpr(*place, sql.rows([typed])).selectExpr(
-        *place, f"{evaluated_once(status)} AS status", quote(schema.key), *map(quote, schema.collections)
-    )
+    judged = derive(_typed_slots(deliveries, schema), status=evaluated_once(status))
+    return judged.selectExpr(*FILE_COLUMNS, "line", "text", "status", f"string_0 AS {quote(schema.key)}", *records)
 
 
 def good_records(records: DataFrame, schema: CohortSchema, collection: str) -> DataFrame:
@@ -133,7 +95,7 @@ def missing_collections(schema: CohortSchema) -> str:
 
 def infer_types(deliveries: DataFrame) -> DataFrame:
     """Per file and header field: its name, its narrowest type, and its filled and null cells."""
-    usable = file_lines(deliveries).where(_WELL_FORMED)
+    usable = _chunk_lines(_file_chunks(deliveries)).where("well_formed")
     texts = usable.selectExpr("file_id", "line", "header", "posexplode(fields) AS (position, text)").selectExpr(
         "file_id",
         "position + 1 AS ordinal",
@@ -154,3 +116,51 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
         n_filled="count(text)",
         n_null="count_if(is_record AND text IS NULL)",
     )
+
+
+def _file_chunks(deliveries: DataFrame) -> DataFrame:
+    """Each file cut into numbered chunks of lines, all with the file's `header`.
+
+    The chunks are shuffled, so that a huge file is parsed by many tasks. In a batch that shuffle
+    also drops repeated files; in a stream they stay.
+    """
+    lines = derive(deliveries.select(*FILE_COLUMNS, "content"), lines=evaluated_once(csv_text.lines("content")))
+    body = f"array_join(slice(lines, start, {CHUNK_LINES}), '\\n')"
+    chunks = derive(lines, header="IF(content != '', lines[0], NULL)").selectExpr(
+        *FILE_COLUMNS,
+        "header",
+        f"posexplode_outer(transform(sequence(1, array_size(lines), {CHUNK_LINES}), start -> {body})) AS (chunk, body)",
+    )
+    chunks = chunks.repartition("file_id", "chunk") if chunks.isStreaming else spread(chunks, "file_id", "chunk").distinct()
+    return derive(chunks, header=evaluated_once(csv_text.header_names("header")))
+
+
+def _chunk_lines(chunks: DataFrame) -> DataFrame:
+    """The non-empty lines with their `fields`. Line 1, the header, is there even for an empty file."""
+    lines = chunks.selectExpr("*", "posexplode_outer(split(body, '\\n', -1)) AS (offset, text)")
+    numbered = derive(lines, line=f"coalesce(chunk * {CHUNK_LINES} + offset, 0) + 1").where("line = 1 OR text != ''")
+    cut = derive(numbered, fields=evaluated_once(csv_text.fields("text")))
+    return derive(cut, well_formed="coalesce(array_size(fields) = array_size(header), false)")
+
+
+def _typed_slots(deliveries: DataFrame, schema: CohortSchema) -> DataFrame:
+    """Lines with the n-th column of their collection as `string_<n>` and, if a number, as `<type>_<n>`.
+
+    Collections share these slots, which keeps the generated code small enough for the JIT compiler.
+    """
+    columns = {name: schema.keyed_fields(name) for name in schema.collections}
+    wanted = " ".join(f"WHEN {literal(name)} THEN array({sql.literals(f.name for f in columns[name])})" for name in columns)
+    positions = f"transform(CASE coleccion {wanted} END, name -> int(array_position(header, name)) - 1)"
+    lines = _chunk_lines(derive(_file_chunks(deliveries), positions=evaluated_once(positions)))
+
+    texts, users = {}, defaultdict(list)
+    for name, fields in columns.items():
+        for slot, field in enumerate(fields):
+            texts[f"string_{slot}"] = csv_text.filled(f"get(fields, get(positions, {slot}))")
+            users[field.raw_type, slot].append(name)
+    numbers = {
+        f"{kind}_{slot}": f"IF(coleccion IN ({sql.literals(names)}), {cells.from_text(kind, f'string_{slot}')}, NULL)"
+        for (kind, slot), names in users.items()
+        if kind != "string"
+    }
+    return derive(derive(lines, **texts), **numbers)

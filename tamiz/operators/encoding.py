@@ -146,7 +146,11 @@ class Preprocessor:
         for name, levels in self.ordinal.items():
             complaint = f"concat({literal(f'unknown level of {name}: ')}, coalesce({quote(name)}, 'null'))"
             codes[name] = f"coalesce({level_position(quote(name), levels)}, raise_error({complaint}))"
-        blocks = [_indicator_block(name, levels) for name, levels in self.indicators.items() if levels]
+        blocks = [
+            f"transform(array({sql.literals(levels)}), level -> int(level <=> {quote(name)}))"
+            for name, levels in self.indicators.items()
+            if levels
+        ]
         indicators = f"concat({', '.join(blocks)})" if blocks else "array_repeat(0, 0)"
         encoded = derive(scale(frame, self.scales), **codes, indicators=indicators)
         return encoded.selectExpr(*map(quote, [*keep, *self.columns, "indicators"]))
@@ -180,9 +184,3 @@ def _scale(value: str) -> dict[str, str]:
     """Aggregates for `center` and `spread`. Extremes show a constant exactly, a rounded deviation may not."""
     varies = f"min({value}) < max({value})"
     return {"center": f"IF({varies}, avg({value}), min({value}))", "spread": f"IF({varies}, stddev_pop({value}), 1D)"}
-
-
-def _indicator_block(column: str, levels: Sequence[str]) -> str:
-    """One column's indicators. Any other level puts its 1 in front, where it is cut off."""
-    position = f"int(coalesce(array_position(array({sql.literals(levels)}), {quote(column)}), 0))"
-    return f"slice(array_insert(array_repeat(0, {len(levels)}), {position} + 1, 1), 2, {len(levels)})"

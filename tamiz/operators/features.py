@@ -26,15 +26,20 @@ def feature_table(cohort: DataFrame, spec: FeatureSpec) -> DataFrame:
     return add_flag_counts(cohort.drop(*dropped), spec.derived)
 
 
+def level_codes(levels: DataFrame, order_by: str, **aggregates: str) -> DataFrame:
+    """From `melt_levels`: each variable's levels with a `code` from 0, in order of first appearance."""
+    known = levels.where("level IS NOT NULL")
+    seen = summarize(known, ["variable", "level"], first_seen=f"min({quote(order_by)})", **aggregates)
+    numbered = ordered(seen, ["variable"], ["first_seen", "level"]).totals(code=running("sum", "1")).rows
+    return derive(numbered, code="int(code - 1)").drop("first_seen")
+
+
 def factorize(frame: DataFrame, columns: Sequence[str], order_by: str) -> DataFrame:
-    """Replace text by codes from 0 in order of first appearance, and null by -1. Scans `frame` twice."""
-    levels = melt_levels(frame, columns, order_by).where("level IS NOT NULL")
-    first_seen = summarize(levels, ["variable", "level"], first_seen=f"min({quote(order_by)})")
-    codes = materialize(ordered(first_seen, ["variable"], ["first_seen", "level"]).totals(n=running("sum", "1")).rows)
-    coded = frame
+    """Replace text by its `level_codes`, and null by -1. Scans `frame` twice."""
+    codes, coded = materialize(level_codes(melt_levels(frame, columns, order_by), order_by)), frame
     for name in columns:
-        own = codes.where(f"variable = {literal(name)}").selectExpr(f"level AS {quote(name)}", "n - 1 AS _code")
-        coded = derive(lookup(coded, own, [name]), **{name: "int(coalesce(_code, -1))"}).drop("_code")
+        own = codes.where(f"variable = {literal(name)}").selectExpr(f"level AS {quote(name)}", "code AS _code")
+        coded = derive(lookup(coded, own, [name]), **{name: "coalesce(_code, -1)"}).drop("_code")
     return coded.selectExpr(*map(quote, frame.columns))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.sql import names, quote
 from tamiz.operators.shaping import derive, stack, summarize
-from tamiz.operators.sizing import is_small, task_rows
+from tamiz.operators.sizing import is_small, spread, task_rows
 from tamiz.sources.workspace import materialize
 
 # Every slice holds at least this many sampled rows, so it is also how far `shifted` may reach.
@@ -123,7 +123,7 @@ def ordered(rows: DataFrame, group: Sequence[str], by: Sequence[str], descending
     """Sort rows within groups. Rows that tie in `by` stay in one slice, so aggregate ties first."""
     group, by = list(group), list(by)
     if is_small(rows):
-        return OrderedGroups(rows, group, by, descending, sliced=False)
+        return OrderedGroups(spread(rows, *group), group, by, descending, sliced=False)
     rows = materialize(rows)
     cuts = materialize(_cuts(rows, group, by))
     most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]

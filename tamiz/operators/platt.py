@@ -7,6 +7,7 @@ digits. Groups whose bins turn out too wide for the fitted slope are binned agai
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tamiz.errors import DataCheckError
 from tamiz.functions.stats import sigmoid
+from tamiz.models.newton import cross_entropy_terms, minimise
 from tamiz.operators.lookup import lookup
 from tamiz.operators.shaping import derive, stack, summarize
 from tamiz.sources.workspace import materialize
@@ -23,7 +25,6 @@ from tamiz.sources.workspace import materialize
 BIN_WIDTH = 0.01
 SATURATION = 40.0
 MAX_PASSES = 12
-MAX_NEWTON_STEPS = 200
 
 _LOG_ODDS = "slope * score + intercept"
 
@@ -72,32 +73,11 @@ def _fit_group(
     # Two points per bin have the same mean and spread as its rows.
     centre, extent = np.average(mean, weights=n), high.max() - low.min()
     points = np.concatenate([mean - centre - std, mean - centre + std]) / extent
-    scaled_slope, offset = _newton(points, np.tile(target, 2), np.tile(n / (2 * n.sum()), 2))
+    terms_at = partial(cross_entropy_terms, points, np.tile(target, 2), np.tile(n / 2, 2))
+    scaled_slope, offset = minimise(terms_at, penalty=np.zeros(2))
 
     slope = scaled_slope / extent
     at_low, at_high = slope * (low - centre) + offset, slope * (high - centre) + offset
     narrow = np.abs(at_high - at_low) <= 2 * BIN_WIDTH
     flat = (np.minimum(at_low, at_high) > SATURATION / 2) | (np.maximum(at_low, at_high) < -SATURATION / 2)
     return slope, offset - slope * centre, bool(np.all(narrow | flat))
-
-
-def _newton(x: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Minimise the weighted cross-entropy of a line in x, halving steps that overshoot."""
-    design = np.column_stack([x, np.ones_like(x)])
-
-    def loss(line: np.ndarray) -> float:
-        log_odds = design @ line
-        return weight @ (np.logaddexp(0, log_odds) - target * log_odds)
-
-    line = np.zeros(2)
-    for _ in range(MAX_NEWTON_STEPS):
-        chance = np.exp(-np.logaddexp(0, -(design @ line)))
-        gradient = design.T @ (weight * (chance - target))
-        step = np.linalg.lstsq((design.T * (weight * chance * (1 - chance))) @ design, gradient)[0]
-        if gradient @ step < 1e-16:
-            return line - step
-        current = loss(line)
-        while loss(line - step) > current + 1e-15:
-            step /= 2
-        line -= step
-    return line

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tamiz.functions.cells import level_position
 from tamiz.functions.sql import literal
+from tamiz.functions.stats import class_counts
 from tamiz.operators.shaping import derive, stack, summarize
 
 DEFAULT_THRESHOLD = 0.5
@@ -40,7 +41,7 @@ def apply_threshold(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 
 def score_counts(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """`negatives` and `positives` per group and distinct score."""
-    return summarize(scores, [*group, "score"], negatives="count_if(label = 0)", positives="count_if(label = 1)")
+    return summarize(scores, [*group, "score"], **class_counts())
 
 
 def score_matrix(scores: DataFrame, subject: Sequence[str], models: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ DEFAULT_TASK_ROWS = 250_000
 
 # No table is cut into more pieces than this, which bounds every side table that describes them.
 MAX_PIECES = 50_000
+MAX_SMALL_TASKS = 32
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -24,8 +25,8 @@ def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
     return max(int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))), total_rows // MAX_PIECES)
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work on a table too small to have many partitions."""
-    if is_small(frame):
-        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
-    return frame
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Share costly work on a small table among tasks; by its bytes alone it would get just one."""
+    if not is_small(frame):
+        return frame
+    return frame.repartition(min(frame.sparkSession.sparkContext.defaultParallelism, MAX_SMALL_TASKS), *keys)

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tamiz.functions.sql import literal, quote
+from tamiz.functions.stats import class_counts
 from tamiz.operators.shaping import derive, summarize
 
 SEED = 42
@@ -73,8 +74,7 @@ def holdout_quotas(negatives: int, positives: int, shares: Sequence[Fraction]) -
 
 def split_summary(assigned: DataFrame, label: str) -> DataFrame:
     """Per split: its size, its classes, its share of all rows and its prevalence, in percent."""
-    classes = {"negatives": f"count_if({quote(label)} = 0)", "positives": f"count_if({quote(label)} = 1)"}
-    counts = summarize(assigned, ["split"], n="count(1)", **classes)
+    counts = summarize(assigned, ["split"], n="count(1)", **class_counts(quote(label)))
     return derive(counts, pct="100D * n / sum(n) OVER ()", prevalence_pct="100D * positives / n")
 
 

@@ -1,4 +1,4 @@
-"""Training, saving and comparing the four classical models. `fast=False` selects the normal profile."""
+"""Training, saving and comparing the four classical models."""
 
 import time
 from dataclasses import replace
@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.dictionary import CARE_USE, CLASSICAL_MODELS, COMORBIDITIES, KEY, LABEL, SPEC
 from tamiz.functions import sql
 from tamiz.models.dataset import Dataset
-from tamiz.models.logistic import LogisticModel
-from tamiz.models.profiles import Profile, choose_profile
+from tamiz.models.logistic import LogisticModel, fit_logistic, fit_logistic_subsets
+from tamiz.models.profiles import FAST, Profile
 from tamiz.models.tree_training import fit_forest, fit_sampled_boosting, fit_stopped_boosting
 from tamiz.models.trees import TreeEnsemble
 from tamiz.operators.features import add_flag_counts
 from tamiz.operators.metrics import METRIC_COLUMNS, classification_metrics, ranking_metrics
 from tamiz.operators.ranking import BEST_FIRST
 from tamiz.operators.scores import stack_scores
-from tamiz.operators.shaping import derive, with_rank
+from tamiz.operators.shaping import derive, melt, with_rank
 from tamiz.operators.split import stratified_split
 from tamiz.plans.cohort import load_cohort
 from tamiz.plans.preprocessing import EncodedSplits, load_encoded
@@ -43,41 +43,41 @@ _ABLATIONS = {
 def train_model(name: str, data: Dataset, profile: Profile, folder: str) -> LogisticModel | TreeEnsemble:
     """Fit one classical model, save it as `models/<name>` and return it as reloaded from there."""
     spark = data.rows.sparkSession
-    model = LogisticModel.fit(data) if name == "logistic" else _TREE_TRAINERS[name](data, profile)
+    model = fit_logistic(data) if name == "logistic" else _TREE_TRAINERS[name](data, profile)
     model.save(spark, f"{folder}/models/{name}")
     return type(model).load(spark, f"{folder}/models/{name}")
 
 
 def logistic_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train class-balanced logistic regression and score the held-out patients."""
-    return _train_and_score("logistic", spark, data_dir, output_dir, fast=True)[1]
+    return _train_and_score("logistic", spark, data_dir, output_dir, FAST)[1]
 
 
-def forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, fast: bool = True) -> DataFrame:
+def forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
     """Train a class-balanced random forest and score the held-out patients."""
-    return _train_and_score("forest", spark, data_dir, output_dir, fast)[1]
+    return _train_and_score("forest", spark, data_dir, output_dir, profile)[1]
 
 
-def boost_sampled_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, fast: bool = True) -> DataFrame:
+def boost_sampled_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
     """Train boosted trees on samples of rows and features, and score the held-out patients."""
-    return _train_and_score("boost_sampled", spark, data_dir, output_dir, fast)[1]
+    return _train_and_score("boost_sampled", spark, data_dir, output_dir, profile)[1]
 
 
-def boost_stopped_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, fast: bool = True) -> DataFrame:
+def boost_stopped_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
     """Train early-stopped boosted trees and score the held-out patients; `rounds` counts the trees kept."""
-    model, scores = _train_and_score("boost_stopped", spark, data_dir, output_dir, fast)
+    model, scores = _train_and_score("boost_stopped", spark, data_dir, output_dir, profile)
     return derive(scores, rounds=str(model.trees.count()))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the log-odds and the odds ratio of every feature in the logistic model."""
-    return LogisticModel.fit(load_encoded(spark, data_dir).dataset()).coefficient_table(spark)
+    return fit_logistic(load_encoded(spark, data_dir).dataset()).coefficient_table(spark)
 
 
-def train_classical_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None, fast: bool = True) -> DataFrame:
+def train_classical_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
     """Train, time, save and rank the four classical models on the same splits."""
     data = load_encoded(spark, data_dir).dataset()
-    return write_classical_suite(data, choose_profile(fast), output_folder(spark, output_dir, "classical"))
+    return write_classical_suite(data, profile, output_folder(spark, output_dir, "classical"))
 
 
 def write_classical_suite(data: Dataset, profile: Profile, folder: str) -> DataFrame:
@@ -109,23 +109,21 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = materialize(add_flag_counts(load_cohort(spark, data_dir), SPEC.derived))
     encoded = EncodedSplits.fit(stratified_split(patients, KEY, LABEL), spec)
     data = encoded.dataset()
-    variants = {
-        variant: data.select_features([f for f, column in encoded.preprocessor.feature_sources.items() if column not in left_out])
-        for variant, left_out in _ABLATIONS.items()
-    }
+    sources = encoded.preprocessor.feature_sources
+    subsets = {name: [f for f in sources if sources[f] not in left_out] for name, left_out in _ABLATIONS.items()}
+    models = dict(zip(subsets, fit_logistic_subsets(data, list(subsets.values())), strict=True))
 
-    def test_scores(variant: Dataset) -> DataFrame:
-        return LogisticModel.fit(variant).score(variant.rows.where("split = 'test'")).select("label", "score")
-
-    scores = run_together(spark, [partial(test_scores, variant) for variant in variants.values()])
-    widths = sql.mapped("modelo", {name: len(variant.feature_names) for name, variant in variants.items()})
-    areas = ranking_metrics(stack_scores(dict(zip(variants, scores, strict=True))), ["modelo"])
-    return areas.selectExpr("modelo AS variant", f"{widths} AS n_features", "auc_roc")
+    scored = data.rows.where("split = 'test'")
+    for name, model in models.items():
+        scored = model.score(scored).withColumnRenamed("score", name)
+    areas = ranking_metrics(melt(scored, list(models), ["label"], "score", "double"), ["variable"])
+    widths = sql.mapped("variable", {name: len(subset) for name, subset in subsets.items()})
+    return areas.selectExpr("variable AS variant", f"{widths} AS n_features", "auc_roc")
 
 
 def _train_and_score(
-    name: str, spark: SparkSession, data_dir: str, output_dir: str | None, fast: bool
+    name: str, spark: SparkSession, data_dir: str, output_dir: str | None, profile: Profile
 ) -> tuple[LogisticModel | TreeEnsemble, DataFrame]:
     data = load_encoded(spark, data_dir).dataset()
-    model = train_model(name, data, choose_profile(fast), output_folder(spark, output_dir, name))
+    model = train_model(name, data, profile, output_folder(spark, output_dir, name))
     return model, model.score(data.held_out).select(*SCORE_COLUMNS)

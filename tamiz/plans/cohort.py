@@ -29,7 +29,7 @@ def build_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir, "cohort")
     collections = read_collections(spark, data_dir, SCHEMA)
     gathered = materialize(cohort.gather(collections, SCHEMA))
-    patients = cohort.complete_patients(cohort.accepted_rows(gathered, SCHEMA), SCHEMA)
+    patients = cohort.complete_patients(gathered, SCHEMA)
     run_together(
         spark,
         [

@@ -89,7 +89,7 @@ def refresh_cohort(spark: SparkSession, data_dir: str, output_dir: str | None =
     The table `cohort` starts as the cohort of the collections. A refresh without news writes nothing.
     """
     folder = output_folder(spark, output_dir, "refresh")
-    accepted = cohort.accepted_rows(cohort.gather(read_collections(spark, data_dir, SCHEMA), SCHEMA), SCHEMA)
+    accepted = cohort.gather(read_collections(spark, data_dir, SCHEMA), SCHEMA)
     delivered = deliveries.latest_records(deliveries.parse_records(read_deliveries(spark, data_dir), SCHEMA), SCHEMA)
     accepted, delivered = run_together(spark, [partial(materialize, accepted), partial(materialize, delivered)])
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.dictionary import KEY, KNOWN_EFFECTS, LABEL, LABS, NUMERIC_VARIABLES, SPEC
 from tamiz.models.logistic import LogisticModel
+from tamiz.models.profiles import FAST, Profile
 from tamiz.models.trees import TreeEnsemble
 from tamiz.operators import calibration, correlation, curves, encoding, features, metrics, profile, ranking
 from tamiz.operators.importance import known_effect_report
@@ -42,10 +43,10 @@ _PHASE_TABLES = {
 _PHASE_DOCUMENTS = {"feature_spec.json": "features", "feature_names.json": "encoding", "threshold.json": "network"}
 
 
-def publish_study_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, fast: bool = True) -> DataFrame:
+def publish_study_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
     """Run or resume the study and write its report folder; return each report's format and rows."""
     folder = output_folder(spark, output_dir, "study")
-    return list_reports(spark, write_study_reports(run_study(spark, data_dir, folder, fast), folder))
+    return list_reports(spark, write_study_reports(run_study(spark, data_dir, folder, profile), folder))
 
 
 def write_study_reports(study: Study, output_dir: str) -> str:

@@ -61,7 +61,7 @@ def _read_collection(spark: SparkSession, data_dir: str, schema: CohortSchema, n
     export = read_csv_export(spark, f"{data_dir}/{found[0]}", infer_types=False)
     return export.toDF(*(column.lower() for column in export.columns)).selectExpr(
         *(
-            f"{cells.from_text(field, csv_text.filled(quote(field.name)))} AS {quote(field.name)}"
+            f"{cells.from_text(field.raw_type, csv_text.filled(quote(field.name)))} AS {quote(field.name)}"
             for field in schema.keyed_fields(name)
         )
     )

@@ -14,6 +14,7 @@ from tamiz.operators.deliveries import STATUSES
 from tamiz.operators.features import add_flag_counts
 from tamiz.operators.scores import DEFAULT_THRESHOLD
 from tamiz.operators.shaping import derive, summarize
+from tamiz.operators.sizing import task_rows
 from tamiz.schema import CohortSchema, FeatureSpec
 from tamiz.session import run_together
 from tamiz.sources.keyed_table import KeyedTable
@@ -44,10 +45,10 @@ class FileIngest(StreamJob):
         records = changed.persist()
         try:
             # Even a batch that is skipped must be read to its end, for Spark to commit its state.
-            records.count()
+            tasks = records.count() // task_rows(self.spark) + 1
             last = self._batches.newest()
             if last is None or last.note["batch_id"] < batch_id:
-                self._append(records, batch_id)
+                self._append(records.coalesce(tasks), batch_id)
         finally:
             records.unpersist()
 
