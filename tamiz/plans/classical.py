@@ -40,10 +40,15 @@ _ABLATIONS = {
 }
 
 
+def fit_model(name: str, data: Dataset, profile: Profile) -> LogisticModel | TreeEnsemble:
+    """Fit the classical model of some name."""
+    return fit_logistic(data) if name == "logistic" else _TREE_TRAINERS[name](data, profile)
+
+
 def train_model(name: str, data: Dataset, profile: Profile, folder: str) -> LogisticModel | TreeEnsemble:
     """Fit one classical model, save it as `models/<name>` and return it as reloaded from there."""
     spark = data.rows.sparkSession
-    model = fit_logistic(data) if name == "logistic" else _TREE_TRAINERS[name](data, profile)
+    model = fit_model(name, data, profile)
     model.save(spark, f"{folder}/models/{name}")
     return type(model).load(spark, f"{folder}/models/{name}")
 

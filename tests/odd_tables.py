@@ -37,7 +37,7 @@ _NODE = pa.struct(
         "value": pa.float64(),
     }
 )
-_SPLIT_POINTS = {
+SPLIT_POINTS = {
     "glucosa": [90.0, 100.0, 110.0],
     "edad": [1.0, 3.0, 7.5],
     "fumador": [0.5],
@@ -86,11 +86,11 @@ def random_tree(dice: random.Random, depth: int) -> list[dict]:
         position = len(nodes)
         nodes.append({"cover": cover, "value": dice.random()})
         if levels and (levels == depth or dice.random() < 0.8):
-            feature = dice.choice(list(_SPLIT_POINTS))
+            feature = dice.choice(list(SPLIT_POINTS))
             left_cover = cover * dice.choice([0.125, 0.25, 0.5, 0.75])
             nodes[position] |= {
                 "feature": feature,
-                "threshold": dice.choice(_SPLIT_POINTS[feature]),
+                "threshold": dice.choice(SPLIT_POINTS[feature]),
                 "gain": dice.uniform(1, 9),
                 "left_child": grow(levels - 1, left_cover),
                 "right_child": grow(levels - 1, cover - left_cover),

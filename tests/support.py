@@ -1,8 +1,9 @@
 """Helpers that the tests share."""
 
+import io
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,9 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tamiz.models.profiles import Profile
+from tamiz.operators.metrics import ranking_metrics
 from tamiz.operators.sizing import SMALL_BYTES_SETTING, TASK_ROWS_SETTING
 from tamiz.plans.statements import statement
 
+# Enough training to exercise every step and to learn the main signal.
+BRIEF = Profile(forest_trees=20, forest_depth=6, stopped_rounds=4, sampled_rounds=5, epochs=2, patience=2)
+
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at one scale."""
@@ -48,6 +54,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def held_out_area(scores: DataFrame) -> float:
+    """The ROC area of the test rows among some scores."""
+    return ranking_metrics(scores.where("split = 'test'"), ["split"]).first().auc_roc
+
+
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan of a frame as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
