@@ -56,10 +56,20 @@ def all_of(conditions: Iterable[str]) -> str:
     return "(" + (" AND ".join(conditions) or "true") + ")"
 
 
+def case(value: str, branches: Mapping[str, str], default: str = "NULL") -> str:
+    """Choose among expressions by a text."""
+    whens = " ".join(f"WHEN {literal(text)} THEN {result}" for text, result in branches.items())
+    return f"CASE {value} {whens} ELSE {default} END" if branches else default
+
+
 def mapped(value: str, table: Mapping[str, Scalar], default: Scalar = None) -> str:
-    """Look a text up in a constant table."""
-    branches = " ".join(f"WHEN {literal(key)} THEN {literal(result)}" for key, result in table.items())
-    return f"CASE {value} {branches} ELSE {literal(default)} END" if table else literal(default)
+    """Look a text up in a table of constants."""
+    return case(value, {text: literal(result) for text, result in table.items()}, literal(default))
+
+
+def is_among(value: str, texts: Iterable[str]) -> str:
+    """Whether a text is one of some constants, of which there may be none."""
+    return f"({value} IN ({listed}))" if (listed := literals(texts)) else "false"
 
 
 def evaluated_once(expression: str) -> str:

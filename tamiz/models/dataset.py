@@ -28,7 +28,7 @@ class Dataset:
 
     def __post_init__(self) -> None:
         if not (self.negatives and self.positives):
-            raise DataCheckError(f"train lacks a class: it has {self.negatives} negatives and {self.positives} positives")
+            raise DataCheckError(f"train lacks a class: {self.negatives} negatives, {self.positives} positives")
 
     @property
     def train(self) -> DataFrame:

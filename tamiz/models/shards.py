@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from tamiz.operators.shaping import derive
 from tamiz.sources.workspace import checkpoint
 
-# With more shards than this, tasks add up groups of vectors first, so no more are ever collected.
-MAX_COLLECTED_VECTORS = 64
+# Vectors are added up in a tree, so no more than this many ever meet in one task or are collected.
+FAN_IN = 64
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -43,10 +43,10 @@ class Shards:
         def run_shard(batches: Batches) -> Batches:
             yield pa.record_batch({"shard": [shard_number()], "vector": [vector_of(batches).tobytes()]})
 
-        parts = self._rows.mapInArrow(run_shard, _LAYOUT)
-        if self._count > MAX_COLLECTED_VECTORS:
-            grouped = derive(parts, part=f"shard * {MAX_COLLECTED_VECTORS} DIV {self._count}").groupBy("part")
-            parts = grouped.applyInArrow(_add_vectors, _LAYOUT)
+        parts, span = self._rows.mapInArrow(run_shard, _LAYOUT), FAN_IN
+        while span < self._count:
+            parts = derive(parts, part=f"shard DIV {span}").groupBy("part").applyInArrow(_add_vectors, _LAYOUT)
+            span *= FAN_IN
         return np.frombuffer(_add_vectors(parts.toArrow())["vector"][0].as_buffer())
 
 

@@ -71,7 +71,9 @@ def patient_faults(collections: Collections, schema: CohortSchema) -> DataFrame:
     aggregates, findings = {}, []
     for i, (name, fields) in enumerate(schema.collections.items()):
         row = quote(name)
-        bits = " + ".join(f"IF({cells.is_valid(f, f'{row}.{quote(f.name)}')}, 0, {1 << j}L)" for j, f in enumerate(fields))
+        # Invalid cells are gathered as the bits of a number, which keeps this a hash aggregate.
+        valid = (cells.is_valid(field, f"{row}.{quote(field.name)}") for field in fields)
+        bits = " + ".join(f"IF({condition}, 0, {1 << j}L)" for j, condition in enumerate(valid))
         named = ", ".join(f"IF(getbit(bad_{i}, {j}) = 1, {literal(f.name)}, NULL)" for j, f in enumerate(fields))
         aggregates |= {f"n_{i}": f"count({row})", f"bad_{i}": f"bit_or(IF(NOT {row}._valid, {bits}, NULL))"}
         bad_columns = f"IF(n_{i} = 1 AND bad_{i} != 0, concat_ws(',', {named}), NULL)"

@@ -48,10 +48,8 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = values.mapInArrow(partial(_task_moments, width), layout).where("n > 0")
 
     # The spread between the tasks' means adds to the spread within them.
-    shifts = {
-        f"shift_{side}": f"mean_{side} - sum(n * mean_{side}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair)"
-        for side in "ab"
-    }
+    of_pair = "OVER (PARTITION BY pair)"
+    shifts = {f"shift_{side}": f"mean_{side} - sum(n * mean_{side}) {of_pair} / sum(n) {of_pair}" for side in "ab"}
     every_pair = frame.sparkSession.range(0, width * width, numPartitions=1).toDF("pair")
     r = """try_divide(
         sum(products + n * shift_a * shift_b),

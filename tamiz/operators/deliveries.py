@@ -26,25 +26,26 @@ CHUNK_LINES = 2_000
 def parse_records(deliveries: DataFrame, schema: CohortSchema) -> DataFrame:
     """Read every file by its own header and its collection's schema.
 
-    Gives the file's columns, `line`, `text`, `status`, the key, and one struct per collection, of
-    which only the file's own is filled. A record is malformed if a quote stays open or its field
-    count is not the header's, invalid if a cell is absent or not valid, and else good. Each file
-    also has one row without a status, so that files without records can still be counted.
+    Gives the file's columns, `line`, a bad record's `text`, `status`, the key, and one struct per
+    collection, of which only the file's own is filled. A record is malformed if a quote stays open
+    or its field count is not the header's, invalid if a cell is absent or not valid, and else good.
+    Each file also has one row without a status, so that files without records can still be counted.
     """
-    records, valid = [], []
+    records, valid = [], {}
     for name, fields in schema.collections.items():
         slots = {field: f"{field.raw_type}_{slot}" for slot, field in enumerate(fields, 1)}
         record = sql.struct({field.name: cell for field, cell in slots.items()})
         records.append(f"IF(coleccion = {literal(name)}, {record}, NULL) AS {quote(name)}")
-        valid.append(f"WHEN {literal(name)} THEN {sql.all_of(map(cells.is_valid, slots, slots.values()))}")
+        valid[name] = sql.all_of(cells.is_valid(field, cell) for field, cell in slots.items())
     status = f"""CASE
         WHEN line = 1 THEN NULL
         WHEN NOT well_formed THEN 'malformed'
-        WHEN string_0 IS NOT NULL AND CASE coleccion {" ".join(valid)} END THEN 'good'
+        WHEN string_0 IS NOT NULL AND {sql.case("coleccion", valid)} THEN 'good'
         ELSE 'invalid'
     END"""
     judged = derive(_typed_slots(deliveries, schema), status=evaluated_once(status))
-    return judged.selectExpr(*FILE_COLUMNS, "line", "text", "status", f"string_0 AS {quote(schema.key)}", *records)
+    text = "IF(status != 'good', text, NULL) AS text"
+    return judged.selectExpr(*FILE_COLUMNS, "line", text, "status", f"string_0 AS {quote(schema.key)}", *records)
 
 
 def good_records(records: DataFrame, schema: CohortSchema, collection: str) -> DataFrame:
@@ -131,7 +132,10 @@ def _file_chunks(deliveries: DataFrame) -> DataFrame:
         "header",
         f"posexplode_outer(transform(sequence(1, array_size(lines), {CHUNK_LINES}), start -> {body})) AS (chunk, body)",
     )
-    chunks = chunks.repartition("file_id", "chunk") if chunks.isStreaming else spread(chunks, "file_id", "chunk").distinct()
+    if chunks.isStreaming:
+        chunks = chunks.repartition("file_id", "chunk")
+    else:
+        chunks = spread(chunks, "file_id", "chunk").distinct()
     return derive(chunks, header=evaluated_once(csv_text.header_names("header")))
 
 
@@ -146,11 +150,11 @@ def _chunk_lines(chunks: DataFrame) -> DataFrame:
 def _typed_slots(deliveries: DataFrame, schema: CohortSchema) -> DataFrame:
     """Lines with the n-th column of their collection as `string_<n>` and, if a number, as `<type>_<n>`.
 
-    Collections share these slots, which keeps the generated code small enough for the JIT compiler.
+    Collections share these slots, which keeps the generated code small.
     """
     columns = {name: schema.keyed_fields(name) for name in schema.collections}
-    wanted = " ".join(f"WHEN {literal(name)} THEN array({sql.literals(f.name for f in columns[name])})" for name in columns)
-    positions = f"transform(CASE coleccion {wanted} END, name -> int(array_position(header, name)) - 1)"
+    wanted = {name: sql.array(literal(field.name) for field in fields) for name, fields in columns.items()}
+    positions = f"transform({sql.case('coleccion', wanted)}, name -> int(array_position(header, name)) - 1)"
     lines = _chunk_lines(derive(_file_chunks(deliveries), positions=evaluated_once(positions)))
 
     texts, users = {}, defaultdict(list)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tamiz.functions.cells import level_position
 from tamiz.functions.sql import literal, quote
 from tamiz.operators.lookup import lookup
 from tamiz.operators.ordered import earlier, ordered, running
-from tamiz.operators.shaping import derive, melt_levels, melt_values, per_variable, summarize
+from tamiz.operators.shaping import derive, melt_levels, melt_values, per_variable, stack, summarize
 from tamiz.schema import FeatureSpec
 from tamiz.session import run_together
 from tamiz.sources import files
@@ -56,14 +57,18 @@ def scaling_histograms(train: DataFrame, columns: Sequence[str], bins: int = 50)
     """Per column: equal-width bins, with their midpoints before and after scaling. Scans `train` twice."""
     values = melt_values(train, columns)
     widening = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = per_variable(values, columns, lo=f"min(value) - {widening}", hi=f"max(value) + {widening}", **_scale("value"))
-    # One row per column. Its zero-count rows keep the empty bins in the report.
-    ranges = F.broadcast(ranges)
-    counted = derive(values.join(ranges, "variable"), n="1L", bin=f"int(least(floor((value - lo) * {bins} / (hi - lo)), {bins - 1}))")
-    empty = derive(ranges, n="0L", bin=f"explode(sequence(0, {bins - 1}))")
-    counts = summarize(counted.drop("value").unionByName(empty), ["variable", "bin"], n="sum(n)", **{c: f"max({c})" for c in ranges.columns[1:]})
-    mid = f"(lo + (bin + 0.5D) * (hi - lo) / {bins})"
-    return counts.selectExpr("variable AS feature", "bin", "n", f"{mid} AS mid", f"({mid} - center) / spread AS scaled_mid")
+    figures = {"lo": f"min(value) - {widening}", "hi": f"max(value) + {widening}", **_scale("value")}
+    ranges = per_variable(values, columns, **figures)
+
+    # There is one range per column, so they can be broadcast.
+    position = f"int(least(floor((value - lo) * {bins} / (hi - lo)), {bins - 1}))"
+    placed = derive(values.join(F.broadcast(ranges), "variable"), bin=position)
+    every_bin = derive(ranges, bin=f"explode(sequence(0, {bins - 1}))")
+    carried = {name: f"max({name})" for name in figures}
+    counts = summarize(stack([placed, every_bin]), ["variable", "bin"], n="count(value)", **carried)
+    return derive(counts, mid=f"lo + (bin + 0.5D) * (hi - lo) / {bins}").selectExpr(
+        "variable AS feature", "bin", "n", "mid", "(mid - center) / spread AS scaled_mid"
+    )
 
 
 def ordinal_codes(frame: DataFrame, levels: Mapping[str, Sequence[str]], key: str, strict: bool = False) -> DataFrame:
@@ -111,7 +116,8 @@ class Preprocessor:
     def fit(cls, train: DataFrame, spec: FeatureSpec) -> Preprocessor:
         """Learn the scales and the levels from the train rows."""
         scales, indicators = run_together(
-            train.sparkSession, [lambda: fit_scales(train, spec.continuous), lambda: _fit_indicators(train, spec.nominal)]
+            train.sparkSession,
+            [partial(fit_scales, train, spec.continuous), partial(_fit_indicators, train, spec.nominal)],
         )
         return cls(scales, list(spec.binary), {name: list(levels) for name, levels in spec.ordinal.items()}, indicators)
 

@@ -1,6 +1,7 @@
 """Choosing, deriving and documenting the predictors."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ from tamiz.sources.workspace import materialize
 
 def add_flag_counts(frame: DataFrame, counts: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add one column per entry that counts its flags equal to 1; any other value adds nothing."""
-    return derive(frame, **{name: " + ".join(f"int({quote(f)} <=> 1)" for f in flags) for name, flags in counts.items()})
+    sums = {name: " + ".join(f"int({quote(flag)} <=> 1)" for flag in flags) for name, flags in counts.items()}
+    return derive(frame, **sums)
 
 
 def feature_table(cohort: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -51,8 +53,8 @@ def predictor_redundancy(features: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def exclusion_decisions(spark: SparkSession, spec: FeatureSpec) -> DataFrame:
     """The excluded columns with their reasons."""
-    decisions = ({"variable": e.variable, "decision": "excluded", "reason": e.reason, "note": e.note} for e in spec.exclusions)
-    return constant_table(spark, decisions)
+    exclusions = constant_table(spark, map(asdict, spec.exclusions))
+    return exclusions.selectExpr("variable", "'excluded' AS decision", "reason", "note")
 
 
 def exclusion_evidence(cohort: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -76,7 +78,7 @@ def leakage_screen(cohort: DataFrame, numeric: Sequence[str], spec: FeatureSpec)
         "pearson_r",
         "mutual_info",
         "CASE WHEN n_distinct <= 1 THEN 'constant' WHEN flagged THEN 'suspect' ELSE 'clear' END AS verdict",
-        f"{sql.mapped('variable', {e.variable: True for e in spec.exclusions}, False)} AS excluded",
+        f"{sql.is_among('variable', (e.variable for e in spec.exclusions))} AS excluded",
     )
 
 

@@ -125,10 +125,15 @@ def ordered(rows: DataFrame, group: Sequence[str], by: Sequence[str], descending
     if is_small(rows):
         return OrderedGroups(spread(rows, *group), group, by, descending, sliced=False)
     rows = materialize(rows)
-    cuts = materialize(_cuts(rows, group, by))
+    total = rows.count()
+    slice_rows = task_rows(rows.sparkSession, total)
+    unsliced = OrderedGroups(rows, group, by, descending, sliced=False)
+    if total <= slice_rows:
+        return unsliced
+    cuts = materialize(_cuts(rows, group, by, slice_rows))
     most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
     if most_cuts is None:
-        return OrderedGroups(rows, group, by, descending, sliced=False)
+        return unsliced
 
     # A binary search for the number of cuts at or below each row, one projection per step.
     rows = derive(rows.join(F.broadcast(cuts), group, "left"), _slice="IF(_cuts IS NULL, NULL, 0)")
@@ -140,9 +145,8 @@ def ordered(rows: DataFrame, group: Sequence[str], by: Sequence[str], descending
     return OrderedGroups(rows.drop("_cuts"), group, by, descending, sliced=True)
 
 
-def _cuts(rows: DataFrame, group: list[str], by: list[str]) -> DataFrame:
+def _cuts(rows: DataFrame, group: list[str], by: list[str], slice_rows: int) -> DataFrame:
     """The sorted cut points of each large group; about MAX_PIECES in all at most."""
-    slice_rows = task_rows(rows.sparkSession, rows.count())
     sample = rows.select(*group, *by).sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
     drawn = summarize(sample, group, _drawn=f"sort_array(collect_list(struct({names(by)})))")
     large = drawn.where(f"size(_drawn) >= {2 * SAMPLES_PER_SLICE}")

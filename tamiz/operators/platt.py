@@ -49,7 +49,13 @@ def apply_platt(scores: DataFrame, fits: DataFrame, group: Sequence[str]) -> Dat
 
 def _fit_to_bins(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     placed = derive(rows, bin=f"floor(greatest(least({_LOG_ODDS}, {SATURATION}D), {-SATURATION}D) / {BIN_WIDTH}D)")
-    figures = {"n": "count(1)", "mean": "avg(score)", "std": "stddev_pop(score)", "low": "min(score)", "high": "max(score)"}
+    figures = {
+        "n": "count(1)",
+        "mean": "avg(score)",
+        "std": "stddev_pop(score)",
+        "low": "min(score)",
+        "high": "max(score)",
+    }
     per_group = summarize(
         summarize(placed, [*group, "label", "bin"], **figures),
         group,

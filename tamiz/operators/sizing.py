@@ -25,8 +25,11 @@ def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
     return max(int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))), total_rows // MAX_PIECES)
 
 
+def small_table_tasks(spark: SparkSession) -> int:
+    """How many tasks are worth starting for a small table."""
+    return min(spark.sparkContext.defaultParallelism, MAX_SMALL_TASKS)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Share costly work on a small table among tasks; by its bytes alone it would get just one."""
-    if not is_small(frame):
-        return frame
-    return frame.repartition(min(frame.sparkSession.sparkContext.defaultParallelism, MAX_SMALL_TASKS), *keys)
+    return frame.repartition(small_table_tasks(frame.sparkSession), *keys) if is_small(frame) else frame

@@ -2,7 +2,6 @@
 
 import time
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +20,7 @@ from tamiz.operators.shaping import derive, melt, with_rank
 from tamiz.operators.split import stratified_split
 from tamiz.plans.cohort import load_cohort
 from tamiz.plans.preprocessing import EncodedSplits, load_encoded
-from tamiz.session import run_together
+from tamiz.session import map_together
 from tamiz.sources.tables import round_doubles, write_csv, write_parquet
 from tamiz.sources.workspace import materialize, output_folder
 
@@ -30,11 +29,12 @@ TEST_SIZES = ("tn + fp + fn + tp AS test_patients", "fn + tp AS test_positives")
 
 _TREE_TRAINERS = {"forest": fit_forest, "boost_stopped": fit_stopped_boosting, "boost_sampled": fit_sampled_boosting}
 _LEAKS = (*CARE_USE, "vive")
+_SOCIAL = ("nivel_educativo", "nivel_ingresos", "num_hijos", "distancia_hospital_km", "zona", "estado_civil")
 # The columns that each variant of the ablation goes without.
 _ABLATIONS = {
     "full": _LEAKS,
     "no_comorbidities": (*_LEAKS, *COMORBIDITIES, "n_comorbilidades"),
-    "no_social": (*_LEAKS, "nivel_educativo", "nivel_ingresos", "num_hijos", "distancia_hospital_km", "zona", "estado_civil"),
+    "no_social": (*_LEAKS, *_SOCIAL),
     "no_insurance": (*_LEAKS, "tipo_seguro"),
     "with_leaks": (),
 }
@@ -58,17 +58,23 @@ def logistic_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _train_and_score("logistic", spark, data_dir, output_dir, FAST)[1]
 
 
-def forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
+def forest_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST
+) -> DataFrame:
     """Train a class-balanced random forest and score the held-out patients."""
     return _train_and_score("forest", spark, data_dir, output_dir, profile)[1]
 
 
-def boost_sampled_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
+def boost_sampled_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST
+) -> DataFrame:
     """Train boosted trees on samples of rows and features, and score the held-out patients."""
     return _train_and_score("boost_sampled", spark, data_dir, output_dir, profile)[1]
 
 
-def boost_stopped_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
+def boost_stopped_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST
+) -> DataFrame:
     """Train early-stopped boosted trees and score the held-out patients; `rounds` counts the trees kept."""
     model, scores = _train_and_score("boost_stopped", spark, data_dir, output_dir, profile)
     return derive(scores, rounds=str(model.trees.count()))
@@ -79,7 +85,9 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_logistic(load_encoded(spark, data_dir).dataset()).coefficient_table(spark)
 
 
-def train_classical_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
+def train_classical_suite(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST
+) -> DataFrame:
     """Train, time, save and rank the four classical models on the same splits."""
     data = load_encoded(spark, data_dir).dataset()
     return write_classical_suite(data, profile, output_folder(spark, output_dir, "classical"))
@@ -87,18 +95,18 @@ def train_classical_suite(spark: SparkSession, data_dir: str, output_dir: str |
 
 def write_classical_suite(data: Dataset, profile: Profile, folder: str) -> DataFrame:
     """Train the models side by side. Writes `models`, their `scores` and `metrics`; returns the metrics."""
+    seconds = {}
 
-    def timed(name: str) -> tuple[DataFrame, float]:
+    def timed_scores(name: str) -> DataFrame:
         start = time.perf_counter()
         model = train_model(name, data, profile, folder)
-        seconds = time.perf_counter() - start
-        return model.score(data.held_out).select(*SCORE_COLUMNS), seconds
+        seconds[name] = time.perf_counter() - start
+        return model.score(data.held_out).select(*SCORE_COLUMNS)
 
-    trained = dict(zip(CLASSICAL_MODELS, run_together(data.rows.sparkSession, [partial(timed, n) for n in CLASSICAL_MODELS])))
-    scores = write_scores({name: scored for name, (scored, _) in trained.items()}, folder)
-    fit_seconds = sql.mapped("modelo", {name: seconds for name, (_, seconds) in trained.items()})
+    scores = write_scores(map_together(data.rows.sparkSession, timed_scores, CLASSICAL_MODELS), folder)
     ranked = with_rank(classification_metrics(scores.where("split = 'test'"), ["modelo"]), BEST_FIRST)
-    metrics = materialize(ranked.selectExpr("modelo", "rank", *TEST_SIZES, *METRIC_COLUMNS, f"{fit_seconds} AS fit_seconds"))
+    fit_seconds = f"{sql.mapped('modelo', seconds)} AS fit_seconds"
+    metrics = materialize(ranked.selectExpr("modelo", "rank", *TEST_SIZES, *METRIC_COLUMNS, fit_seconds))
     write_csv(round_doubles(metrics.orderBy("rank")), f"{folder}/metrics")
     return metrics
 

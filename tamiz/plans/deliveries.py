@@ -60,7 +60,9 @@ def cohort_from_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored
 
 
-def upsert_lab_results(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
+def upsert_lab_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Merge late and corrected lab records into the stored lab table, some files at a time.
 
     Keeps the table in `labs` and the bad records in `quarantine`. Run on the same folder again, it

@@ -120,12 +120,12 @@ def platt_calibration(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate each model's validation precision, recall and F1 over the grid of thresholds."""
-    return thresholds.threshold_sweep(thresholds.step_counts(load_scores(spark, data_dir, "val"), MODEL), MODEL)
+    return thresholds.threshold_sweep(_validation_steps(spark, data_dir), MODEL)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each model's decision threshold by its validation F1."""
-    return thresholds.best_threshold(thresholds.step_counts(load_scores(spark, data_dir, "val"), MODEL), MODEL).drop("n")
+    return thresholds.best_threshold(_validation_steps(spark, data_dir), MODEL).drop("n")
 
 
 def operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,8 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `ranking`, `executive_summary` and `runs_left_out`.
     """
     alignment, board = run_together(
-        spark, [partial(materialize, label_alignment(spark, data_dir)), lambda: materialize(_leaderboard(spark, data_dir))]
+        spark,
+        [lambda: materialize(label_alignment(spark, data_dir)), lambda: materialize(_leaderboard(spark, data_dir))],
     )
     ranked = _aligned_only(board, alignment)
     reports = {
@@ -154,12 +155,18 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 def executive_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Condense each run's ranking to one line per model. Writes `executive_summary`."""
     ranked = _aligned_only(_leaderboard(spark, data_dir), label_alignment(spark, data_dir))
-    return write_csv(ranking.executive_summary(ranked, RUN), f"{output_folder(spark, output_dir, 'summary')}/executive_summary")
+    folder = output_folder(spark, output_dir, "summary")
+    return write_csv(ranking.executive_summary(ranked, RUN), f"{folder}/executive_summary")
 
 
 def recommended_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the model and the threshold that each run recommends for deployment."""
-    return ranking.recommended_model(_aligned_only(_leaderboard(spark, data_dir), label_alignment(spark, data_dir)), RUN)
+    ranked = _aligned_only(_leaderboard(spark, data_dir), label_alignment(spark, data_dir))
+    return ranking.recommended_model(ranked, RUN)
+
+
+def _validation_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return thresholds.step_counts(load_scores(spark, data_dir, "val"), MODEL)
 
 
 def _leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

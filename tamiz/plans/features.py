@@ -7,7 +7,7 @@ from tamiz.operators import correlation, features, profile
 from tamiz.plans.cohort import load_cohort, load_collection
 from tamiz.session import run_together
 from tamiz.sources import files
-from tamiz.sources.inputs import read_collections
+from tamiz.sources.inputs import inspect_collections
 from tamiz.sources.tables import write_csv, write_json, write_parquet
 from tamiz.sources.workspace import materialize, output_folder
 
@@ -40,7 +40,8 @@ def write_features(cohort: DataFrame, folder: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Catalogue every column of the collections with its use, role and theme. Writes `feature_catalog` as JSON."""
-    columns = {name for table in read_collections(spark, data_dir, SCHEMA).values() for name in table.columns}
+    collections = inspect_collections(spark, data_dir, SCHEMA.collections)
+    columns = {name for table in collections.values() for name in table.columns}
     catalog = features.feature_catalog(spark, sorted(columns), SPEC, THEMES)
     return write_json(catalog, f"{output_folder(spark, output_dir, 'catalog')}/feature_catalog")
 

@@ -49,7 +49,8 @@ class EncodedSplits:
     def load(cls, spark: SparkSession, folder: str) -> EncodedSplits:
         """Read what `write_splits` stored."""
         weights = spark.read.json(f"{folder}/class_weights", _WEIGHTS_SCHEMA).collect()
-        return cls(spark.read.parquet(f"{folder}/splits"), Preprocessor.load(spark, f"{folder}/preprocessor.json"), weights)
+        preprocessor = Preprocessor.load(spark, f"{folder}/preprocessor.json")
+        return cls(spark.read.parquet(f"{folder}/splits"), preprocessor, weights)
 
     def dataset(self) -> Dataset:
         """The rows as the models take them. Fails if train lacks a class."""
@@ -60,7 +61,8 @@ class EncodedSplits:
 
 def load_assigned(spark: SparkSession, data_dir: str, *predictors: str) -> DataFrame:
     """The key, label, some predictors and `split` of every patient, cheap to scan repeatedly."""
-    return split.stratified_split(materialize(load_features(spark, data_dir).select(KEY, LABEL, *predictors)), KEY, LABEL)
+    patients = materialize(load_features(spark, data_dir).select(KEY, LABEL, *predictors))
+    return split.stratified_split(patients, KEY, LABEL)
 
 
 def load_encoded(spark: SparkSession, data_dir: str) -> EncodedSplits:
@@ -70,7 +72,8 @@ def load_encoded(spark: SparkSession, data_dir: str) -> EncodedSplits:
 
 def preprocess_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the patients, fit scaling and encoding on train only, and store all three sets."""
-    return write_splits(load_assigned(spark, data_dir, *SPEC.predictors), SPEC, output_folder(spark, output_dir, "splits"))
+    assigned = load_assigned(spark, data_dir, *SPEC.predictors)
+    return write_splits(assigned, SPEC, output_folder(spark, output_dir, "splits"))
 
 
 def write_splits(assigned: DataFrame, spec: FeatureSpec, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tamiz.plans.exploration import neighbour_information
 from tamiz.plans.features import feature_catalog
 from tamiz.plans.preprocessing import TRAIN
 from tamiz.plans.study import Study, run_study
-from tamiz.session import run_together
+from tamiz.session import map_together, run_together
 from tamiz.sources import files
 from tamiz.sources.tables import read_csv, write_csv, write_json
 from tamiz.sources.versions import Versions
@@ -43,7 +43,9 @@ _PHASE_TABLES = {
 _PHASE_DOCUMENTS = {"feature_spec.json": "features", "feature_names.json": "encoding", "threshold.json": "network"}
 
 
-def publish_study_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST) -> DataFrame:
+def publish_study_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: Profile = FAST
+) -> DataFrame:
     """Run or resume the study and write its report folder; return each report's format and rows."""
     folder = output_folder(spark, output_dir, "study")
     return list_reports(spark, write_study_reports(run_study(spark, data_dir, folder, profile), folder))
@@ -53,7 +55,8 @@ def write_study_reports(study: Study, output_dir: str) -> str:
     """Write all reports of a finished study into a new version of `reports`; return its path."""
     spark, versions = study.spark, Versions(study.spark, f"{output_dir}/reports")
     folder = versions.next_path()
-    forest, boosted = (TreeEnsemble.load(spark, f"{study.folders['classical']}/models/{name}") for name in (FOREST, BOOSTED))
+    forest = TreeEnsemble.load(spark, study.path("classical", f"models/{FOREST}"))
+    boosted = TreeEnsemble.load(spark, study.path("classical", f"models/{BOOSTED}"))
 
     def write_table(name: str, build: Callable[[], DataFrame]) -> None:
         write_csv(build(), f"{folder}/{name}")
@@ -62,7 +65,7 @@ def write_study_reports(study: Study, output_dir: str) -> str:
         "known_effects": lambda: known_effect_report(write_importance(forest, boosted, folder), KNOWN_EFFECTS),
         **_data_charts(study),
         **_model_charts(study),
-        **{name: partial(read_csv, spark, f"{study.folders[phase]}/{there}") for name, (phase, there) in _PHASE_TABLES.items()},
+        **{name: partial(read_csv, spark, study.path(phase, there)) for name, (phase, there) in _PHASE_TABLES.items()},
     }
     run_together(
         spark,
@@ -70,12 +73,12 @@ def write_study_reports(study: Study, output_dir: str) -> str:
             lambda: write_explanations(forest, study.dataset(), folder),
             lambda: collection_summary(spark, study.data_dir, folder),
             lambda: feature_catalog(spark, study.data_dir, folder),
-            lambda: write_json(spark.read.json(f"{study.folders['encoding']}/class_weights"), f"{folder}/class_weights"),
+            lambda: write_json(spark.read.json(study.path("encoding", "class_weights")), f"{folder}/class_weights"),
             *(partial(write_table, name, build) for name, build in tables.items()),
         ],
     )
     for name, phase in _PHASE_DOCUMENTS.items():
-        files.write_document(spark, f"{folder}/{name}", files.read_document(spark, f"{study.folders[phase]}/{name}"))
+        files.write_document(spark, f"{folder}/{name}", files.read_document(spark, study.path(phase, name)))
     return versions.commit(folder, phases=study.folders).path
 
 
@@ -91,7 +94,8 @@ def list_reports(spark: SparkSession, folder: str) -> DataFrame:
         return {"report": name, "format": kind, "n_rows": table.count()}
 
     reports = [name for name in files.children(spark, folder) if not name.startswith("_")]
-    return derive(constant_table(spark, run_together(spark, [partial(describe, name) for name in reports])), n_rows="bigint(n_rows)")
+    listing = constant_table(spark, map_together(spark, describe, reports).values())
+    return derive(listing, n_rows="bigint(n_rows)")
 
 
 def _data_charts(study: Study) -> dict[str, Callable[[], DataFrame]]:
@@ -104,15 +108,17 @@ def _data_charts(study: Study) -> dict[str, Callable[[], DataFrame]]:
         "exclusion_evidence": lambda: features.exclusion_evidence(cohort, SPEC),
         "prevalence_by_count": lambda: profile.rate_by_count(table, list(SPEC.derived), LABEL),
         "predictor_redundancy": lambda: features.predictor_redundancy(table, SPEC),
-        "scaling_histograms": lambda: encoding.scaling_histograms(stratified_split(table, KEY, LABEL).where(TRAIN), SPEC.continuous),
+        "scaling_histograms": lambda: encoding.scaling_histograms(
+            stratified_split(table, KEY, LABEL).where(TRAIN), SPEC.continuous
+        ),
     }
 
 
 def _model_charts(study: Study) -> dict[str, Callable[[], DataFrame]]:
     spark, model = study.spark, ["modelo"]
     test = study.scores().where("split = 'test'")
-    tuned = files.read_document(spark, f"{study.folders['network']}/threshold.json")["threshold"]
-    logistic = LogisticModel.load(spark, f"{study.folders['classical']}/models/logistic")
+    tuned = files.read_document(spark, study.path("network", "threshold.json"))["threshold"]
+    logistic = LogisticModel.load(spark, study.path("classical", "models/logistic"))
     return {
         "logistic_coefficients": lambda: logistic.coefficient_table(spark),
         "confusion_matrices": lambda: metrics.confusion_matrix(test, model),

@@ -10,7 +10,8 @@ WITH train AS (
     FROM train JOIN ranges USING (feature)
     GROUP BY ALL
 )
-SELECT feature, bin, coalesce(n, 0) AS n, lo + (bin + 0.5) * (hi - lo) / 50 AS mid, (mid - center) / spread AS scaled_mid
+SELECT
+    feature, bin, coalesce(n, 0) AS n, lo + (bin + 0.5) * (hi - lo) / 50 AS mid, (mid - center) / spread AS scaled_mid
 FROM (SELECT *, unnest(range(50))::INT AS bin FROM ranges)
 JOIN scaler_parameters USING (feature)
 LEFT JOIN counts USING (feature, bin)

@@ -1,7 +1,9 @@
 """A Spark session with the settings the jobs work best under, and concurrent job submission."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,14 +20,35 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tamiz").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tamiz").config(map={**RECOMMENDED_SETTINGS, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def map_together[K, T](spark: SparkSession, action: Callable[[K], T], items: Collection[K]) -> dict[K, T]:
+    """Like `run_together`, for one action on each of some items."""
+    return dict(zip(items, run_together(spark, [partial(action, item) for item in items]), strict=True))

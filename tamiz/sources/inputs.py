@@ -1,10 +1,13 @@
 """The tables of an input folder. Their schemas are declared, so opening one starts no Spark job."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions import cells, csv_text
 from tamiz.functions.sql import quote
 from tamiz.schema import CohortSchema
+from tamiz.session import map_together
 from tamiz.sources import files
 from tamiz.sources.tables import CSV_DIALECT
 
@@ -26,10 +29,20 @@ def read_collections(spark: SparkSession, data_dir: str, schema: CohortSchema) -
     return {name: _read_collection(spark, data_dir, schema, name) for name in schema.collections}
 
 
+def inspect_collections(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, DataFrame]:
+    """Like `read_collections`, but with whatever columns the files turn out to have."""
+
+    def inspect(name: str) -> DataFrame:
+        path = _locate(spark, data_dir, name)
+        return spark.read.parquet(path) if path.endswith(".parquet") else read_csv_export(spark, path)
+
+    return map_together(spark, inspect, names)
+
+
 def read_csv_export(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """A CSV export with a header and an optional byte order mark; column names are trimmed."""
+    """A CSV export with a header and an optional byte order mark; names are trimmed and lower-cased."""
     export = spark.read.csv(path, inferSchema=infer_types, nullValue="NA", **CSV_DIALECT)
-    return export.toDF(*(name.strip() for name in export.columns))
+    return export.toDF(*(name.strip().lower() for name in export.columns))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +65,20 @@ def read_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TREE_SCHEMA).parquet(f"{data_dir}/arboles.parquet")
 
 
-def _read_collection(spark: SparkSession, data_dir: str, schema: CohortSchema, name: str) -> DataFrame:
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
     if files.exists(spark, f"{data_dir}/{name}.parquet"):
-        return spark.read.schema(schema.ddl(name)).parquet(f"{data_dir}/{name}.parquet")
+        return f"{data_dir}/{name}.parquet"
     found = [entry for entry in files.children(spark, data_dir) if entry.lower().endswith(f"{name}.csv")]
     if len(found) != 1:
         raise FileNotFoundError(f"{data_dir} must hold {name}.parquet or one *{name}.csv, not {found}")
-    export = read_csv_export(spark, f"{data_dir}/{found[0]}", infer_types=False)
-    return export.toDF(*(column.lower() for column in export.columns)).selectExpr(
+    return f"{data_dir}/{found[0]}"
+
+
+def _read_collection(spark: SparkSession, data_dir: str, schema: CohortSchema, name: str) -> DataFrame:
+    path = _locate(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        return spark.read.schema(schema.ddl(name)).parquet(path)
+    return read_csv_export(spark, path, infer_types=False).selectExpr(
         *(
             f"{cells.from_text(field.raw_type, csv_text.filled(quote(field.name)))} AS {quote(field.name)}"
             for field in schema.keyed_fields(name)

@@ -18,6 +18,7 @@ def first_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(key)).append_column("row", [np.arange(batch.num_rows)])
-            yield batch.take(numbered.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)

@@ -79,10 +79,12 @@ class FileIngest(StreamJob):
 class CohortAssembly(StreamJob):
     """Keeps one row per patient with the collections that have arrived and those still missing."""
 
+    _STATUS = "collections int, missing string, first_at timestamp, complete_at timestamp"
+
     def __init__(self, spark: SparkSession, folder: str, schema: CohortSchema):
         super().__init__(spark, folder)
         self._schema = schema
-        columns = f"{quote(schema.key)} string, collections int, missing string, first_at timestamp, complete_at timestamp"
+        columns = f"{quote(schema.key)} string, {self._STATUS}"
         self._status = KeyedTable(spark, f"{folder}/status", [schema.key], columns)
 
     def changes(self, stream: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ class Prevalence(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         # Being seen and being positive each happen once per patient, so no count is ever taken back.
-        facts = f"explode(CASE {quote(self._label)} WHEN 0 THEN array('seen') WHEN 1 THEN array('seen', 'positive') END)"
-        news = first_copies(stream.selectExpr(quote(self._key), f"{facts} AS fact"), [self._key, "fact"])
+        facts = f"CASE {quote(self._label)} WHEN 0 THEN array('seen') WHEN 1 THEN array('seen', 'positive') END"
+        news = first_copies(stream.selectExpr(quote(self._key), f"explode({facts}) AS fact"), [self._key, "fact"])
         counts = summarize(
             news.join(self._patients, self._key),
             [self._category],

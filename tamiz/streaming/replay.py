@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tamiz.operators.shaping import derive
+from tamiz.operators.sizing import is_small, small_table_tasks
+from tamiz.session import settings
 from tamiz.sources import files
 from tamiz.streaming.job import StreamJob
 
@@ -18,8 +20,12 @@ def replay(job: StreamJob, table: DataFrame, batches: int = 3) -> DataFrame:
     derive(table, batch=f"int(rand(0) * {batches})").write.partitionBy("batch").parquet(staging)
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    # Streams do not adapt their partitions, and each one costs files in every batch.
+    sizing = {"spark.sql.shuffle.partitions": str(small_table_tasks(spark))} if is_small(table) else {}
     waiting = [name for name in files.children(spark, staging) if name.startswith("batch=")]
     for number, name in enumerate(waiting, len(files.children(spark, inbox))):
         files.move(spark, f"{staging}/{name}", f"{inbox}/{number:06d}")
-        job.start(stream).awaitTermination()
+        with settings(spark, sizing):
+            query = job.start(stream)
+        query.awaitTermination()
     return job.result()

@@ -21,7 +21,8 @@ class DailyMetrics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, key: str):
         super().__init__(spark, folder)
         self._key = key
-        columns = f"{_MODEL_COLUMNS}, score_day date, tn bigint, fp bigint, fn bigint, tp bigint, f1 double, brier double"
+        figures = "tn bigint, fp bigint, fn bigint, tp bigint, f1 double, brier double"
+        columns = f"{_MODEL_COLUMNS}, score_day date, {figures}"
         self._metrics = KeyedTable(spark, f"{folder}/metrics", [*_MODEL, "score_day"], columns)
 
     def changes(self, stream: DataFrame) -> DataFrame:

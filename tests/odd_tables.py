@@ -5,17 +5,18 @@ import io
 import math
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tamiz.dictionary import KEY, MODELS, SCHEMA
+from tamiz.dictionary import CLASSICAL_MODELS, KEY, MODELS, SCHEMA
 from tamiz.schema import Field, Kind
 
 PATIENTS = 400
 START = datetime(2025, 1, 1, 22, tzinfo=UTC)
-NOMINAL_TEXTS = ["Urbana", "Urbana", "Urbana", "Rural", "urbana ", "a,b", 'say "hi"', "it's ${x}\\", "ñ", "\U0001f3e5", "Ａ"]
+NOMINAL_TEXTS = [*["Urbana"] * 3, "Rural", "urbana ", "a,b", 'say "hi"', "it's ${x}\\", "ñ", "\U0001f3e5", "Ａ"]
 BAD_CELLS = {
     Kind.DOUBLE: [None, math.nan, math.inf, -math.inf],
     Kind.FLAG: [None, 2, 9, -1],
@@ -120,7 +121,9 @@ def _valid_cell(dice: random.Random, field: Field) -> object:
         case Kind.DECIMAL_TEXT:
             return dice.choice(["{},25", " {},5 ", "{}.75", "{}", "-{},1"]).format(dice.randrange(1, 900))
     # Insurance has nearly as many levels as there are patients.
-    return f"plan {dice.randrange(300)}" if field.name == "tipo_seguro" and dice.random() < 0.5 else dice.choice(NOMINAL_TEXTS)
+    if field.name == "tipo_seguro" and dice.random() < 0.5:
+        return f"plan {dice.randrange(300)}"
+    return dice.choice(NOMINAL_TEXTS)
 
 
 def _sometimes_bad_row(dice: random.Random, collection: str, key: str | None) -> list:
@@ -132,7 +135,8 @@ def _sometimes_bad_row(dice: random.Random, collection: str, key: str | None) ->
 
 
 def _collection(dice: random.Random, name: str) -> list[list]:
-    keys = [f"P{number}" for number in range(PATIENTS) if dice.random() > 0.01] + ["", " P1", "p2", "o'${k}", None, None]
+    keys = [f"P{number}" for number in range(PATIENTS) if dice.random() > 0.01]
+    keys += ["", " P1", "p2", "o'${k}", None, None]
     keys += dice.sample(keys, 4) + ["P5"] * (PATIENTS // 2 if name == "economicos" else 0)
     rows = [_sometimes_bad_row(dice, name, key) for key in keys]
     rows += dice.sample(rows, 30) + [rows[9]] * (PATIENTS // 2 if name == "clinicos" else 1)
@@ -145,7 +149,8 @@ def _export(dice: random.Random, name: str, keys: list[str]) -> str:
     order = dice.sample(range(len(header)), len(header) - (dice.random() < 0.05))
     extra = dice.choice([[], [], ["lote"], [header[-1]]])
     text = io.StringIO()
-    writer = csv.writer(text, lineterminator=dice.choice(["\n", "\r\n"]), quoting=dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    line_end, quoting = dice.choice(["\n", "\r\n"]), dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
     writer.writerow([dice.choice([header[i], header[i].upper(), f" {header[i]}  "]) for i in order] + extra)
     for key in keys:
         row = _sometimes_bad_row(dice, name, key)
@@ -166,20 +171,26 @@ def _deliveries(dice: random.Random) -> list[tuple]:
     return files + dice.sample(files, 5) + [files[0]] * 20
 
 
+def _score(dice: random.Random, run: int, model: str, label: int | None) -> float | None:
+    score = min(1.0, max(0.0, dice.gauss(0.6 if label else 0.4, 0.25)))
+    if dice.random() < 0.02:
+        return dice.choice([None, math.nan, -0.1, 1.5])
+    return 0.5 if (run, model) == (0, "logistic") else round(score, 2 if model == "forest" else 5)
+
+
 def _scores(dice: random.Random) -> list[tuple]:
+    """Run 0 is hot, 1 lacks a label, 2 is not aligned, 3 has no val, 4 no positives and 5 no network."""
     rows = []
     for run, size in enumerate([300, 60, 60, 40, 30, 4, 1]):
-        for split in ("val", "test")[run == 3 :]:
+        for split in ["test"] if run == 3 else ["val", "test"]:
             labels = [int(run != 4 and dice.random() < 0.3) for _ in range(size)]
-            labels[size // 2] = None if run == 1 else labels[size // 2]
-            for model in MODELS[: -1 if run == 5 else None]:
-                for number, label in enumerate(labels):
-                    score = round(min(1.0, max(0.0, dice.gauss(0.4 + 0.2 * (label or 0), 0.25))), 2 if model == "forest" else 5)
-                    score = 0.5 if (run, model) == (0, "logistic") else score
-                    score = dice.choice([None, math.nan, -0.1, 1.5]) if dice.random() < 0.02 else score
-                    label = dice.choice([None, -1, 1]) if (run, model) == (2, "network") and number < 9 else label
-                    if (run, model, number) != (2, "forest", 20):
-                        rows.append((run, model, split, f"P{number}", label, score, START + timedelta(hours=number % 30)))
+            if run == 1:
+                labels[size // 2] = None
+            for model, (number, label) in product(CLASSICAL_MODELS if run == 5 else MODELS, enumerate(labels)):
+                score = _score(dice, run, model, label)
+                seen = dice.choice([None, -1, 1]) if (run, model) == (2, "network") and number < 9 else label
+                if (run, model, number) != (2, "forest", 20):
+                    rows.append((run, model, split, f"P{number}", seen, score, START + timedelta(hours=number % 30)))
     return rows + dice.sample(rows, 200) + [rows[-1]] * 2_000
 
 

@@ -2,8 +2,7 @@
 
 import io
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,6 +14,7 @@ from tamiz.models.profiles import Profile
 from tamiz.operators.metrics import ranking_metrics
 from tamiz.operators.sizing import SMALL_BYTES_SETTING, TASK_ROWS_SETTING
 from tamiz.plans.statements import statement
+from tamiz.session import settings
 
 # Enough training to exercise every step and to learn the main signal.
 BRIEF = Profile(forest_trees=20, forest_depth=6, stopped_rounds=4, sampled_rounds=5, epochs=2, patience=2)
@@ -71,20 +71,7 @@ def file_times(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
-def treated_as_large(spark: SparkSession, task_rows: int = 20):
+def treated_as_large(spark: SparkSession, task_rows: int = 20) -> AbstractContextManager:
     """Make the operators slice and salt even tiny tables, as they would huge ones."""
     return settings(spark, {SMALL_BYTES_SETTING: "0", TASK_ROWS_SETTING: str(task_rows)})
 

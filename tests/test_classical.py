@@ -33,7 +33,9 @@ def test_wide_logistic_regression_reaches_it_too(dataset, monkeypatch):
     assert distance_from_minimum(dataset, logistic.fit_logistic(dataset)) < 1e-3
 
 
-@pytest.mark.parametrize(("name", "least_area"), [("logistic", 0.8), ("forest", 0.77), ("boost_stopped", 0.7), ("boost_sampled", 0.7)])
+@pytest.mark.parametrize(
+    ("name", "least_area"), [("logistic", 0.8), ("forest", 0.77), ("boost_stopped", 0.7), ("boost_sampled", 0.7)]
+)
 def test_a_model_learns_from_train_alone_and_survives_saving(dataset, tmp_path, name, least_area):
     scores = classical.train_model(name, dataset, BRIEF, str(tmp_path)).score(dataset.held_out)
     assert held_out_area(scores) > least_area
@@ -96,7 +98,8 @@ def test_trained_models_lean_on_the_known_risk_factors(spark, sample, tmp_path):
 
 def test_the_trained_forest_is_explained_for_every_test_patient(spark, odd, tmp_path):
     values = explanation.trained_forest_shapley(spark, odd, str(tmp_path), BRIEF).toPandas().groupby(KEY)
-    scores = classical.forest_scores(spark, odd, profile=BRIEF).where("split = 'test'").toPandas().sort_values(KEY).score
+    test = classical.forest_scores(spark, odd, profile=BRIEF).where("split = 'test'")
+    scores = test.toPandas().sort_values(KEY).score
     np.testing.assert_allclose(values.score.first(), scores)
     np.testing.assert_allclose(values.base.first() + values.contribution.sum(), scores, atol=1e-12)
     assert read_csv(spark, f"{tmp_path}/shapley_summary").count() == 15

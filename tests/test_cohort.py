@@ -34,7 +34,8 @@ def test_every_raw_row_is_in_the_written_cohort_or_the_quarantine(spark, odd, tm
     assert_same_table(read_csv(spark, f"{tmp_path}/cohort_csv", patients.schema), patients, tolerance=0)
 
     kept = {key for (key,) in rows_of(patients, KEY)}
-    raw = [(key, name) for name in SCHEMA.collections for key in pq.read_table(f"{odd}/{name}.parquet")[KEY].to_pylist()]
+    keys = {name: pq.read_table(f"{odd}/{name}.parquet")[KEY].to_pylist() for name in SCHEMA.collections}
+    raw = [(key, name) for name in keys for key in keys[name]]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert Counter(rows_of(quarantine, KEY, "coleccion")) == Counter(row for row in raw if row[0] not in kept)
     reasons = dict(rows_of(quarantine, KEY, "reason"))
@@ -63,7 +64,12 @@ def test_strict_modes_say_what_is_wrong(spark, odd, job, complaint):
 
 @pytest.mark.parametrize(
     ("rows", "complaint"),
-    [([("a", 1.0), ("a", 2.0)], "not unique"), ([("a", None)], "null"), ([("a", float("nan"))], "NaN"), ([(None, 1.0)], "null")],
+    [
+        ([("a", 1.0), ("a", 2.0)], "not unique"),
+        ([("a", None)], "null"),
+        ([("a", float("nan"))], "NaN"),
+        ([(None, 1.0)], "null"),
+    ],
 )
 def test_an_incomplete_table_fails_its_check(spark, rows, complaint):
     with pytest.raises(DataCheckError, match=complaint):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tamiz.dictionary import KEY, LABS, SCHEMA
 from tamiz.functions import csv_text
-from tamiz.operators.deliveries import parse_records
+from tamiz.operators.deliveries import bad_records, parse_records
 from tamiz.plans import deliveries
 from tamiz.sources.inputs import read_deliveries
 from tests.odd_tables import valid_row, write_collection, write_deliveries
@@ -52,13 +52,16 @@ def test_records_are_good_malformed_or_invalid(spark, tmp_path):
     content = "\r\n".join(["\ufeff Paciente_ID ,fumador,alcohol,actividad_fisica,vive,vive", "", *records])
     write_deliveries(tmp_path, [(1, "generales", 0, content)])
     parsed = parse_records(read_deliveries(spark, str(tmp_path)), SCHEMA).where("status IS NOT NULL")
-    assert rows_of(parsed, "line", "text", "status") == [(n, *record) for n, record in enumerate(records.items(), 3)]
+    assert rows_of(parsed, "line", "status") == list(enumerate(records.values(), 3))
+    bad = {text: status for text, status in records.items() if status != "good"}
+    assert dict(rows_of(bad_records(parsed), "text", "reason")) == bad
 
 
 def test_ingest_stores_every_record_in_a_typed_table_or_the_quarantine(spark, odd, tmp_path):
     summary = deliveries.ingest_csv_files(spark, odd, str(tmp_path)).collect()
     for name in SCHEMA.collections:
-        assert spark.read.parquet(f"{tmp_path}/tables/{name}").count() == sum(f.good for f in summary if f.coleccion == name)
+        good = sum(file.good for file in summary if file.coleccion == name)
+        assert spark.read.parquet(f"{tmp_path}/tables/{name}").count() == good
     assert dict(spark.read.parquet(f"{tmp_path}/tables/economicos").dtypes)["coste_total"] == "double"
     reasons = dict(rows_of(spark.read.parquet(f"{tmp_path}/quarantine").groupBy("reason").count()))
     assert reasons == {reason: sum(f[reason] for f in summary) for reason in ("malformed", "invalid")}
@@ -66,7 +69,8 @@ def test_ingest_stores_every_record_in_a_typed_table_or_the_quarantine(spark, od
 
 def test_patients_who_lack_a_collection_are_listed(spark, odd, tmp_path):
     deliveries.cohort_from_files(spark, odd, str(tmp_path))
-    waiting = [(row[KEY], row["missing"]) for row in stated("stream_cohort_assembly", odd).to_pylist() if row["missing"]]
+    patients = stated("stream_cohort_assembly", odd).to_pylist()
+    waiting = [(row[KEY], row["missing"]) for row in patients if row["missing"]]
     assert rows_of(spark.read.parquet(f"{tmp_path}/incomplete_patients")) == sorted(waiting)
 
 
@@ -86,7 +90,8 @@ def test_a_late_older_file_or_a_bad_newer_one_never_replaces_stored_labs(spark,
 
 
 def test_a_second_refresh_leaves_the_stored_cohort_as_it_is(spark, odd, tmp_path):
-    assert {change for (change,) in rows_of(deliveries.refresh_cohort(spark, odd, str(tmp_path)), "change")} == {"added", "changed"}
+    changes = deliveries.refresh_cohort(spark, odd, str(tmp_path))
+    assert {row.change for row in changes.collect()} == {"added", "changed"}
     before = file_times(tmp_path)
     assert deliveries.refresh_cohort(spark, odd, str(tmp_path)).isEmpty()
     assert file_times(tmp_path) == before

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -71,7 +73,8 @@ def test_a_model_tuned_to_the_default_threshold_keeps_one_line(spark):
 def test_the_comparison_writes_rounded_tables_and_names_the_runs_left_out(spark, odd, tmp_path):
     board = evaluation.compare_models(spark, odd, str(tmp_path))
     written = read_csv(spark, f"{tmp_path}/ranking", board.schema)
-    assert rows_of(written, "run_id", "rank", "f1") == [(*row[:2], round(row[2], 4)) for row in rows_of(board, "run_id", "rank", "f1")]
+    expected = [(run, rank, round(f1, 4)) for run, rank, f1 in rows_of(board, "run_id", "rank", "f1")]
+    assert rows_of(written, "run_id", "rank", "f1") == expected
     assert read_csv(spark, f"{tmp_path}/executive_summary").count() == board.where("NOT tuned").count()
     assert rows_of(read_csv(spark, f"{tmp_path}/runs_left_out"), "run_id") == [("2",)]
 
@@ -89,14 +92,17 @@ def test_sketched_calibration_bins_are_exact_given_their_edges(spark, odd, eithe
     assert found.groups.keys() == scores.groups.keys()
     for name, bins in found:
         rows = scores.get_group(name)
-        assert list(bins.upper_edge) == [rows.score.sort_values().iloc[-(-k * len(rows) // 10) - 1] for k in range(1, 11)]
+        in_order = sorted(rows.score)
+        assert list(bins.upper_edge) == [in_order[math.ceil(k * len(rows) / 10) - 1] for k in range(1, 11)]
         expected = rows.groupby(np.searchsorted(bins.upper_edge, rows.score))
         assert list(bins.patients) == list(expected.size().reindex(range(10), fill_value=0))
-        np.testing.assert_allclose(bins[["mean_score", "positive_rate"]], expected[["score", "label"]].mean().reindex(range(10)))
+        means = expected[["score", "label"]].mean().reindex(range(10))
+        np.testing.assert_allclose(bins[["mean_score", "positive_rate"]], means)
 
 
 def test_equal_scores_share_one_calibration_bin(spark):
-    assert rows_of(calibration.calibration_bins(scored(spark, [0, 1] * 10, [0.25] * 20), MODEL)) == [("m", 0, 20, 0.25, 0.5)]
+    bins = calibration.calibration_bins(scored(spark, [0, 1] * 10, [0.25] * 20), MODEL)
+    assert rows_of(bins) == [("m", 0, 20, 0.25, 0.5)]
 
 
 def test_platt_scaling_finds_the_minimum_however_the_scores_are_spread(spark, either_size):
@@ -116,12 +122,14 @@ def test_platt_scaling_finds_the_minimum_however_the_scores_are_spread(spark, ei
     fits = platt.fit_platt(spark.createDataFrame(table), MODEL).collect()
     assert sorted(fit.modelo for fit in fits) == sorted(shapes.keys() - {"constant"})
     for name, slope, intercept in fits:
-        np.testing.assert_allclose(newton_step(table[table.modelo == name], slope, intercept), 0, atol=1e-6, err_msg=name)
+        step = newton_step(table[table.modelo == name], slope, intercept)
+        np.testing.assert_allclose(step, 0, atol=1e-6, err_msg=name)
 
 
 def test_platt_calibration_is_fitted_on_val_and_measured_on_test(spark, odd, tmp_path):
     scores = stated("apply_threshold", odd).to_pandas().groupby(["run_id", "modelo", "split"])
-    fittable = {key[:2] for key, rows in scores if key[2] == "val" and min(rows.label.nunique(), rows.score.nunique()) > 1}
+    varied = [key for key, rows in scores if min(rows.label.nunique(), rows.score.nunique()) > 1]
+    fittable = {(run, model) for run, model, split in varied if split == "val"}
     report = evaluation.platt_calibration(spark, odd, str(tmp_path)).collect()
     assert {row[:2] for row in report} == fittable
     for row in report:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tamiz.operators.lookup import lookup
 from tamiz.operators.ordered import earlier, ordered, overall, running
 from tamiz.operators.sizing import is_small
+from tamiz.session import settings
 from tamiz.sources.inputs import read_scores
-from tests.support import assert_same_table, physical_plan, settings, treated_as_large
+from tests.support import assert_same_table, physical_plan, treated_as_large
 
 
 @pytest.fixture

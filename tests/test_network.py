@@ -89,7 +89,7 @@ def test_the_history_of_the_best_epoch_follows_from_the_models_scores(dataset, t
 
 
 def test_training_depends_on_neither_test_rows_nor_layout_nor_the_way_states_are_added(dataset, training, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_COLLECTED_VECTORS", 2)
+    monkeypatch.setattr(shards, "FAN_IN", 2)
     without_test = replace(dataset, rows=dataset.rows.where("split != 'test'").repartition(5))
     np.testing.assert_array_equal(train_network(without_test, BRIEF).epochs[1].state, training.epochs[1].state)
 
@@ -102,4 +102,5 @@ def test_delivered_patients_are_screened_at_the_tuned_threshold(spark, odd):
     screening = network.screen_delivered_patients(spark, odd, profile=BRIEF)
     delivered = stated("cohort_from_files", odd).select([KEY, "cancer"]).rename_columns([KEY, "label"])
     assert_same_table(screening.select(KEY, "label"), delivered)
-    assert all(row.threshold == points[True].threshold and row.flagged == (row.score >= row.threshold) for row in screening.collect())
+    for row in screening.collect():
+        assert (row.threshold, row.flagged) == (points[True].threshold, row.score >= row.threshold)

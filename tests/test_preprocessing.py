@@ -38,7 +38,8 @@ def test_holdouts_take_the_lowest_hashes_of_each_class_without_a_shuffle(spark,
     splits = dict(rows_of(assigned, "id", "split"))
     for members, (test, val) in ((range(9_644), (1_929, 1_543)), (range(9_644, 50_001), (8_072, 6_457))):
         in_order = sorted(members, key=lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest())
-        assert [splits[key] for key in in_order] == ["test"] * test + ["val"] * val + ["train"] * (len(members) - test - val)
+        expected = ["test"] * test + ["val"] * val + ["train"] * (len(members) - test - val)
+        assert [splits[key] for key in in_order] == expected
     assert "Exchange" not in physical_plan(assigned)
 
 

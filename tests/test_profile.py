@@ -8,7 +8,8 @@ from tamiz.dictionary import LABEL, SPEC
 from tamiz.operators import correlation, information, profile
 from tamiz.operators.features import factorize
 from tamiz.plans import exploration
-from tests.support import rows_of, settings, stated
+from tamiz.session import settings
+from tests.support import rows_of, stated
 
 EULER = 0.5772156649015329
 
@@ -73,7 +74,8 @@ def test_binned_information_of_a_constant_and_of_the_label_itself(spark):
 
 def test_box_stats_interpolate_and_keep_a_value_within_the_fence(spark):
     table = spark.createDataFrame([(1, 0), (2, 0), (4, 0), (10, 0), (7, 1)], "x int, y int")
-    assert rows_of(profile.box_stats(table, ["x"], "y")) == [("x", 0, 4, 1, 1.75, 3, 5.5, 10), ("x", 1, 1, 7, 7, 7, 7, 7)]
+    boxes = rows_of(profile.box_stats(table, ["x"], "y"))
+    assert boxes == [("x", 0, 4, 1, 1.75, 3, 5.5, 10), ("x", 1, 1, 7, 7, 7, 7, 7)]
 
 
 def test_sketched_quartiles_are_values_near_the_right_position(spark):

@@ -17,7 +17,7 @@ from tamiz.sources.workspace import materialize
 from tests.support import assert_same_table, rows_of
 
 # Made up for the tests: texts that quoting and trimming tend to damage.
-AWKWARD_TEXTS = ["", " padded ", None, "a,b", 'a "b"', "line\nbreak", "cr\r\nlf", "back\\slash\\", "#x", "NA", "${a}'`", "ñ́"]
+AWKWARD_TEXTS = ["", " padded ", None, "a,b", 'a "b"', "a\nb", "a\r\nb", "a\\b\\", "#x", "NA", "${a}'`", "ñ"]
 
 
 @pytest.mark.parametrize("write", [write_csv, write_json, write_parquet])
@@ -44,9 +44,9 @@ def test_documents_read_back_unchanged_and_are_never_overwritten(spark, tmp_path
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    folder = spark.conf.get("spark.checkpoint.dir", None)
     stored = materialize(spark.range(3))
-    assert all((folder or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in path for path in stored.inputFiles())
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(folder.removeprefix("file:") in path for path in stored.inputFiles())
 
 
 def test_a_csv_export_loses_its_byte_order_mark_and_header_spaces(spark, tmp_path):
@@ -61,7 +61,8 @@ def test_collections_can_be_csv_exports(spark, tmp_path):
         "\ufeffVive, paciente_id ,fumador,alcohol,actividad_fisica\r\n1,P1,0,1,Alta\r\nno,P2,0,1,Alta\r\n"
     )
     schema = SCHEMA.only("generales")
-    assert rows_of(merge_collections(read_collections(spark, str(tmp_path), schema), schema)) == [("P1", 0, 1, "Alta", 1)]
+    patients = merge_collections(read_collections(spark, str(tmp_path), schema), schema)
+    assert rows_of(patients) == [("P1", 0, 1, "Alta", 1)]
     with pytest.raises(FileNotFoundError, match="bioquimicos"):
         read_collections(spark, str(tmp_path), SCHEMA)
 

@@ -33,7 +33,9 @@ def published_batches(monkeypatch) -> list[int]:
     return published
 
 
-@pytest.mark.parametrize("job", [streams.stream_prevalence, streams.stream_threshold_tuning, streams.stream_patient_screening])
+@pytest.mark.parametrize(
+    "job", [streams.stream_prevalence, streams.stream_threshold_tuning, streams.stream_patient_screening]
+)
 def test_a_repeated_batch_changes_no_upserted_table(spark, odd, published_batches, job):
     assert_same_table(job(spark, odd), stated(job.__name__, odd))
     assert published_batches == [0, 1, 1, 2]
@@ -43,7 +45,8 @@ def test_a_repeated_batch_is_appended_once(spark, odd, tmp_path, published_batch
     expected = stated("stream_file_ingest", odd)
     assert_same_table(streams.stream_file_ingest(spark, odd, str(tmp_path)), expected)
     assert published_batches == [0, 1, 1, 2]
-    job, totals = FileIngest(spark, str(tmp_path), SCHEMA), expected.to_pandas().groupby("coleccion").sum(numeric_only=True)
+    job = FileIngest(spark, str(tmp_path), SCHEMA)
+    totals = expected.to_pandas().groupby("coleccion").sum(numeric_only=True)
     assert {name: job.table(f"tables/{name}").count() for name in SCHEMA.collections} == totals.good.to_dict()
     assert job.table("quarantine").count() == totals.malformed.sum() + totals.invalid.sum()
 
