@@ -5,6 +5,7 @@ where the Column API needs several round trips to the JVM for every node.
 """
 
 from collections.abc import Iterable, Mapping
+from itertools import batched
 
 type Scalar = str | bool | int | float | None
 
@@ -56,6 +57,14 @@ def all_of(conditions: Iterable[str]) -> str:
     return "(" + (" AND ".join(conditions) or "true") + ")"
 
 
+def total(terms: Iterable[str]) -> str:
+    """The sum of some expressions, added in pairs so that thousands of them do not nest deeply."""
+    terms = list(terms) or ["0"]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
+    return terms[0]
+
+
 def case(value: str, branches: Mapping[str, str], default: str = "NULL") -> str:
     """Choose among expressions by a text."""
     whens = " ".join(f"WHEN {literal(text)} THEN {result}" for text, result in branches.items())

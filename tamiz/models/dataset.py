@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from tamiz.errors import DataCheckError
+from tamiz.operators.shaping import derive
 from tamiz.sources.workspace import checkpoint
 
 MAX_SHARD_ROWS = 1_000_000
@@ -59,13 +60,19 @@ class Dataset:
         """
         return max(2, math.ceil(math.sqrt(self.train_size / 1_000)), math.ceil(self.train_size / MAX_SHARD_ROWS))
 
-    def sharded(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out by their key alone, so that training does not depend on how they were stored."""
-        return rows.repartition(self.shards, self.key).sortWithinPartitions(self.key)
+    def sharded(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
+        """Lay rows out by their key alone, so that training does not depend on how they were stored.
 
-    def vectors(self, rows: DataFrame) -> DataFrame:
+        Features become single floats. That also hides their last bits, which vary with the order in
+        which the scaler's sums were added up, and would be enough to tip a split.
+        """
+        single = derive(rows, features="CAST(features AS array<float>)")
+        return single.repartition(shards or self.shards, self.key).sortWithinPartitions(self.key)
+
+    def vectors(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
         """Sharded rows as MLlib takes them, with a short lineage that is cheap to send with each task."""
-        return checkpoint(self.sharded(rows).select("label", "weight", array_to_vector("features").alias("features")))
+        features = array_to_vector("features").alias("features")
+        return checkpoint(self.sharded(rows, shards).select("label", "weight", features))
 
 
 def feature_matrix(features: pa.Array) -> np.ndarray:

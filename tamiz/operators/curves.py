@@ -52,20 +52,17 @@ def precision_recall_points(scores: DataFrame, group: Sequence[str]) -> DataFram
 def roc_grid(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """For groups with both classes: the best `tpr` within each whole percent of false positives."""
     points = by_falling_score(scores, group).totals(**FLAGGED_COUNTS, **_CLASS_SIZES).rows
-    placed = derive(
-        points.where("all_negatives > 0 AND all_positives > 0"),
-        pct="int((100 * fp + all_negatives - 1) DIV all_negatives)",
-    )
-    sized = [*group, "all_positives", "all_negatives"]
-    # At most 101 steps per group are left to be gathered.
-    steps = summarize(summarize(placed, [*sized, "pct"], tp="max(tp)"), sized, steps="collect_list(struct(pct, tp))")
-    reached = "array_max(transform(steps, step -> IF(step.pct <= fpr_pct, step.tp, 0)))"
-    return derive(steps, fpr_pct="explode(sequence(0, 100))").selectExpr(
+    curve = _with_origin(points.where("all_negatives > 0 AND all_positives > 0"), group)
+    placed = derive(curve, pct="int((100 * fp + all_negatives - 1) DIV all_negatives)")
+    steps = summarize(placed, [*group, *_CLASS_SIZES, "pct"], tp="max(tp)")
+    # At most 101 steps per group are left, and each holds until the next one.
+    spans = derive(steps, next_pct=f"lead(pct, 1, 101) OVER (PARTITION BY {sql.names(group)} ORDER BY pct)")
+    return spans.selectExpr(
         *map(quote, group),
-        "fpr_pct",
+        "explode(sequence(pct, next_pct - 1)) AS fpr_pct",
         "all_positives AS positives",
         "all_negatives AS negatives",
-        f"{reached} / all_positives AS tpr",
+        "tp / all_positives AS tpr",
     )
 
 

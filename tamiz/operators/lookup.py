@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.shaping import derive
+from tamiz.functions.sql import names
+from tamiz.operators.shaping import derive, summarize
 from tamiz.operators.sizing import is_small, task_rows
 from tamiz.sources.workspace import materialize
 
@@ -25,16 +26,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     dimension = materialize(dimension)
     if is_small(dimension) and dimension.count() <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), on, how)
-    return _salted_join(materialize(facts), dimension, on, how)
+    return _salted_join(facts, dimension, on, how)
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str) -> DataFrame:
-    limit = task_rows(facts.sparkSession, facts.count())
+    sizes = materialize(summarize(facts, on, _rows="count(1)"))
+    limit = task_rows(facts.sparkSession, sizes.selectExpr("coalesce(sum(_rows), 0)").first()[0])
+    salts = derive(sizes, _salts=f"int(ceil(_rows / {limit}))").drop("_rows")
     # Each hot key holds more than 1 / MAX_PIECES of the facts, which bounds the broadcast.
-    sizes = facts.groupBy(*on).count().where(f"count > {limit}")
-    hot = F.broadcast(materialize(derive(sizes, _salts=f"int(ceil(count / {limit}))").drop("count")))
-    # A row's place in its file tells exact copies apart and is the same when a task is retried.
-    placed = derive(facts, _salt="xxhash64(_metadata.file_name, _metadata.row_index)")
-    salted = derive(placed.join(hot, on, "left"), _salt="int(pmod(_salt, coalesce(_salts, 1)))")
+    hot = F.broadcast(materialize(salts.where("_salts > 1")))
+    # The partition tells exact copies apart and, unlike a random number, is the same when a task is retried.
+    salt = f"int(pmod(xxhash64(spark_partition_id(), {names(facts.columns)}), _salts))"
+    salted = derive(facts.join(hot, on, "left"), _salt=f"IF(_salts IS NULL, 0, {salt})")
     copied = derive(dimension.join(hot, on, "left"), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
     return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")

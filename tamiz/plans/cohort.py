@@ -23,8 +23,8 @@ def load_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Validate and merge the collections into one complete row per patient.
 
-    Writes `cohort_csv`, and `quarantine` with every row left out and why. Strict mode fails if any
-    patient is lost.
+    Writes `quarantine`, with every row left out and why, and once the checks have passed,
+    `cohort_csv`. Strict mode fails if any patient is lost.
     """
     folder = output_folder(spark, output_dir, "cohort")
     collections = read_collections(spark, data_dir, SCHEMA)
@@ -35,9 +35,9 @@ def build_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = No
         [
             lambda: cohort.check_complete(patients, KEY, expected_rows=gathered.count() if strict else None),
             lambda: write_parquet(cohort.rejected_rows(collections, gathered, SCHEMA), f"{folder}/quarantine"),
-            lambda: write_csv(patients, f"{folder}/cohort_csv"),
         ],
     )
+    write_csv(patients, f"{folder}/cohort_csv")
     return patients
 
 

@@ -48,16 +48,15 @@ def cohort_from_files(spark: SparkSession, data_dir: str, output_dir: str | None
     latest = materialize(deliveries.latest_records(records, SCHEMA))
     patients = cohort.complete_patients(latest, SCHEMA)
     incomplete = latest.selectExpr(KEY, f"{deliveries.missing_collections(SCHEMA)} AS missing").where("missing != ''")
-    stored, *_ = run_together(
+    run_together(
         spark,
         [
-            lambda: write_parquet(patients, f"{folder}/cohort"),
             lambda: write_parquet(deliveries.bad_records(records), f"{folder}/quarantine"),
             lambda: write_parquet(incomplete, f"{folder}/incomplete_patients"),
             lambda: cohort.check_complete(patients, KEY),
         ],
     )
-    return stored
+    return write_parquet(patients, f"{folder}/cohort")
 
 
 def upsert_lab_results(

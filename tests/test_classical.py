@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 
 from tamiz.dictionary import KEY, KNOWN_EFFECTS
 from tamiz.errors import DataCheckError
@@ -52,7 +53,8 @@ def test_exported_trees_score_as_mllib_does(dataset, boosted):
     model = estimator.setWeightCol("weight").fit(vectors)
     expected = sorted(row.probability[1] for row in model.transform(vectors).select("probability").collect())
     exported = TreeEnsemble(tree_training.export_trees(model, dataset), dataset.feature_names, boosted)
-    assert [score for (score,) in rows_of(exported.score(dataset.train), "score")] == pytest.approx(expected, abs=1e-12)
+    scores = exported.score(vectors.select(vector_to_array("features").alias("features")))
+    assert [score for (score,) in rows_of(scores, "score")] == pytest.approx(expected, abs=1e-12)
 
 
 def test_boosting_keeps_the_same_trees_whether_or_not_the_short_fit_suffices(dataset, monkeypatch):

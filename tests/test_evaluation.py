@@ -56,6 +56,7 @@ def test_a_score_on_a_threshold_reaches_it_and_the_double_below_does_not(spark):
 def test_the_lowest_of_equally_good_thresholds_wins(spark):
     steps = thresholds.step_counts(scored(spark, [0, 1], [0.3, 0.7]), MODEL)
     assert rows_of(thresholds.best_threshold(steps, MODEL)) == [("m", 2, 0.31, 1.0)]
+    assert thresholds.best_threshold(steps, MODEL, grid=range(0, 101, 25)).first().threshold == 0.5
 
 
 def test_exact_halves_of_f1_round_to_the_even_digit(spark):

@@ -54,7 +54,7 @@ def test_a_dimension_is_broadcast_once_it_is_measured_to_be_small(spark, skewed)
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_large_dimension_is_joined_with_the_hot_key_spread(spark, how):
-    copies = spark.range(6_000).selectExpr("IF(id % 2 = 0, 0, id) AS g")
+    copies = spark.range(6_000, numPartitions=60).selectExpr("IF(id % 2 = 0, 0, id) AS g")
     dimension = spark.range(3_000).selectExpr("id AS g", "-id AS y")
     plain_shuffles = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with treated_as_large(spark, task_rows=50), settings(spark, plain_shuffles):

@@ -1,8 +1,11 @@
 import math
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from tamiz.dictionary import KEY
 from tamiz.models import shards
@@ -91,7 +94,8 @@ def test_the_history_of_the_best_epoch_follows_from_the_models_scores(dataset, t
 def test_training_depends_on_neither_test_rows_nor_layout_nor_the_way_states_are_added(dataset, training, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 2)
     without_test = replace(dataset, rows=dataset.rows.where("split != 'test'").repartition(5))
-    np.testing.assert_array_equal(train_network(without_test, BRIEF).epochs[1].state, training.epochs[1].state)
+    again = train_network(without_test, BRIEF)
+    np.testing.assert_array_equal(again.epochs[1].model.state, training.epochs[1].model.state)
 
 
 def test_delivered_patients_are_screened_at_the_tuned_threshold(spark, odd):
@@ -104,3 +108,21 @@ def test_delivered_patients_are_screened_at_the_tuned_threshold(spark, odd):
     assert_same_table(screening.select(KEY, "label"), delivered)
     for row in screening.collect():
         assert (row.threshold, row.flagged) == (points[True].threshold, row.score >= row.threshold)
+
+
+def test_training_is_unchanged_when_the_cached_shards_are_lost_after_every_pass(dataset, training, monkeypatch):
+    add_up = shards.Shards.sum
+
+    def add_up_and_lose_cache(cached, vector_of):
+        with cached:
+            return add_up(cached, vector_of)
+
+    monkeypatch.setattr(shards.Shards, "sum", add_up_and_lose_cache)
+    np.testing.assert_array_equal(train_network(dataset, BRIEF).epochs[1].model.state, training.epochs[1].model.state)
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps(Network.initial(SMALL, seed=1).logits)
+    program = "import numpy, pickle, sys; print(len(pickle.load(sys.stdin.buffer)(numpy.ones((3, 4)))))"
+    worker = subprocess.run([sys.executable, "-I", "-c", program], input=shipped, cwd=tmp_path, capture_output=True)
+    assert worker.stdout == b"3\n", worker.stderr

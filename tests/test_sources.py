@@ -14,7 +14,7 @@ from tamiz.sources.score_store import ScoreStore
 from tamiz.sources.tables import write_csv, write_json, write_parquet
 from tamiz.sources.versions import Versions
 from tamiz.sources.workspace import materialize
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, rows_of, stated
 
 # Made up for the tests: texts that quoting and trimming tend to damage.
 AWKWARD_TEXTS = ["", " padded ", None, "a,b", 'a "b"', "a\nb", "a\r\nb", "a\\b\\", "#x", "NA", "${a}'`", "ñ"]
@@ -67,6 +67,13 @@ def test_collections_can_be_csv_exports(spark, tmp_path):
         read_collections(spark, str(tmp_path), SCHEMA)
 
 
+def test_csv_exports_of_all_collections_give_the_same_cohort(spark, sample, tmp_path):
+    for name, collection in read_collections(spark, sample, SCHEMA).items():
+        write_csv(collection, f"{tmp_path}/{name}.csv")
+    exported = read_collections(spark, str(tmp_path), SCHEMA)
+    assert_same_table(merge_collections(exported, SCHEMA), stated("build_cohort", sample))
+
+
 def test_deliveries_land_once_each_and_read_back(spark, odd, tmp_path):
     folder = tmp_path / "landing zone"
     deliveries = read_deliveries(spark, odd).drop("file_name").where("content != ''")
