@@ -21,7 +21,7 @@ from tamiz.operators.split import stratified_split
 from tamiz.plans.cohort import load_cohort
 from tamiz.plans.preprocessing import EncodedSplits, load_encoded
 from tamiz.session import map_together
-from tamiz.sources.tables import round_doubles, write_csv, write_parquet
+from tamiz.sources.tables import in_one_file, round_doubles, write_csv, write_parquet
 from tamiz.sources.workspace import materialize, output_folder
 
 SCORE_COLUMNS = (KEY, "split", "label", "score")
@@ -107,7 +107,7 @@ def write_classical_suite(data: Dataset, profile: Profile, folder: str) -> DataF
     ranked = with_rank(classification_metrics(scores.where("split = 'test'"), ["modelo"]), BEST_FIRST)
     fit_seconds = f"{sql.mapped('modelo', seconds)} AS fit_seconds"
     metrics = materialize(ranked.selectExpr("modelo", "rank", *TEST_SIZES, *METRIC_COLUMNS, fit_seconds))
-    write_csv(round_doubles(metrics.orderBy("rank")), f"{folder}/metrics")
+    write_csv(round_doubles(in_one_file(metrics, "rank")), f"{folder}/metrics")
     return metrics
 
 

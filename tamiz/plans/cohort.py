@@ -6,7 +6,7 @@ from tamiz.dictionary import COSTS, KEY, SCHEMA
 from tamiz.operators import cohort, raw_profile
 from tamiz.session import run_together
 from tamiz.sources.inputs import inspect_collections, read_collections
-from tamiz.sources.tables import write_csv, write_parquet
+from tamiz.sources.tables import in_one_file, write_csv, write_parquet
 from tamiz.sources.workspace import materialize, output_folder
 
 
@@ -55,7 +55,8 @@ def join_integrity(spark: SparkSession, data_dir: str, strict: bool = False) ->
 def collection_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the size and columns of each raw collection. Writes `collection_summary`."""
     summary = raw_profile.collection_summary(inspect_collections(spark, data_dir, SCHEMA.collections))
-    return write_csv(summary.coalesce(1), f"{output_folder(spark, output_dir, 'collections')}/collection_summary")
+    folder = output_folder(spark, output_dir, "collections")
+    return write_csv(in_one_file(summary, "coleccion"), f"{folder}/collection_summary")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

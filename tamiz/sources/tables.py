@@ -50,6 +50,11 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
     run_together(spark, [partial(write_csv, report, f"{folder}/{name}") for name, report in reports.items()])
 
 
+def in_one_file(report: DataFrame, order: str, ascending: bool = True) -> DataFrame:
+    """Sort a report for reading. Only for reports of bounded size, such as one row per column."""
+    return report.repartition(1).sortWithinPartitions(order, ascending=ascending)
+
+
 def round_doubles(frame: DataFrame, decimals: int = REPORT_DECIMALS) -> DataFrame:
     """Round every double column for display."""
     return frame.selectExpr(

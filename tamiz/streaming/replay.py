@@ -12,8 +12,8 @@ from tamiz.streaming.job import StreamJob
 def replay(job: StreamJob, table: DataFrame, batches: int = 3) -> DataFrame:
     """Send all rows of a table through a job's `inbox` in several batches, and return its result.
 
-    Rows are dealt to the batches at random, so they come late, out of order and apart from their
-    copies. The job stops after each batch and resumes from its checkpoint for the next.
+    No job depends on arrival order, so rows are dealt at random, which keeps the batches even however
+    the keys are skewed. The job stops after each batch and resumes from its checkpoint for the next.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
     staging = f"{files.make_scratch_folder(spark, job.folder)}/rows"
