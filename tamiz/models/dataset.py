@@ -14,7 +14,8 @@ from tamiz.errors import DataCheckError
 from tamiz.operators.shaping import derive
 from tamiz.sources.workspace import checkpoint
 
-MAX_SHARD_ROWS = 1_000_000
+# A shard of this many feature values takes 200 MB.
+MAX_SHARD_CELLS = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ class Dataset:
         A task's work falls with their number and the cost of merging their results rises with it,
         hence the square root. It ignores the cluster's size, so a seed means the same anywhere.
         """
-        return max(2, math.ceil(math.sqrt(self.train_size / 1_000)), math.ceil(self.train_size / MAX_SHARD_ROWS))
+        to_fit_memory = self.train_size * len(self.feature_names) / MAX_SHARD_CELLS
+        return math.ceil(max(2, math.sqrt(self.train_size / 1_000), to_fit_memory))
 
     def sharded(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
         """Lay rows out by their key alone, so that training does not depend on how they were stored.

@@ -12,7 +12,7 @@ from tamiz.functions import cells, csv_text, sql
 from tamiz.functions.sql import evaluated_once, literal, quote
 from tamiz.operators.cohort import complete_patients
 from tamiz.operators.shaping import derive, summarize
-from tamiz.operators.sizing import spread
+from tamiz.operators.sizing import deal_evenly, spread
 from tamiz.schema import CohortSchema
 
 FILE_COLUMNS = ("file_id", "coleccion", "exported_at")
@@ -123,7 +123,7 @@ def _file_chunks(deliveries: DataFrame) -> DataFrame:
     """Each file cut into numbered chunks of lines, all with the file's `header`.
 
     The chunks are shuffled, so that a huge file is parsed by many tasks. In a batch that shuffle
-    also drops repeated files; in a stream they stay.
+    also drops repeated files; in a stream they stay, and are spread like any other.
     """
     lines = derive(deliveries.select(*FILE_COLUMNS, "content"), lines=evaluated_once(csv_text.lines("content")))
     body = f"array_join(slice(lines, start, {CHUNK_LINES}), '\\n')"
@@ -133,7 +133,7 @@ def _file_chunks(deliveries: DataFrame) -> DataFrame:
         f"posexplode_outer(transform(sequence(1, array_size(lines), {CHUNK_LINES}), start -> {body})) AS (chunk, body)",
     )
     if chunks.isStreaming:
-        chunks = chunks.repartition("file_id", "chunk")
+        chunks = deal_evenly(chunks)
     else:
         chunks = spread(chunks, "file_id", "chunk").distinct()
     return derive(chunks, header=evaluated_once(csv_text.header_names("header")))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tamiz.operators.information import binned_information, value_counts
 from tamiz.operators.lookup import lookup
 from tamiz.operators.ordered import ordered, running
 from tamiz.operators.shaping import constant_table, derive, melt_levels, stack, summarize, with_rank
+from tamiz.operators.sizing import repeat_rows
 from tamiz.schema import FeatureSpec
 from tamiz.sources.workspace import materialize
 
@@ -22,6 +24,23 @@ def add_flag_counts(frame: DataFrame, counts: Mapping[str, Sequence[str]]) -> Da
     return derive(frame, **sums)
 
 
+def joined_flag_counts(tables: Mapping[str, DataFrame], counts: Mapping[str, Sequence[str]], key: str) -> DataFrame:
+    """The key and flag counts of each row in the inner join of some tables, one table per count.
+
+    Each table is first reduced to one row per key, which says how often each count occurs there. So
+    the join is one to one however often a key repeats, and only its result is multiplied out.
+    """
+    tallies = []
+    for name, table in tables.items():
+        tally = sql.array(f"count_if({quote(name)} = {n})" for n in range(len(counts[name]) + 1))
+        tallies.append(summarize(add_flag_counts(table, {name: counts[name]}), [key], **{name: tally}))
+    joined = derive(reduce(lambda left, right: left.join(right, key), tallies), _times="1L")
+    for name in tables:
+        values = joined.selectExpr("*", f"posexplode({quote(name)}) AS (_count, _rows)").where("_rows > 0")
+        joined = derive(values, **{name: "_count"}, _times="_times * _rows").drop("_count", "_rows")
+    return repeat_rows(joined, "_times")
+
+
 def feature_table(cohort: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Drop the excluded columns, but for the key, and add the derived counts."""
     dropped = [exclusion.variable for exclusion in spec.exclusions if exclusion.variable != spec.key]

@@ -33,3 +33,19 @@ def small_table_tasks(spark: SparkSession) -> int:
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Share costly work on a small table among tasks; by its bytes alone it would get just one."""
     return frame.repartition(small_table_tasks(frame.sparkSession), *keys) if is_small(frame) else frame
+
+
+def deal_evenly(frame: DataFrame) -> DataFrame:
+    """Give every task about as many rows, whatever they hold."""
+    spark = frame.sparkSession
+    if not frame.isStreaming and is_small(frame):
+        return frame.repartition(small_table_tasks(spark))
+    return frame.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column `times` says; many tasks share a row with many copies."""
+    limit = task_rows(frame.sparkSession)
+    portions = frame.selectExpr("*", f"explode(sequence({times}, 1, -{limit})) AS _left")
+    copies = deal_evenly(portions).selectExpr("*", f"explode(sequence(1, least(_left, {limit}))) AS _copy")
+    return copies.drop(times, "_left", "_copy")

@@ -58,12 +58,9 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count mutations and comorbidities straight from the distinct raw rows, tolerating gaps."""
-
-    def counted(collection: str, count: str) -> DataFrame:
-        rows = load_collection(spark, data_dir, collection).distinct()
-        return features.add_flag_counts(rows, {count: SPEC.derived[count]}).select(KEY, count)
-
-    return counted("geneticos", "n_mutaciones").join(counted("clinicos", "n_comorbilidades"), KEY)
+    sources = {"n_mutaciones": "geneticos", "n_comorbilidades": "clinicos"}
+    tables = {count: load_collection(spark, data_dir, name).distinct() for count, name in sources.items()}
+    return features.joined_flag_counts(tables, SPEC.derived, KEY)
 
 
 def prevalence_by_count(spark: SparkSession, data_dir: str) -> DataFrame:

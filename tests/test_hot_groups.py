@@ -1,14 +1,15 @@
-"""The two building blocks that keep one large group from landing in one task."""
+"""The building blocks that keep one large group from landing in one task."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from tamiz.operators.features import joined_flag_counts
 from tamiz.operators.lookup import lookup
 from tamiz.operators.ordered import earlier, ordered, overall, running
 from tamiz.operators.sizing import is_small
 from tamiz.session import settings
 from tamiz.sources.inputs import read_scores
-from tests.support import assert_same_table, physical_plan, treated_as_large
+from tests.support import assert_same_table, physical_plan, rows_of, treated_as_large
 
 
 @pytest.fixture
@@ -64,6 +65,14 @@ def test_a_large_dimension_is_joined_with_the_hot_key_spread(spark, how):
         assert hot_rows_per_task.agg(F.max("n")).first()[0] < 1_000
 
 
+def test_a_key_repeated_on_both_sides_is_multiplied_out_by_many_tasks(spark):
+    left, right = (spark.range(n).selectExpr("'hot' AS key", "int(id % 2) AS flag") for n in (300, 200))
+    with treated_as_large(spark, task_rows=700):
+        joined = joined_flag_counts({"a": left, "b": right}, {"a": ["flag"], "b": ["flag"]}, "key")
+        assert rows_of(joined.groupBy("a", "b").count()) == [(a, b, 15_000) for a in (0, 1) for b in (0, 1)]
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+
+
 def test_only_a_known_size_counts_as_small(spark, sample):
     assert is_small(read_scores(spark, sample).distinct())
     assert not is_small(spark.sparkContext.parallelize([(1,)]).toDF("x int"))
