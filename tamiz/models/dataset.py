@@ -71,10 +71,13 @@ class Dataset:
         single = derive(rows, features="CAST(features AS array<float>)")
         return single.repartition(shards or self.shards, self.key).sortWithinPartitions(self.key)
 
-    def vectors(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
-        """Sharded rows as MLlib takes them, with a short lineage that is cheap to send with each task."""
-        features = array_to_vector("features").alias("features")
-        return checkpoint(self.sharded(rows, shards).select("label", "weight", features))
+    def vectors(self, rows: DataFrame, fits_at_once: int = 1) -> DataFrame:
+        """Sharded rows as MLlib takes them, with a short lineage that is cheap to send with each task.
+
+        Fits that run at the same time share the cores, so each gets its part of the shards.
+        """
+        sharded = self.sharded(rows, max(2, self.shards // fits_at_once))
+        return checkpoint(sharded.select("label", "weight", array_to_vector("features").alias("features")))
 
 
 def feature_matrix(features: pa.Array) -> np.ndarray:
