@@ -14,24 +14,32 @@ NULL_TEXTS = ("", "NA", "NaN")
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
+_QUOTED_AND_REST = rf"{_QUOTED}([^,]*)"
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+_NEXT_FIELD = rf"\G({_FIELD}),"
+_CLOSED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def lines(content: str) -> str:
-    """The lines of a file, without its byte order mark."""
+def normalised(content: str) -> str:
+    """A file's text without byte order mark, every line ending in a single line feed."""
     text = f"IF(startswith({content}, {literal(BYTE_ORDER_MARK)}), substr({content}, 2), {content})"
-    return f"split(replace({text}, '\\r\\n', '\\n'), '\\n', -1)"
+    return rf"concat(replace({text}, '\r\n', '\n'), '\n')"
+
+
+def chunks(text: str, lines: int) -> str:
+    """A normalised text cut into pieces of so many lines; the last may be shorter."""
+    pattern = rf"(?:[^\n]*+\n){{1,{lines}}}+"
+    return f"regexp_extract_all({text}, {literal(pattern)}, 0)"
 
 
 def fields(line: str) -> str:
     """The unquoted fields of a line; null if a quote stays open."""
-    pieces = f"regexp_extract_all(concat({line}, ','), {literal(rf'\G({_FIELD}),')}, 1)"
-    parts = literal(f"{_QUOTED}([^,]*)")
-    inside, after = (f"regexp_extract(piece, {parts}, {group})" for group in (1, 2))
+    pieces = f"regexp_extract_all(concat({line}, ','), {literal(_NEXT_FIELD)}, 1)"
+    inside, after = (f"regexp_extract(piece, {literal(_QUOTED_AND_REST)}, {group})" for group in (1, 2))
     unquoted = f"""IF(startswith(piece, '"'), concat(replace({inside}, '""', '"'), {after}), piece)"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {matches(line, rf"\A{_FIELD}(?:,{_FIELD})*+\z")} THEN transform({pieces}, piece -> {unquoted})
+        WHEN {matches(line, _CLOSED_LINE)} THEN transform({pieces}, piece -> {unquoted})
     END"""
 
 

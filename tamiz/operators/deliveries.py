@@ -125,12 +125,9 @@ def _file_chunks(deliveries: DataFrame) -> DataFrame:
     The chunks are shuffled, so that a huge file is parsed by many tasks. In a batch that shuffle
     also drops repeated files; in a stream they stay, and are spread like any other.
     """
-    lines = derive(deliveries.select(*FILE_COLUMNS, "content"), lines=evaluated_once(csv_text.lines("content")))
-    body = f"array_join(slice(lines, start, {CHUNK_LINES}), '\\n')"
-    chunks = derive(lines, header="IF(content != '', lines[0], NULL)").selectExpr(
-        *FILE_COLUMNS,
-        "header",
-        f"posexplode_outer(transform(sequence(1, array_size(lines), {CHUNK_LINES}), start -> {body})) AS (chunk, body)",
+    texts = derive(deliveries, text=evaluated_once(csv_text.normalised("nullif(content, '')")))
+    chunks = derive(texts, header=r"substring_index(text, '\n', 1)").selectExpr(
+        *FILE_COLUMNS, "header", f"posexplode_outer({csv_text.chunks('text', CHUNK_LINES)}) AS (chunk, body)"
     )
     if chunks.isStreaming:
         chunks = deal_evenly(chunks)
