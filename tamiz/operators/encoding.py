@@ -88,6 +88,7 @@ def one_hot_slots(assigned: DataFrame, columns: Sequence[str], key: str) -> Data
     """
     levels = melt_levels(assigned, columns, key, "split")
     known = levels.where("split = 'train'").select("variable", "level").distinct()
+    # All columns' levels are numbered as one sequence, in which a column's first follows another column's last.
     in_order = derive(known, vocabulary="true", column=level_position("variable", columns))
     slots = (
         ordered(in_order, ["vocabulary"], ["column", "level"])

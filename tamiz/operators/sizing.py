@@ -1,4 +1,4 @@
-"""The size limits by which operators choose between a plain plan and one that spreads hot groups."""
+"""Telling small tables from large ones, and sharing the work on either evenly among tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -104,7 +104,8 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the calibration curves from sketched deciles, for test sets too large to sort."""
-    return calibration.approx_calibration_bins(load_scores(spark, data_dir, "test"), MODEL)
+    test = materialize(load_scores(spark, data_dir, "test").drop(KEY))
+    return calibration.approx_calibration_bins(test, MODEL)
 
 
 def platt_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
