@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +13,7 @@ from tamiz.models.trees import TreeEnsemble
 from tamiz.operators.shaping import derive
 from tamiz.plans import classical, explanation
 from tamiz.sources.tables import read_csv
-from tests.support import BRIEF, assert_same_table, held_out_area, rows_of
+from tests.support import BRIEF, assert_same_table, held_out_area, rows_of, stated
 
 
 def distance_from_minimum(dataset, model) -> float:
@@ -105,3 +106,12 @@ def test_the_trained_forest_is_explained_for_every_test_patient(spark, odd, tmp_
     np.testing.assert_allclose(values.score.first(), scores)
     np.testing.assert_allclose(values.base.first() + values.contribution.sum(), scores, atol=1e-12)
     assert read_csv(spark, f"{tmp_path}/shapley_summary").count() == 15
+
+
+def test_boosting_jobs_score_exactly_the_held_out_patients(spark, sample):
+    held_out = stated("preprocess_splits", sample).select([KEY, "split", "label"]).filter(pc.field("split") != "train")
+    stopped = classical.boost_stopped_scores(spark, sample, profile=BRIEF)
+    for scores in (stopped, classical.boost_sampled_scores(spark, sample, profile=BRIEF)):
+        assert_same_table(scores.where("score BETWEEN 0 AND 1").select(KEY, "split", "label"), held_out)
+    ((kept,),) = rows_of(stopped.select("rounds").distinct())
+    assert 1 <= kept <= BRIEF.stopped_rounds

@@ -126,3 +126,11 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     program = "import numpy, pickle, sys; print(len(pickle.load(sys.stdin.buffer)(numpy.ones((3, 4)))))"
     worker = subprocess.run([sys.executable, "-I", "-c", program], input=shipped, cwd=tmp_path, capture_output=True)
     assert worker.stdout == b"3\n", worker.stderr
+
+
+def test_the_history_and_the_scores_come_from_the_same_training(spark, odd):
+    history = network.network_history(spark, odd, profile=BRIEF)
+    assert [row.epoch for row in history.collect()] == list(range(BRIEF.epochs))
+    validation = network.network_scores(spark, odd, profile=BRIEF).where("split = 'val'")
+    area = ranking_metrics(validation, ["split"]).first().auc_roc
+    assert rows_of(history.where("is_best"), "val_auc") == [(pytest.approx(area),)]

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,7 +14,7 @@ from tamiz.sources.landing import land_deliveries, read_landed
 from tamiz.sources.score_store import ScoreStore
 from tamiz.sources.tables import write_csv, write_json, write_parquet
 from tamiz.sources.versions import Versions
-from tamiz.sources.workspace import materialize
+from tamiz.sources.workspace import materialize, shared_folder
 from tests.support import assert_same_table, rows_of, stated
 
 # Made up for the tests: texts that quoting and trimming tend to damage.
@@ -49,6 +50,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_csv_export_loses_its_byte_order_mark_and_header_spaces(spark, tmp_path):
     (tmp_path / "a.csv").write_text('\ufeffid, x ,c\n1,2.5,"6377,03"\n2,NA,\n')
     export = read_csv_export(spark, f"{tmp_path}/a.csv")
