@@ -48,13 +48,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(located)
 
 
-def make_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder under `parent` that goes away when the application ends."""
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, located = _locate(spark, folder)
-    system.mkdirs(located)
-    system.deleteOnExit(located)
-    return folder
+class ScratchFolder:
+    """A new, uniquely named folder under `parent`. It goes away on `release`, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
+        self._system.mkdirs(self._located)
+        self._system.deleteOnExit(self._located)
+
+    def release(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tamiz.session import settings
 from tamiz.sources import files
 from tamiz.sources.tables import write_parquet
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -34,7 +38,35 @@ def materialize(frame: DataFrame) -> DataFrame:
     reader scans only its own columns. The table lasts as long as the application.
     """
     spark = frame.sparkSession
-    return write_parquet(frame, f"{files.make_scratch_folder(spark, shared_folder(spark))}/rows")
+    return write_parquet(frame, f"{files.ScratchFolder(spark, shared_folder(spark)).path}/rows")
+
+
+class Scratch:
+    """The intermediate tables of one `with` block, which removes them as it ends.
+
+    The shuffle files behind a table are released as soon as it is written, so the disk in use is
+    that of the largest step and not the sum of all steps.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+
+    def __enter__(self) -> Self:
+        self._folder = files.ScratchFolder(self.spark, shared_folder(self.spark))
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.release()
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once for readers within the block."""
+        with settings(self.spark, _RELEASE_SHUFFLES):
+            return write_parquet(frame, f"{self._folder.path}/{uuid.uuid4().hex}")
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame that has to outlive the block."""
+        with settings(self.spark, _RELEASE_SHUFFLES):
+            return materialize(frame)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def replay(job: StreamJob, table: DataFrame, batches: int = 3) -> DataFrame:
     the keys are skewed. The job stops after each batch and resumes from its checkpoint for the next.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
-    staging = f"{files.make_scratch_folder(spark, job.folder)}/rows"
+    staging = f"{files.ScratchFolder(spark, job.folder).path}/rows"
     derive(table, batch=f"int(rand(0) * {batches})").write.partitionBy("batch").parquet(staging)
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
