@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tamiz.llm.licenses import scan_licenses
+from tamiz.llm.mixing import MixTarget, mix_sources
+from tamiz.llm.near_duplicates import ChosenPath, near_duplicates
+from tamiz.llm.neighbours import Descent, near_duplicate_vectors
+from tamiz.llm.packing import cut_pieces, pack
 from tamiz.llm.phrases import remove_repeated_phrases
 from tamiz.llm.quality import apply_quality_rules
+from tamiz.llm.secrets import LEARNED, RULES, find_secrets, learn_formats
 from tamiz.llm.suffixes import remove_repeated_bytes
 
 _REMOVED_UNITS = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
@@ -14,6 +20,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a stream as large as the corpus in which the sources weigh nearly the same, none over four times."""
+    return mix_sources(read_table(spark, data_dir), MixTarget(budget=1.0, entropy=0.99, max_epochs=4.0))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80 % of their 4-word shingles."""
+    return near_duplicates(read_table(spark, data_dir), ChosenPath(shingle_words=4, threshold_pct=80))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's best-matching licence, if any, and list all its licence passages."""
+    return scan_licenses(read_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "get(matches, 0).license AS license",
+        "coalesce(get(matches, 0).coverage, 0D) AS coverage",
+        "bigint(size(matches)) AS n_matches",
+        f"{_listed('matches', 'license')} AS spans",
+    )
+
+
 def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the 13-word phrases that an earlier document has, and digest what each document keeps."""
     cut = remove_repeated_phrases(read_table(spark, data_dir), words=13)
@@ -31,7 +58,38 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate each document's secrets, by the rules and by the formats learned from their finds."""
+    docs = read_table(spark, data_dir)
+    by_rule = f"filter(secrets, span -> span.kind != '{LEARNED}')"
+    return find_secrets(docs, learn_formats(docs)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in RULES),
+        f"sha2({_listed(by_rule, 'kind')}, 256) AS base_sha256",
+        f"{_listed('secrets', 'kind')} AS spans",
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of a label whose cosine is at least 0.93."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), "label", Descent(threshold=0.93))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject documents that are short, repetitive or mostly the boilerplate of their source."""
     judged = apply_quality_rules(read_table(spark, data_dir), host="source")
     return judged.selectExpr("* EXCEPT (removed_lines, clean_text)", "bigint(size(removed_lines)) AS n_removed_lines")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
+    return packing_manifest(read_table(spark, data_dir))
+
+
+def packing_manifest(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Where each piece of some documents goes, with a checksum in place of its token ids."""
+    return pack(cut_pieces(docs, capacity=capacity).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), capacity)
+
+
+def _listed(spans: str, name: str) -> str:
+    return f"array_join(transform({spans}, span -> concat_ws(':', span.{name}, span.start, span.end)), ',')"
