@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm.arrays import owners, ranges
-from tamiz.llm.tasks import Columns, identified, map_texts
+from tamiz.llm.tasks import Columns, fair_share, identified, map_texts
 from tamiz.llm.texts import Texts
 from tamiz.llm.tokens import CachingTokenizer
 from tamiz.operators.shaping import derive, summarize
@@ -135,8 +135,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
         # A frequent length is numbered in slices; there are at most capacity + MAX_PIECES of them.
         total = sum(counts.values())
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(min(task_rows(spark), total // tasks // 4), total // MAX_PIECES) + 1
+        slice_rows = max(min(task_rows(spark), fair_share(spark, total)), total // MAX_PIECES + 1)
         slices = spark.createDataFrame(_table([(k, -(-n // slice_rows)) for k, n in counts.items()], ["length", "slices"]))
         sliced = derive(rows.join(F.broadcast(slices), "length"), slice="pmod(lot, slices)")
         before = "sum(pieces) OVER (PARTITION BY length ORDER BY slice) - pieces"

@@ -35,7 +35,7 @@ def remove_repeated_phrases(docs: DataFrame, words: int = 13, shard_stretches: i
 
     Null, empty and short texts lose nothing, and neither do repeats within a document. Every input
     row gets a result row; rows that share an id take nothing from each other. An anchor with over
-    `shard_stretches` stretches is split among tasks.
+    `shard_stretches` stretches is always split among tasks.
     """
     if words < 1:
         raise ValueError("a phrase needs at least one word")

@@ -19,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tamiz.llm.arrays import chain, changes, mix, offsets_of, portions, ranges, true_runs
-from tamiz.llm.tasks import GROUP_PORTION_BYTES, Columns, identified, map_groups, map_texts, values
+from tamiz.llm.arrays import chain, changes, mix, offsets_of, portions, true_runs
+from tamiz.llm.tasks import GROUP_PORTION_BYTES, Columns, fair_share, identified, map_groups, map_texts, values
 from tamiz.llm.texts import Texts
 from tamiz.operators.shaping import derive, stack, summarize
 from tamiz.sources.workspace import Scratch
 
-SHARD_STRETCHES = 1024
+# A shard is as large as balance allows, but within these bounds; a matcher holds it in memory.
+MIN_SHARD_STRETCHES, SHARD_STRETCHES = 1 << 10, 1 << 15
 
 # The version, a hash of the text, tells apart rows that share an id. Starts and ends count units.
 _DOCUMENT = ["doc_id", "version"]
@@ -110,8 +111,9 @@ def covered_runs(repeats: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray
     spans = repeats.flatten()
     base = np.repeat(offsets[:-1], repeats.value_lengths().fill_null(0).to_numpy())
     starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
-    covered = np.zeros(offsets[-1], bool)
-    covered[ranges(base + starts, ends - starts)] = True
+    reach = np.zeros(offsets[-1], np.int64)
+    np.maximum.at(reach, base + starts, base + ends)
+    covered = np.maximum.accumulate(reach) > np.arange(len(reach))
     starts, ends = true_runs(covered, offsets)
     borders = np.searchsorted(starts, offsets)
     base = np.repeat(offsets[:-1], np.diff(borders))
@@ -121,10 +123,11 @@ def covered_runs(repeats: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray
 
 def _match(pieces: DataFrame, search: WindowSearch, scratch: Scratch, last: bool = False) -> DataFrame:
     """Ranges of repeated windows, and with a `text` those that a split shard could not settle."""
-    # No more shards than the square root of the count, which also bounds the groups of the last pass.
-    shards = "1" if last else f"int(ceil(least(count(1) / {search.shard_stretches}, sqrt(count(1)))))"
     with Scratch(scratch.spark) as counting:
         anchors = counting.table(map_texts(pieces, partial(_list_anchors, search), "anchor long, doc_id long, start int"))
+        size = min(search.shard_stretches, max(MIN_SHARD_STRETCHES, fair_share(scratch.spark, anchors.count())))
+        # No more shards than the square root of the count, which also bounds the groups of the last pass.
+        shards = "1" if last else f"int(ceil(least(count(1) / {size}, sqrt(count(1)))))"
         counts = summarize(anchors, ["anchor"], recurs="count(1) > 1", shards=shards)
         recurring = anchors.join(counting.table(counts.where("recurs").drop("recurs")), "anchor")
         wanted = scratch.table(summarize(recurring, ["doc_id", "start"], wanted="collect_list(struct(anchor, shards))"))

@@ -32,7 +32,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_stretches: i
     may fall within a character.
 
     Null, empty and short texts lose nothing. Every input row gets a result row, and a repeated row is
-    not earlier than itself. An anchor with over `shard_stretches` stretches is split among tasks.
+    not earlier than itself. An anchor with over `shard_stretches` stretches is always split among tasks.
     """
     if length < 8:
         raise ValueError("strings must be at least 8 bytes long")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +15,7 @@ from tamiz.operators.shaping import derive
 
 # Steps on texts make several 64-bit arrays per byte or word, which should stay in the processor's cache.
 TEXT_PORTION_BYTES = 1 << 18
-GROUP_PORTION_BYTES = 1 << 21
+GROUP_PORTION_BYTES = 1 << 20
 
 type Columns = Mapping[str, np.ndarray | pa.Array | list]
 type Step = Callable[[pa.RecordBatch], Iterable[Columns]]
@@ -28,6 +28,11 @@ def identified(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(*columns, *more)
 
 
+def fair_share(spark: SparkSession, total_rows: int) -> int:
+    """The most rows that a group may have before it unbalances a shuffle of `total_rows`."""
+    return total_rows // (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
+
+
 def values(rows: pa.RecordBatch, column: str) -> np.ndarray:
     """A column without nulls as an array."""
     return rows[column].to_numpy(zero_copy_only=False)
