@@ -11,7 +11,10 @@ from tamiz.llm.phrases import remove_repeated_phrases
 from tamiz.llm.quality import apply_quality_rules
 from tamiz.llm.secrets import LEARNED, RULES, find_secrets, learn_formats
 from tamiz.llm.suffixes import remove_repeated_bytes
+from tamiz.llm.toxicity import ToxicityModel, cautious_prior, train_toxicity
 
+# A fifth of the documents, whose labels are left for measuring the toxicity model.
+_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 _REMOVED_UNITS = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
 
 
@@ -91,5 +94,20 @@ def packing_manifest(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     return pack(cut_pieces(docs, capacity=capacity).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), capacity)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning only from the labels that are not held out."""
+    docs = read_table(spark, data_dir)
+    score = toxicity_model(docs, read_table(spark, data_dir, "labels")).score()
+    scored = docs.where("doc_id IS NOT NULL").select("doc_id", score.alias("score"))
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the documents labelled toxic. Clean labels serve only to estimate the class prior."""
+    known = labels.where(f"NOT ({_HELD_OUT}) AND toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+    prior = cautious_prior(*known.selectExpr("count_if(toxic = 1)", "count(1)").first())
+    return train_toxicity(docs, known.where("toxic = 1"), prior)
+
+
 def _listed(spans: str, name: str) -> str:
     return f"array_join(transform({spans}, span -> concat_ws(':', span.{name}, span.start, span.end)), ',')"
