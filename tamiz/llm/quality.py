@@ -20,6 +20,7 @@ _WORD = literal(WORD_PATTERN)
 _SYMBOL = literal("[#*$%&|<>]")
 _SEPARATORS = literal(r"[\s\p{Punct}]+")
 _LINES = r"split(text, '\n')"
+_WINDOW = ", ".join(f"words[place + {step}]" for step in range(REPEAT_WINDOW))
 # The version, a hash of host and text, tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
 
@@ -58,7 +59,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
         judged,
         base_failed=f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_pct} * n_words",
         depleted=f"line_chars - coalesce(removed_chars, 0) < {limits.min_kept_share} * line_chars",
-        clean_text=rf"transform(array({_LINES}), lines -> array_join(transform({kept_lines}, i -> lines[i]), '\n'))[0]",
+        clean_text=_let("lines", _LINES, rf"array_join(transform({kept_lines}, i -> lines[i]), '\n')"),
     )
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdict = "base_failed", "NOT (base_failed OR depleted) AS kept", "depleted"
@@ -68,14 +69,14 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
 def _with_counts(docs: DataFrame) -> DataFrame:
     docs = derive(docs, words=evaluated_once(f"regexp_extract_all(text, {_WORD}, 0)"))
     docs = derive(docs, filled=evaluated_once(f"filter({_LINES}, line -> line RLIKE {_WORD})"))
-    window = ", ".join(f"words[i + {place}]" for place in range(REPEAT_WINDOW))
-    windows = f"transform(sequence(0, size(words) - {REPEAT_WINDOW}), i -> concat_ws(' ', {window}))"
-    docs = derive(docs, windows=evaluated_once(f"IF(size(words) < {REPEAT_WINDOW}, array(), {windows})"))
-    # Sorting puts equal windows side by side; a text whose windows all differ is spared it.
-    numbered = "sort_array(transform(windows, (phrase, place) -> struct(phrase, place)))"
-    docs = derive(docs, twins=evaluated_once(f"IF(size(array_distinct(windows)) < size(windows), {numbered}, NULL)"))
-    repeated = "filter(twins, (own, i) -> own.phrase = get(twins, i - 1).phrase OR own.phrase = get(twins, i + 1).phrase)"
-    covered = f"flatten(transform({repeated}, own -> sequence(own.place, own.place + {REPEAT_WINDOW - 1})))"
+    # Only windows whose hash occurs twice are spelled out and compared; most texts have none.
+    hashes = f"transform(sequence(0, size(words) - {REPEAT_WINDOW}), place -> hash({_WINDOW}))"
+    hashes = f"IF(size(words) < {REPEAT_WINDOW}, array(), {hashes})"
+    numbered = "transform(hashes, (hashed, place) -> shiftleft(bigint(hashed), 32) | place)"
+    places = f"transform({_twins(numbered, 'shiftright({}, 32)')}, key -> int(key & {2**31 - 1}))"
+    spelled = f"transform({places}, place -> struct(concat_ws(' ', {_WINDOW}) AS phrase, place))"
+    covered = f"transform({_twins(spelled, '{}.phrase')}, own -> sequence(own.place, own.place + {REPEAT_WINDOW - 1}))"
+    repeat_words = f"IF(size(array_distinct(hashes)) = size(hashes), 0, size(array_distinct(flatten({covered}))))"
     return docs.selectExpr(
         *_DOCUMENT,
         "text",
@@ -83,15 +84,26 @@ def _with_counts(docs: DataFrame) -> DataFrame:
         "bigint(length(array_join(words, ''))) AS word_chars",
         f"bigint(regexp_count(text, {_SYMBOL})) AS n_symbols",
         "bigint(size(filled) - size(array_distinct(filled))) AS n_dup_lines",
-        f"bigint(coalesce(array_size(array_distinct({covered})), 0)) AS n_repeat_words",
+        f"bigint({_let('hashes', hashes, repeat_words)}) AS n_repeat_words",
         "length(array_join(filled, '')) AS line_chars",
     )
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """An expression in which `name` stands for a value that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _twins(items: str, key: str) -> str:
+    """The items of an array that share their key, which is what they sort by first, with another."""
+    own, before, after = (key.format(item) for item in ("own", "get(items, i - 1)", "get(items, i + 1)"))
+    return _let("items", f"sort_array({items})", f"filter(items, (own, i) -> {own} = {before} OR {own} = {after})")
+
+
 def _frequent_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     """`removed_lines` and `removed_chars` of the documents that lose any."""
     lines = docs.selectExpr(*_DOCUMENT, "host", f"posexplode({_LINES}) AS (number, line)").where(f"line RLIKE {_WORD}")
-    normalised = f"regexp_replace(regexp_replace(lower(line), {_SEPARATORS}, ''), '[1-9]', '0')"
+    normalised = f"regexp_replace(regexp_replace(lower(replace(line, ' ', '')), {_SEPARATORS}, ''), '[1-9]', '0')"
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.table(derive(lines, chars="length(line)", line=f"xxhash64({normalised})"))
         counts = summarize(lines, ["host", "line"], documents="count(DISTINCT doc_id)")
