@@ -211,7 +211,10 @@ def _compare(search: Descent, rows: pa.RecordBatch, offsets: np.ndarray) -> Iter
         # A vector that is both a neighbour and a reverse neighbour is in the pool twice, but counts once.
         again = np.diff(own, prepend=own[:, :1] - 1) == 0
         cosines[again[:, :, None] | again[:, None, :] | np.eye(shape[0], dtype=bool)] = -np.inf
-        nearest = np.sort(cosines)[:, :, -min(search.neighbours, shape[0]), None]
+        # Each member is offered its few nearest, and as many of its links as the longest list could hold.
+        ranked = np.sort(cosines)
+        few, most = (ranked[:, :, -min(n, shape[0]), None] for n in (search.neighbours, search.max_neighbours))
+        nearest = np.clip(search.threshold, most, few)
         pool, i, j = np.nonzero((cosines >= nearest) & (cosines > floors[members, None]))
         proposals.append((own[pool, i], own[pool, j], cosines[pool, i, j]))
         pool, i, j = np.nonzero(cosines >= search.threshold)

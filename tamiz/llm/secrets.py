@@ -122,7 +122,8 @@ def learn_formats(
         raise ValueError(f"the credentials are of more than {max_formats} kinds")
     counts = counts.reshape(END + 1, END + 1)
     formats = {kind: _fit_format(tokens) for kind, tokens in examples.items()}
-    return SecretModel(formats, np.log2(counts / counts.sum(axis=1, keepdims=True)), min_bits)
+    # A token that is scored has been counted itself, so one sighting of each pair is left out.
+    return SecretModel(formats, np.log2(np.maximum(counts - 1, 1) / counts.sum(axis=1, keepdims=True)), min_bits)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
