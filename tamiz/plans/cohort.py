@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.dictionary import COSTS, KEY, SCHEMA
+from tamiz.errors import DataCheckError
 from tamiz.operators import cohort, raw_profile
+from tamiz.operators.shaping import derive, stack
 from tamiz.session import run_together
-from tamiz.sources.inputs import inspect_collections, read_collections
+from tamiz.sources import files
+from tamiz.sources.inputs import inspect_collections, parse_collections, read_collections, read_export_pieces
+from tamiz.sources.landing import land_exports
 from tamiz.sources.tables import in_one_file, write_csv, write_parquet
 from tamiz.sources.workspace import materialize, output_folder
 
@@ -24,23 +28,44 @@ def build_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Validate and merge the collections into one complete row per patient.
 
     Writes `quarantine`, with every row left out and why, and once the checks have passed,
-    `cohort_csv`. Strict mode fails if any patient is lost.
+    `cohort_csv`. Strict mode fails if any CSV record is malformed or any patient is lost.
     """
     folder = output_folder(spark, output_dir, "cohort")
-    collections = read_collections(spark, data_dir, SCHEMA)
+    collections, malformed = parse_collections(spark, data_dir, SCHEMA)
+    if strict and malformed and (example := stack(malformed).first()):
+        raise DataCheckError(f"a record of {example.coleccion} is malformed: {example.record!r}")
     gathered = materialize(cohort.gather(collections, SCHEMA))
+    unreadable = [derive(lines, reason="'malformed'") for lines in malformed]
     patients = cohort.complete_patients(gathered, SCHEMA)
-    run_together(
-        spark,
-        [
-            lambda: cohort.check_complete(patients, KEY, expected_rows=gathered.count() if strict else None),
-            lambda: write_parquet(cohort.rejected_rows(collections, gathered, SCHEMA), f"{folder}/quarantine"),
-        ],
-    )
+
+    def check() -> None:
+        cohort.check_complete(patients, KEY, expected_rows=gathered.count() if strict else None)
+
+    def quarantine() -> None:
+        write_parquet(stack([cohort.rejected_rows(collections, gathered, SCHEMA), *unreadable]), f"{folder}/quarantine")
+
+    run_together(spark, [check, quarantine])
     write_csv(patients, f"{folder}/cohort_csv")
     return patients
 
 
+def collections_from_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Turn another hospital's large CSV exports into a validated cohort.
+
+    Writes the files to `exports`, which the study and every other job accept as their input folder,
+    and from there `collection_summary` and all that `build_cohort` writes.
+    """
+    folder = output_folder(spark, output_dir, "exports")
+    exports = f"{folder}/exports"
+    land_exports(read_export_pieces(spark, data_dir), exports)
+    for name in SCHEMA.collections:
+        files.make_folder(spark, f"{exports}/{name}.csv")
+    jobs = [lambda: build_cohort(spark, exports, folder, strict), lambda: collection_summary(spark, exports, folder)]
+    return run_together(spark, jobs)[0]
+
+
 def rejected_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List each patient left out of the cohort, with the collection and fault. Writes `rejected_patients`."""
     faults = cohort.patient_faults(read_collections(spark, data_dir, SCHEMA), SCHEMA)

@@ -4,14 +4,15 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.functions import cells, csv_text
-from tamiz.functions.sql import quote
+from tamiz.functions.sql import literal
 from tamiz.schema import CohortSchema
 from tamiz.session import map_together
 from tamiz.sources import files
-from tamiz.sources.tables import CSV_DIALECT
+from tamiz.sources.exports import MALFORMED, read_csv_export, read_records, well_formed
+from tamiz.sources.workspace import materialize
 
 DELIVERY_SCHEMA = "file_id bigint, coleccion string, file_name string, exported_at timestamp, content string"
+EXPORT_SCHEMA = "export_id bigint, coleccion string, piece int, content string"
 SCORE_SCHEMA = """run_id bigint, modelo string, split string, paciente_id string, label int, score double,
     scored_at timestamp"""
 TRAINING_LOG_SCHEMA = """run_id bigint, epoch int, loss double, val_loss double, accuracy double,
@@ -24,9 +25,35 @@ def read_collections(spark: SparkSession, data_dir: str, schema: CohortSchema) -
     """The raw collections by name.
 
     Each is `<name>.parquet` or, failing that, the one CSV file or folder whose name ends in
-    `<name>.csv`, in any case.
+    `<name>.csv`, in any case. Malformed CSV records belong to no collection.
     """
-    return {name: _read_collection(spark, data_dir, schema, name) for name in schema.collections}
+    collections = {}
+    for name in schema.collections:
+        path = _locate(spark, data_dir, name)
+        if _is_export(path):
+            collections[name] = well_formed(_export_records(spark, path, schema, name))
+        else:
+            collections[name] = spark.read.schema(schema.ddl(name)).parquet(path)
+    return collections
+
+
+def parse_collections(
+    spark: SparkSession, data_dir: str, schema: CohortSchema
+) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """Like `read_collections`, with CSV exports parsed once, and their malformed lines as `coleccion` and `record`."""
+    exports = {name: path for name in schema.collections if _is_export(path := _locate(spark, data_dir, name))}
+    parsed = map_together(spark, lambda name: materialize(_export_records(spark, exports[name], schema, name)), exports)
+    tables = read_collections(spark, data_dir, schema.only(*(schema.collections.keys() - exports.keys())))
+    malformed = [
+        records.selectExpr(f"{literal(name)} AS coleccion", f"{MALFORMED} AS record").where("record IS NOT NULL")
+        for name, records in parsed.items()
+    ]
+    return {name: well_formed(parsed[name]) if name in parsed else tables[name] for name in schema.collections}, malformed
+
+
+def collection_footprints(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, dict[str, int]]:
+    """The files and bytes behind each collection, which tell when it has changed."""
+    return {name: files.footprint(spark, _locate(spark, data_dir, name)) for name in names}
 
 
 def inspect_collections(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, DataFrame]:
@@ -34,15 +61,14 @@ def inspect_collections(spark: SparkSession, data_dir: str, names: Collection[st
 
     def inspect(name: str) -> DataFrame:
         path = _locate(spark, data_dir, name)
-        return spark.read.parquet(path) if path.endswith(".parquet") else read_csv_export(spark, path)
+        return read_csv_export(spark, path, infer_types=False) if _is_export(path) else spark.read.parquet(path)
 
     return map_together(spark, inspect, names)
 
 
-def read_csv_export(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """A CSV export with a header and an optional byte order mark; names are trimmed and lower-cased."""
-    export = spark.read.csv(path, inferSchema=infer_types, nullValue="NA", **CSV_DIALECT)
-    return export.toDF(*(name.strip().lower() for name in export.columns))
+def read_export_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The large CSV exports of another hospital, one piece of a file per row."""
+    return spark.read.schema(EXPORT_SCHEMA).parquet(f"{data_dir}/exportaciones.parquet")
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +100,9 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{data_dir}/{found[0]}"
 
 
-def _read_collection(spark: SparkSession, data_dir: str, schema: CohortSchema, name: str) -> DataFrame:
-    path = _locate(spark, data_dir, name)
-    if path.endswith(".parquet"):
-        return spark.read.schema(schema.ddl(name)).parquet(path)
-    return read_csv_export(spark, path, infer_types=False).selectExpr(
-        *(
-            f"{cells.from_text(field.raw_type, csv_text.filled(quote(field.name)))} AS {quote(field.name)}"
-            for field in schema.keyed_fields(name)
-        )
-    )
+def _is_export(path: str) -> bool:
+    return not path.endswith(".parquet")
+
+
+def _export_records(spark: SparkSession, path: str, schema: CohortSchema, name: str) -> DataFrame:
+    return read_records(spark, path, {field.name: field.raw_type for field in schema.keyed_fields(name)})

@@ -1,11 +1,9 @@
-"""A landing folder that keeps each delivery as the CSV file it was sent as.
-
-The layout is `<coleccion>/<file_id>_<export time in microseconds>.csv`.
-"""
+"""Landing folders, which keep each delivery or export as the CSV file it was sent as."""
 
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -21,23 +19,26 @@ _PATH_PARTS = literal(r"([^/]+)/(-?[0-9]+)_(-?[0-9]+)\.csv\z")
 def land_deliveries(deliveries: DataFrame, folder: str) -> int:
     """Write each distinct delivery as a UTF-8 file into a new folder; return how many there are.
 
-    Tasks write the files directly, because Spark's writers choose file names themselves and would
-    need a partition folder for every delivery. Null or empty content lands as one empty line,
-    since Spark's readers skip files without a byte.
+    The layout is `<coleccion>/<file_id>_<export time in microseconds>.csv`. Null or empty content
+    lands as one empty line, since Spark's readers skip files without a byte.
     """
-    spark = deliveries.sparkSession
-    if files.exists(spark, folder):
-        raise FileExistsError(folder)
-    files.make_folder(spark, folder)
-    # Arrow calls Hadoop's s3a scheme s3.
-    uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
     named = deliveries.selectExpr(
-        "coleccion",
+        "coleccion AS folder",
         "concat(file_id, '_', unix_micros(exported_at), '.csv') AS name",
         "binary(IF(content != '', content, '\\n')) AS content",
     )
-    written = named.distinct().mapInArrow(partial(_write_files, uri), "landed bigint")
-    return written.agg(F.sum("landed")).first()[0] or 0
+    return _land(named.distinct(), folder)
+
+
+def land_exports(pieces: DataFrame, folder: str) -> int:
+    """Join the distinct pieces of each export into `<coleccion>.csv/<export_id>.csv`; return the number of files.
+
+    A file's pieces stream through its task in order, so no file has to fit in memory.
+    """
+    named = pieces.distinct().selectExpr(
+        "concat(coleccion, '.csv') AS folder", "concat(export_id, '.csv') AS name", "binary(content) AS content", "piece"
+    )
+    return _land(named.repartition("folder", "name").sortWithinPartitions("folder", "name", "piece").drop("piece"), folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,15 +52,27 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _land(parts: DataFrame, folder: str) -> int:
+    """Tasks write the files directly, because Spark's writers choose file names and line ends themselves."""
+    spark = parts.sparkSession
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    files.make_folder(spark, folder)
+    # Arrow calls Hadoop's s3a scheme s3.
+    uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
+    return parts.mapInArrow(partial(_write_files, uri), "landed bigint").agg(F.sum("landed")).first()[0] or 0
+
+
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(uri)
-    for batch in batches:
-        for collection in batch["coleccion"].unique():
-            system.create_dir(f"{root}/{collection}")
-        for collection, name, content in zip(*batch.columns, strict=True):
-            # A hidden draft, then a rename: a lost or repeated task never shows half a file.
-            draft = f"{root}/{collection}/.draft-{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as stream:
+    rows, landed = (row for batch in batches for row in zip(*batch.columns, strict=True)), 0
+    for (folder, name), parts in groupby(rows, lambda row: row[:2]):
+        system.create_dir(f"{root}/{folder}")
+        # A hidden draft, then a rename: a lost or repeated task never shows half a file.
+        draft = f"{root}/{folder}/.draft-{uuid.uuid4().hex}"
+        with system.open_output_stream(draft) as stream:
+            for *_, content in parts:
                 stream.write(content.as_buffer())
-            system.move(draft, f"{root}/{collection}/{name}")
-        yield pa.record_batch({"landed": [batch.num_rows]})
+        system.move(draft, f"{root}/{folder}/{name}")
+        landed += 1
+    yield pa.record_batch({"landed": [landed]})
