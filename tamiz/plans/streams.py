@@ -7,7 +7,7 @@ from tamiz.operators.cohort import unambiguous_rows
 from tamiz.plans.cohort import load_collection
 from tamiz.plans.explanation import FOREST, load_saved_ensembles
 from tamiz.sources.inputs import read_deliveries, read_scores
-from tamiz.sources.workspace import materialize, output_folder
+from tamiz.sources.workspace import bucketed, output_folder
 from tamiz.streaming.deliveries import CohortAssembly, FileIngest, PatientScreening
 from tamiz.streaming.prevalence import Prevalence
 from tamiz.streaming.replay import replay
@@ -36,7 +36,7 @@ def stream_patient_screening(spark: SparkSession, data_dir: str, output_dir: str
 def stream_prevalence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the diagnosis rate per zone current as clinical records come in."""
     residents = unambiguous_rows(load_collection(spark, data_dir, "sociodemograficos"), KEY)
-    zones = materialize(residents.select(KEY, "zona").where("zona IS NOT NULL"))
+    zones = bucketed(residents.select(KEY, "zona").where("zona IS NOT NULL"), KEY)
     job = Prevalence(spark, output_folder(spark, output_dir, "prevalence"), zones, LABEL)
     return replay(job, load_collection(spark, data_dir, "clinicos"))
 

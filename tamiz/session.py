@@ -1,9 +1,11 @@
 """A Spark session with the settings the jobs work best under, and concurrent job submission."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,8 +19,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# For each session and changed setting: its own value, followed by the values that open blocks want.
+_OVERRIDES: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+_OVERRIDES_LOCK = Lock()
+
 
 def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Without `master`, the one given to spark-submit applies."""
@@ -28,23 +35,31 @@ def build_session(master: str | None = None, extra: Mapping[str, str] | None = N
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change some session settings for the length of a `with` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
+    """Change some session settings for the length of a `with` block. Blocks of several threads may overlap."""
+    with _OVERRIDES_LOCK:
+        for name, value in values.items():
+            held = _OVERRIDES[spark, name]
+            held += [value] if held else [spark.conf.get(name, None), value]
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _OVERRIDES_LOCK:
+            for name, value in values.items():
+                held = _OVERRIDES[spark, name]
+                del held[-1 - held[::-1].index(value)]
+                if held[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, held[-1])
+                if len(held) == 1:
+                    del _OVERRIDES[spark, name]
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -41,6 +41,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_parquet(frame, f"{files.ScratchFolder(spark, shared_folder(spark)).path}/rows")
 
 
+def bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but stored by key, so that joins on that key never shuffle it again."""
+    spark = frame.sparkSession
+    name, buckets = f"bucketed_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{files.ScratchFolder(spark, shared_folder(spark)).path}/rows"
+    frame.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    # The frame knows its layout by now, and the files of an external table outlast its catalogue entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 class Scratch:
     """The intermediate tables of one `with` block, which removes them as it ends.
 

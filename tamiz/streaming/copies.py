@@ -1,24 +1,29 @@
-"""Dropping repeated rows from a stream."""
+"""Dropping repeated rows from a stream.
 
-from collections.abc import Iterator, Sequence
+A plain `dropDuplicates` would send every copy of a row to the one task that owns it.
+"""
+
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tamiz.operators.shaping import derive, summarize
 
-def first_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row ever seen for each key.
 
-    A streaming `dropDuplicates` shuffles every copy to the one task that owns its key. Each task
-    therefore thins out its own copies first, as a batch `distinct` would.
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch in which it first arrives. The state holds whole rows, so keep them narrow.
+
+    This is an aggregate, so each task merges its own copies before the shuffle. All rows of a batch get
+    the same time, also when the batch is run again, and a row that has had only one time is new.
     """
-    key = list(key)
+    arrivals = derive(stream, _batch_time="current_timestamp()")
+    return summarize(arrivals, stream.columns, _new="min(_batch_time) = max(_batch_time)").where("_new").drop("_new")
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
+def first_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row ever seen for each key, with only keys in the state; for few but large rows.
+
+    Copies are first dropped per input partition, so at most one from each reaches the key's task.
+    """
+    thinned = derive(stream, _partition="spark_partition_id()").dropDuplicates([*key, "_partition"])
+    return thinned.drop("_partition").dropDuplicates(list(key))

@@ -13,7 +13,7 @@ from tamiz.operators.cohort import complete_patients
 from tamiz.operators.deliveries import STATUSES
 from tamiz.operators.features import add_flag_counts
 from tamiz.operators.scores import DEFAULT_THRESHOLD
-from tamiz.operators.shaping import derive, summarize
+from tamiz.operators.shaping import derive, stack, summarize
 from tamiz.operators.sizing import task_rows
 from tamiz.schema import CohortSchema, FeatureSpec
 from tamiz.session import run_together
@@ -53,20 +53,23 @@ class FileIngest(StreamJob):
             records.unpersist()
 
     def result(self) -> DataFrame:
-        counts = self.spark.read.schema(self._COUNTS).parquet(*self._parts("daily_counts"))
-        return summarize(counts, ["coleccion", "export_day"], **{name: f"sum({name})" for name in ("files", *STATUSES)})
+        last = self._batches.newest()
+        return self.spark.read.schema(self._COUNTS).parquet(*([f"{last.path}/daily_counts"] if last else []))
 
     def table(self, name: str) -> DataFrame:
         """All rows appended so far to `tables/<collection>` or to `quarantine`."""
         return self.spark.read.parquet(*self._parts(name))
 
     def _append(self, records: DataFrame, batch_id: int) -> None:
-        counts = summarize(
+        day = ["coleccion", "export_day"]
+        added = summarize(
             derive(records, export_day=utc_day("exported_at")),
-            ["coleccion", "export_day"],
+            day,
             files="count_if(status IS NULL)",
             **{status: f"count_if(status = '{status}')" for status in STATUSES},
         )
+        # Each batch stores the totals so far, so a reader needs only the last one.
+        counts = summarize(stack([self.result(), added]), day, **{name: f"sum({name})" for name in ("files", *STATUSES)})
         tables = {**deliveries.record_tables(records, self._schema), "daily_counts": counts}
         path = self._batches.next_path()
         run_together(self.spark, [partial(write_parquet, table, f"{path}/{name}") for name, table in tables.items()])

@@ -6,12 +6,26 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tamiz.session import settings
+
+# These apply to each stream unless the session sets them itself.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark distrusts chained aggregates because a watermark may drop rows between them; there is none here.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps tables in one folder current, and resumes from that folder.
 
     No watermark is set: a late or repeated row must count exactly once however late it comes. State
-    therefore grows with the keys seen, so run large jobs with the RocksDB state store.
+    therefore grows with the keys seen, and is kept in RocksDB, off the heap. It has as many partitions as
+    `spark.sql.shuffle.partitions` says when the job first starts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,4 +46,6 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. Without a trigger it takes in what has arrived and stops."""
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.publish)
-        return writer.trigger(**trigger or {"availableNow": True}).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = writer.trigger(**trigger or {"availableNow": True})
+        with settings(self.spark, {name: self.spark.conf.get(name, value) for name, value in STREAM_SETTINGS.items()}):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.functions.sql import quote
 from tamiz.operators.shaping import derive, summarize
 from tamiz.sources.keyed_table import KeyedTable
-from tamiz.streaming.copies import first_copies
+from tamiz.streaming.copies import distinct_rows
 from tamiz.streaming.job import StreamJob
 
 
 class Prevalence(StreamJob):
     """Keeps the positive rate per level of a category; a patient is positive if any record says so.
 
-    `patients` is a static table of two columns: a unique key, then the category.
+    `patients` is a static table of two columns: a unique key, then the category. Every batch is
+    joined to it, so a large one should be bucketed by its key.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patients: DataFrame, label: str):
@@ -25,7 +26,7 @@ class Prevalence(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         # Being seen and being positive each happen once per patient, so no count is ever taken back.
         facts = f"CASE {quote(self._label)} WHEN 0 THEN array('seen') WHEN 1 THEN array('seen', 'positive') END"
-        news = first_copies(stream.selectExpr(quote(self._key), f"explode({facts}) AS fact"), [self._key, "fact"])
+        news = distinct_rows(stream.selectExpr(quote(self._key), f"explode({facts}) AS fact"))
         counts = summarize(
             news.join(self._patients, self._key),
             [self._category],

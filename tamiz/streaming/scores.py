@@ -8,7 +8,7 @@ from tamiz.operators.scores import usable_scores
 from tamiz.operators.shaping import derive, summarize
 from tamiz.operators.thresholds import best_threshold, step_counts
 from tamiz.sources.keyed_table import KeyedTable
-from tamiz.streaming.copies import first_copies
+from tamiz.streaming.copies import distinct_rows
 from tamiz.streaming.job import StreamJob
 
 _MODEL = ["run_id", "modelo"]
@@ -60,4 +60,5 @@ class ThresholdTuning(StreamJob):
 
 
 def _new_scores(stream: DataFrame, split: str, key: str) -> DataFrame:
-    return first_copies(usable_scores(stream.where(f"split = '{split}'")).drop("split"), [*_MODEL, key])
+    usable = usable_scores(stream.where(f"split = '{split}'"))
+    return distinct_rows(usable.select(*_MODEL, key, "label", "score", "scored_at"))

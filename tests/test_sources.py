@@ -7,15 +7,17 @@ from pyspark.errors import AnalysisException
 from tamiz.dictionary import SCHEMA
 from tamiz.functions.sql import literal, quote
 from tamiz.operators.cohort import merge_collections
+from tamiz.session import settings
 from tamiz.sources import files, keyed_table
-from tamiz.sources.inputs import read_collections, read_csv_export, read_deliveries
+from tamiz.sources.exports import read_csv_export
+from tamiz.sources.inputs import read_collections, read_deliveries
 from tamiz.sources.keyed_table import KeyedTable
 from tamiz.sources.landing import land_deliveries, read_landed
 from tamiz.sources.score_store import ScoreStore
 from tamiz.sources.tables import write_csv, write_json, write_parquet
 from tamiz.sources.versions import Versions
-from tamiz.sources.workspace import materialize, shared_folder
-from tests.support import assert_same_table, rows_of, stated
+from tamiz.sources.workspace import Scratch, bucketed, materialize, shared_folder
+from tests.support import assert_same_table, physical_plan, rows_of, stated
 
 # Made up for the tests: texts that quoting and trimming tend to damage.
 AWKWARD_TEXTS = ["", " padded ", None, "a,b", 'a "b"', "a\nb", "a\r\nb", "a\\b\\", "#x", "NA", "${a}'`", "ñ"]
@@ -50,6 +52,29 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_scratch_tables_go_with_their_block_and_its_result_stays(spark):
+    with Scratch(spark) as scratch:
+        step = scratch.table(spark.range(3))
+        result, step_files = scratch.result(step.where("id > 0")), step.inputFiles()
+    assert step_files and not any(files.exists(spark, path) for path in step_files)
+    assert rows_of(result) == [(1,), (2,)]
+
+
+def test_a_bucketed_table_is_joined_without_being_shuffled(spark):
+    stored = bucketed(spark.range(100), "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(95, 200).join(stored, "id")
+        assert (physical_plan(joined).count("Exchange"), joined.count()) == (1, 5)
+
+
+def test_overlapping_blocks_leave_a_setting_as_they_found_it(spark):
+    first, second = (settings(spark, {"spark.tamiz.example": value}) for value in "ab")
+    first.__enter__(), second.__enter__(), first.__exit__(None, None, None)
+    assert spark.conf.get("spark.tamiz.example") == "b"
+    second.__exit__(None, None, None)
+    assert spark.conf.get("spark.tamiz.example", None) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

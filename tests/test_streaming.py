@@ -34,11 +34,19 @@ def published_batches(monkeypatch) -> list[int]:
 
 
 @pytest.mark.parametrize(
-    "job", [streams.stream_prevalence, streams.stream_threshold_tuning, streams.stream_patient_screening]
+    "job",
+    [
+        streams.stream_prevalence,
+        streams.stream_threshold_tuning,
+        streams.stream_patient_screening,
+        streams.stream_daily_metrics,
+        streams.stream_cohort_assembly,
+    ],
 )
-def test_a_repeated_batch_changes_no_upserted_table(spark, odd, published_batches, job):
-    assert_same_table(job(spark, odd), stated(job.__name__, odd))
+def test_a_repeated_batch_changes_no_upserted_table(spark, odd, tmp_path, published_batches, job):
+    assert_same_table(job(spark, odd, str(tmp_path)), stated(job.__name__, odd))
     assert published_batches == [0, 1, 1, 2]
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog")), "the state is not in RocksDB"
 
 
 def test_a_repeated_batch_is_appended_once(spark, odd, tmp_path, published_batches):
