@@ -25,7 +25,7 @@ from tamiz.llm.texts import Texts
 # This many words in a row that are foreign to a template end the passage that may match it.
 MAX_GAP = 30
 
-_MATCHES = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+_MATCH = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 
 type Pair = tuple[int, int]
 
@@ -55,7 +55,8 @@ def patience_align(text: Sequence[Hashable], template: Sequence[Hashable]) -> li
         while start < stop < len(text) and first < last and text[stop - 1] == template[last - 1]:
             stop, last = stop - 1, last - 1
             pairs.append((stop, last))
-        anchors = [(start + i, first + j) for i, j in _longest_increasing(_anchors(text[start:stop], template[first:last]))]
+        within_gap = _longest_increasing(_anchors(text[start:stop], template[first:last]))
+        anchors = [(start + i, first + j) for i, j in within_gap]
         if anchors:
             pairs += anchors
             for before, after in zip([(start - 1, first - 1), *anchors], [*anchors, (stop, last)], strict=True):
@@ -156,7 +157,7 @@ def _scan(library: _Library, column: pa.Array) -> pa.Array:
                 taken[match.first : match.last + 1] = True
                 span = np.searchsorted(character_starts, [terms.starts[match.first], terms.ends[match.last]])
                 results[row].append((library.licenses[match.template], match.coverage, *span.tolist()))
-    return pa.array(results, _MATCHES)
+    return pa.array(results, pa.list_(_MATCH))
 
 
 def _passages(hits: np.ndarray, rows: np.ndarray, needed: int) -> list[list[int]]:

@@ -98,8 +98,8 @@ def mix_sources(
         walk = ordered(visits, ["origin", "epoch"], ["turn", "block"]).totals(before=earlier("sum", "size")).rows
         draws = placed.join(walk.select("origin", "block", "epoch", "before"), ["origin", "block"])
         draws = derive(draws, start="epoch * total + coalesce(before, 0) + in_block").where("start + n_tokens <= quota")
-        columns = "doc_id", "source", "n_tokens", "epoch", "block", "start", "(start + n_tokens / 2) / quota AS position"
-        return scratch.result(draws.selectExpr(*columns, "weight", "quota", "exponent"))
+        columns = "doc_id", "source", "n_tokens", "epoch", "block", "start", "position", "weight", "quota", "exponent"
+        return scratch.result(derive(draws, position="(start + n_tokens / 2) / quota").select(*columns))
 
 
 def _quotas(totals: DataFrame, target: MixTarget) -> DataFrame:

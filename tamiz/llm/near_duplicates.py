@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from tamiz.llm.arrays import chain, changes, mix, offsets_of, owners, ranges, run_offsets, smallest_reachable
 from tamiz.llm.components import LINK_SCHEMA, as_stars, connected_components
 from tamiz.llm.tasks import (
+    TILE,
     Columns,
     identified,
     map_groups,
@@ -76,7 +77,8 @@ class ChosenPath:
     def _agreement_odds(self) -> np.ndarray:
         """For a pair at the threshold, the chance that its sketches agree in 0, 1, ... positions."""
         alike = self.threshold_pct / 100
-        return np.array([comb(SKETCH_SIZE, n) * alike**n * (1 - alike) ** (SKETCH_SIZE - n) for n in range(SKETCH_SIZE + 1)])
+        odds = [comb(SKETCH_SIZE, n) * alike**n * (1 - alike) ** (SKETCH_SIZE - n) for n in range(SKETCH_SIZE + 1)]
+        return np.array(odds)
 
     @cached_property
     def min_agreement(self) -> int:
@@ -107,7 +109,7 @@ def near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataF
         sketches = scratch.table(map_texts(docs, partial(_sketch, search), schema))
         filled = sketches.where("n_shingles > 0")
         sets = scratch.table(summarize(filled, ["digest", "sketch"], doc_id="min(doc_id)", load="max(load)"))
-        copies = filled.selectExpr("digest", "doc_id AS high").join(sets.selectExpr("digest", "doc_id AS low"), "digest")
+        copies = filled.join(sets.selectExpr("digest", "doc_id AS low"), "digest").selectExpr("doc_id AS high", "low")
 
         company = _shared_nodes(sets, search, scratch)
         suspects = scratch.table(summarize(company, ["doc_id"], centrality="sum(size)", nodes="collect_list(node)"))
@@ -116,12 +118,13 @@ def near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataF
         families = connected_components(around_centres, "doc_id", scratch)
 
         known = suspects.join(sets, "doc_id").join(families, "doc_id", "left")
-        known = scratch.table(known.selectExpr("doc_id", "load", "sketch", "nodes", "nvl(component_id, doc_id) AS family"))
+        family = "coalesce(component_id, doc_id) AS family"
+        known = scratch.table(known.selectExpr("doc_id", "load", "sketch", "nodes", family))
         leaves = tiles(_leaves(known, search, scratch), "doc_id", search.leaf_size)
-        groups = map_groups(leaves, ["node", "tile_row", "tile_column"], partial(_screen, search), "group long, doc_id long")
+        groups = map_groups(leaves, ["node", *TILE], partial(_screen, search), "group long, doc_id long")
         further = _confirmed(scratch.table(groups.distinct()), texts, search)
 
-        links = stack([copies.drop("digest"), families.toDF("high", "low"), further])
+        links = stack([copies, families.toDF("high", "low"), further])
         components = connected_components(links, "doc_id", scratch)
         result = summarize(sketches, ["doc_id"], n_shingles="max(n_shingles)").join(components, "doc_id", "left")
         return scratch.result(derive(result, component_id="nvl(component_id, doc_id)", kept="component_id IS NULL"))
@@ -137,7 +140,8 @@ def _shared_nodes(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> Data
     """Who has company after the first step down each tree: `doc_id`, `node` and its `size`."""
     roots = f"transform(sequence(1, {search.trees}), tree -> xxhash64({search.seed}, tree)) AS nodes"
     with Scratch(scratch.spark) as counting:
-        members = counting.table(_branched(sets.selectExpr("doc_id", "load", "sketch", roots), search, "doc_id long, load int"))
+        planted = sets.selectExpr("doc_id", "load", "sketch", roots)
+        members = counting.table(_branched(planted, search, "doc_id long, load int"))
         sizes = summarize(members, ["node"], size="sum(load)", shared="min(doc_id) < max(doc_id)").where("shared")
         return scratch.table(members.join(counting.table(sizes), "node").select("doc_id", "node", "size"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.sql import literal
 from tamiz.llm.arrays import list_array, mix
 from tamiz.llm.components import as_stars, connected_components
-from tamiz.llm.tasks import Columns, map_groups, map_stream, tile_sides, tiles, values
+from tamiz.llm.tasks import TILE, Columns, map_groups, map_stream, tile_sides, tiles, values
 from tamiz.operators.shaping import derive, stack, summarize
 from tamiz.sources.workspace import Scratch
 
@@ -152,8 +152,8 @@ def _link_counts(graph: DataFrame, components: DataFrame, search: Descent, scrat
     loads = summarize(placed, ["component_id"], total_load="count(1)", active_load="count_if(saturated)")
     dense = placed.join(scratch.table(loads.where("active_load > 0")), "component_id")
     dense = tiles(dense.withColumnRenamed("saturated", "active"), "id", _TILE_VECTORS)
-    keys = ["component_id", "tile_row", "tile_column"]
-    tiled = map_groups(dense, keys, partial(_count_in_tiles, search.threshold), "id long, links long")
+    count = partial(_count_in_tiles, search.threshold)
+    tiled = map_groups(dense, ["component_id", *TILE], count, "id long, links long")
 
     sparse = graph.where("NOT saturated")
     edges = sparse.selectExpr("id", "copies", "inline(neighbours)").where(f"cosine >= {literal(search.threshold)}")
@@ -196,7 +196,8 @@ def _project(search: Descent, attempt: int, batches: Iterator[pa.RecordBatch]) -
                 planes = np.random.default_rng([search.seed, attempt, number]).standard_normal((length, _MAX_BITS))
                 sides = (vectors @ planes > 0) @ (1 << np.arange(_MAX_BITS))
                 cells[chosen, number] = mix(spaces + number) ^ mix(sides % (1 << bits[chosen]))
-        yield {"id": rows["id"], "cells": list_array(np.arange(rows.num_rows + 1) * count, cells.view(np.int64).ravel())}
+        offsets = np.arange(rows.num_rows + 1) * count
+        yield {"id": rows["id"], "cells": list_array(offsets, cells.view(np.int64).ravel())}
 
 
 def _compare(search: Descent, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:

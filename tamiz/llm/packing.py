@@ -7,7 +7,7 @@ all pieces at hand. Spark then numbers the pieces of each length and looks up th
 
 import os
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.functions.sql import quote
 from tamiz.llm.arrays import owners, ranges
 from tamiz.llm.tasks import Columns, fair_share, identified, map_texts
 from tamiz.llm.texts import Texts
@@ -126,21 +127,23 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     with Scratch(spark) as scratch:
-        row = F.struct(*(pieces[index] for index, name in enumerate(pieces.columns) if name not in ("sequence_id", "offset")))
+        row = F.struct(*(F.col(quote(name)) for name in pieces.drop("sequence_id", "offset").columns))
         rows = scratch.table(pieces.select(row.alias("row"), "length", F.xxhash64("doc_id", "piece").alias("lot")))
-        length = F.when(F.col("length").between(1, capacity), F.col("length"))
-        counts = dict(rows.groupBy(length).count().collect())
+        fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+        counts = dict(rows.groupBy(fitting).count().collect())
         if None in counts:
             raise ValueError(f"every piece must hold 1 to {capacity} tokens")
 
         # A frequent length is numbered in slices; there are at most capacity + MAX_PIECES of them.
         total = sum(counts.values())
         slice_rows = max(min(task_rows(spark), fair_share(spark, total)), total // MAX_PIECES + 1)
-        slices = spark.createDataFrame(_table([(k, -(-n // slice_rows)) for k, n in counts.items()], ["length", "slices"]))
+        slice_counts = [(length, -(-count // slice_rows)) for length, count in counts.items()]
+        slices = spark.createDataFrame(_table(slice_counts, ["length", "slices"]))
         sliced = derive(rows.join(F.broadcast(slices), "length"), slice="pmod(lot, slices)")
         before = "sum(pieces) OVER (PARTITION BY length ORDER BY slice) - pieces"
         bases = derive(summarize(sliced, ["length", "slice"], pieces="count(1)"), base=before)
-        numbered = derive(sliced, place="row_number() OVER (PARTITION BY length, slice ORDER BY row.doc_id, row.piece) - 1")
+        in_slice = "PARTITION BY length, slice ORDER BY row.doc_id, row.piece"
+        numbered = derive(sliced, place=f"row_number() OVER ({in_slice}) - 1")
         ranked = derive(numbered.join(F.broadcast(bases), ["length", "slice"]), rank="base + place")
 
         slots = spark.createDataFrame(_table(plan_slots(counts, capacity), Slots._fields))
@@ -150,7 +153,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return scratch.result(placed.selectExpr("row.*", sequence_id, offset))
 
 
-def _table(records: list[tuple[int, ...]], names: tuple[str, ...] | list[str]) -> pa.Table:
+def _table(records: list[tuple[int, ...]], names: Sequence[str]) -> pa.Table:
     return pa.table(list(np.array(records, np.int64).reshape(-1, len(names)).T), list(names))
 
 

@@ -53,7 +53,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     """
     docs = derive(identified(docs, F.col(host).alias("host")), version="xxhash64(host, text)", host="xxhash64(host)")
     removals = _frequent_lines(docs, limits)
-    judged = derive(_with_counts(docs).join(removals, _DOCUMENT, "left"), removed_lines="coalesce(removed_lines, array())")
+    judged = _with_counts(docs).join(removals, _DOCUMENT, "left")
+    judged = derive(judged, removed_lines="coalesce(removed_lines, array())")
     kept_lines = "array_except(sequence(0, size(lines) - 1), removed_lines)"
     judged = derive(
         judged,

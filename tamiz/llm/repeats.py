@@ -124,7 +124,8 @@ def covered_runs(repeats: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray
 def _match(pieces: DataFrame, search: WindowSearch, scratch: Scratch, last: bool = False) -> DataFrame:
     """Ranges of repeated windows, and with a `text` those that a split shard could not settle."""
     with Scratch(scratch.spark) as counting:
-        anchors = counting.table(map_texts(pieces, partial(_list_anchors, search), "anchor long, doc_id long, start int"))
+        listed = map_texts(pieces, partial(_list_anchors, search), "anchor long, doc_id long, start int")
+        anchors = counting.table(listed)
         size = min(search.shard_stretches, max(MIN_SHARD_STRETCHES, fair_share(scratch.spark, anchors.count())))
         # No more shards than the square root of the count, which also bounds the groups of the last pass.
         shards = "1" if last else f"int(ceil(least(count(1) / {size}, sqrt(count(1)))))"
@@ -201,10 +202,11 @@ def _settle(search: WindowSearch, rows: pa.RecordBatch, offsets: np.ndarray) ->
         row = np.searchsorted(windows, first, "right") - 1
         starts, ends = first - windows[row], stop - windows[row] + search.window - 1
         base = units.offsets[row]
+        texts = pa.nulls(len(row), pa.binary()) if flags is repeated else units.excerpts(base + starts, base + ends)
         yield {
             "doc_id": stretches.doc_ids[row],
             "version": rows["version"].take(row),
             "start": stretches.starts[row] + starts,
             "end": stretches.starts[row] + ends,
-            "text": pa.nulls(len(row), pa.binary()) if flags is repeated else units.excerpts(base + starts, base + ends),
+            "text": texts,
         }

@@ -83,7 +83,8 @@ class SecretModel:
         lengths, best = np.diff(tokens.offsets), np.full(len(tokens.offsets) - 1, -np.inf)
         for known in self.formats.values():
             sized = np.flatnonzero((lengths >= known.shortest) & (lengths <= known.longest))
-            likelihood = known.automaton.log_likelihood(tokens.excerpts(tokens.offsets[sized], tokens.offsets[sized + 1]))
+            fitting = tokens.excerpts(tokens.offsets[sized], tokens.offsets[sized + 1])
+            likelihood = known.automaton.log_likelihood(fitting)
             likelihood[likelihood < known.min_rate * lengths[sized]] = -np.inf
             best[sized] = np.maximum(best[sized], likelihood)
         return best - np.bincount(owners(lengths + 1), self.ordinary.ravel()[_pairs(tokens)], len(lengths))
@@ -114,8 +115,8 @@ def learn_formats(
         if credentials is not None:
             labelled = labelled.union(credentials.select("kind", "credential"))
         runs = F.explode(F.split("credential", f"[^{re.escape(ALPHABET)}]+")).alias("token")
-        tokens = labelled.dropna().select("kind", runs).where(F.length("token").between(MIN_TOKEN, MAX_TOKEN)).distinct()
-        ranked = derive(tokens, rank="row_number() OVER (PARTITION BY kind ORDER BY xxhash64(token), token)")
+        tokens = labelled.dropna().select("kind", runs).where(F.length("token").between(MIN_TOKEN, MAX_TOKEN))
+        ranked = derive(tokens.distinct(), rank="row_number() OVER (PARTITION BY kind ORDER BY xxhash64(token), token)")
         chosen = ranked.where(f"rank <= {max_examples}").groupBy("kind").agg(F.sort_array(F.collect_list("token")))
         examples = dict(chosen.orderBy("kind").take(max_formats + 1))
     if len(examples) > max_formats:

@@ -45,7 +45,8 @@ def _cut(docs: pa.RecordBatch) -> Iterator[Columns]:
     texts = Texts.of(docs["text"])
     covered, removed = covered_runs(docs["repeats"], texts.offsets)
     kept = Texts(texts.data[~covered], texts.offsets - np.searchsorted(np.flatnonzero(covered), texts.offsets))
-    yield {"doc_id": docs["doc_id"], "n_bytes": np.diff(texts.offsets), "removed": removed, "kept_bytes": kept.to_arrow()}
+    sizes = np.diff(texts.offsets)
+    yield {"doc_id": docs["doc_id"], "n_bytes": sizes, "removed": removed, "kept_bytes": kept.to_arrow()}
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from tamiz.operators.shaping import derive
 # Steps on texts make several 64-bit arrays per byte or word, which should stay in the processor's cache.
 TEXT_PORTION_BYTES = 1 << 18
 GROUP_PORTION_BYTES = 1 << 20
+TILE = ("tile_row", "tile_column")
 
 type Columns = Mapping[str, np.ndarray | pa.Array | list]
 type Step = Callable[[pa.RecordBatch], Iterable[Columns]]
@@ -128,7 +129,7 @@ def tiles(members: DataFrame, identity: str, block_load: int) -> DataFrame:
 
 def tile_sides(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each tile, the row numbers of its two blocks and a mask of the pairs it has to compare."""
-    block, row, column = (values(rows, name) for name in ("block", "tile_row", "tile_column"))
+    block, row, column = (values(rows, name) for name in ("block", *TILE))
     for first, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
         members = np.arange(first, stop)
         if row[first] == column[first]:

@@ -74,7 +74,7 @@ class CachingTokenizer:
         ids, counts = [self._ids], []
         for portion in text_portions(new, 1 << 15):
             strings = new[portion].cast(pa.string()).to_pylist()
-            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
             counts.extend(map(len, encoded))
         self._known, self._ids = pa.concat_arrays([self._known, new]), np.concatenate(ids)

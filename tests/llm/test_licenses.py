@@ -57,4 +57,5 @@ def test_odd_long_and_repetitive_texts(spark):
 
 def test_the_job_finds_the_notices_of_the_sample_and_nothing_else(spark, sample):
     noticed = jobs.read_table(spark, sample).where("text RLIKE '(?i)licen[sc]|rights'")
-    assert rows_of(jobs.license_scan(spark, sample).where("n_matches > 0"), "doc_id") == rows_of(noticed, "doc_id") != []
+    matched = jobs.license_scan(spark, sample).where("n_matches > 0")
+    assert rows_of(matched, "doc_id") == rows_of(noticed, "doc_id") != []

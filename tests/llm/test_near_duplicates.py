@@ -19,7 +19,8 @@ def shingles(text, length):
 
 def by_brute_force(rows, length):
     sets = {doc_id: shingles(text, length) for doc_id, text in rows if doc_id is not None}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     return sorted((doc_id, len(sets[doc_id]), low, low == doc_id) for doc_id, low in groups_of(sets, links).items())
 
 
@@ -43,7 +44,8 @@ def corpus():
 
 @pytest.mark.parametrize("search", [ChosenPath(4), ChosenPath(5, leaf_size=4), ChosenPath(4, leaf_size=4, max_depth=3)])
 def test_groups_match_brute_force_whatever_the_leaves(spark, search):
-    assert rows_of(near_duplicates(documents(spark, corpus()), search)) == by_brute_force(corpus(), search.shingle_words)
+    found = near_duplicates(documents(spark, corpus()), search)
+    assert rows_of(found) == by_brute_force(corpus(), search.shingle_words)
 
 
 def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):

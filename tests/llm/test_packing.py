@@ -16,7 +16,6 @@ from tamiz.llm.packing import assemble_sequences, cut_pieces, pack, plan_slots
 from tamiz.llm.texts import Texts
 from tamiz.llm.tokens import CachingTokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import rows_of
 
 
 def tokenizers(name):
@@ -31,7 +30,7 @@ def both(request):
     return tokenizers(request.param)
 
 
-FRAGMENTS = [*"ab Z9'.,-\n\t\r\x0b\x1c\x85\xa0 　é日🙂́", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z9'.,-\n\t\r\x0b\x1c\x85\xa0\u2003\u3000é日🙂\u0301", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300)

@@ -7,7 +7,8 @@ from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
 
 
 def run_on(spark, folder, rows, sources, toxic):
-    documents(spark, rows, sources).selectExpr("*", "length(text) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows, sources).selectExpr("*", "length(text) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = {"doc_id": pa.array(list(toxic), pa.int64()), "toxic": pa.array(list(toxic.values()), pa.int32())}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")

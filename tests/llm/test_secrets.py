@@ -35,7 +35,7 @@ def made_up(seed, length, alphabet=string.ascii_letters + string.digits):
 
 
 def test_the_rules_match_plain_patterns(spark):
-    fragments = [*"\"' :=\né🙂.", "Token", "PASSWD", "api_key", "apikey", "toKen", "AKIA", "Z" * 8, "0a" * 6, "abc"]
+    fragments = [*"\"' :=\né🙂.", "Token", "PASSWD", "api_key", "apikey", "to\u212aen", "AKIA", "Z" * 8, "0a" * 6, "abc"]
     texts = [
         *ODD_TEXTS,
         "é token = '" + "a1" * 20 + "' secret=short password: token=abcdef",
@@ -60,10 +60,11 @@ def test_states_merge_into_a_fixed_prefix_and_a_loop():
 
 def test_learned_formats_find_credentials_without_their_context(spark):
     assigned = [(n, f"{prose(n, 30, 10**9)} token = 'xq_{made_up(n, 30)}'") for n in range(100)]
-    labelled = [("serial", f"ZZ-{made_up(n, 18, string.digits)}") for n in range(100)] + [(None, "x" * 20), ("serial", None)]
+    labelled = [("serial", f"ZZ-{made_up(n, 18, string.digits)}") for n in range(100)]
+    labelled += [(None, "x" * 20), ("serial", None)]
     bare = [(100 + n, f"é xq_{made_up(500 + n, 30)}.") for n in range(50)]
     bare += [(150 + n, f"é ZZ-{made_up(500 + n, 18, string.digits)}.") for n in range(50)]
-    harmless = ["a_long_but_quite_ordinary_name_33", "-" * 33, "123456789012345678901", made_up(999, 33), "kalomi" * 5 + "pur"]
+    harmless = ["a_long_but_quite_ordinary_name_33", "-" * 33, "1234567" * 3, made_up(999, 33), "kalomi" * 5 + "pur"]
     docs = documents(spark, [*assigned, *bare, *enumerate(harmless, 200)])
 
     model = learn_formats(docs, spark.createDataFrame(labelled, "kind string, credential string"))
@@ -75,7 +76,8 @@ def test_learned_formats_find_credentials_without_their_context(spark):
 
 
 def test_redaction_keeps_rows_and_columns_and_leaves_nothing_to_find(spark):
-    docs = documents(spark, [(1, f'né token="{"a1" * 20}" or x{"b2" * 12}!'), (2, None), (3, ""), (None, "all is well")])
+    leaky = f'né token="{"a1" * 20}" or x{"b2" * 12}!'
+    docs = documents(spark, [(1, leaky), (2, None), (3, ""), (None, "all is well")])
     model = learn_formats(docs)
     redacted = redact_secrets(docs, model)
     assert redacted.columns == docs.columns

@@ -33,7 +33,8 @@ def test_unseen_toxic_texts_go_although_most_of_their_kind_were_unlabelled(spark
 
 
 def test_null_and_empty_texts_get_the_lowest_score(spark, model):
-    scores = dict(documents(spark, list(enumerate([None, "", prose(1, 500)]))).select("doc_id", model.score()).collect())
+    docs = documents(spark, list(enumerate([None, "", prose(1, 500)])))
+    scores = dict(docs.select("doc_id", model.score()).collect())
     assert 0 < scores[0] == scores[1] <= scores[2] < 0.5
 
 
