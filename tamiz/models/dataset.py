@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from tamiz.errors import DataCheckError
 from tamiz.operators.shaping import derive
 from tamiz.sources.workspace import checkpoint
 
+TRAINING_TASKS_SETTING = "spark.tamiz.trainingTasks"
 # A shard of this many feature values takes 200 MB.
 MAX_SHARD_CELLS = 50_000_000
 
@@ -52,32 +54,35 @@ class Dataset:
         """The weight that makes the positives count as much as the negatives."""
         return self.negatives / self.positives
 
-    @property
-    def shards(self) -> int:
-        """How many tasks share a training pass.
+    def shards(self, least_rows: int) -> int:
+        """How many tasks share a training pass in which a task is not worth starting for under `least_rows` rows.
 
-        A task's work falls with their number and the cost of merging their results rises with it,
-        hence the square root. It ignores the cluster's size, so a seed means the same anywhere.
+        They follow the cluster's cores. Random draws are made per shard, so set `spark.tamiz.trainingTasks`
+        to get the same model on clusters of different sizes.
         """
+        spark = self.rows.sparkSession
+        tasks = int(spark.conf.get(TRAINING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism)))
         to_fit_memory = self.train_size * len(self.feature_names) / MAX_SHARD_CELLS
-        return math.ceil(max(2, math.sqrt(self.train_size / 1_000), to_fit_memory))
+        return math.ceil(max(2, min(tasks, self.train_size / least_rows), to_fit_memory))
 
-    def sharded(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
+    def sharded(self, rows: DataFrame, shards: int) -> DataFrame:
         """Lay rows out by their key alone, so that training does not depend on how they were stored.
 
         Features become single floats. That also hides their last bits, which vary with the order in
         which the scaler's sums were added up, and would be enough to tip a split.
         """
         single = derive(rows, features="CAST(features AS array<float>)")
-        return single.repartition(shards or self.shards, self.key).sortWithinPartitions(self.key)
+        return single.repartition(shards, self.key).sortWithinPartitions(self.key)
 
-    def vectors(self, rows: DataFrame, fits_at_once: int = 1) -> DataFrame:
+    def vectors(self, rows: DataFrame, shards: int) -> DataFrame:
         """Sharded rows as MLlib takes them, with a short lineage that is cheap to send with each task.
 
-        Fits that run at the same time share the cores, so each gets its part of the shards.
+        The assembler makes a vector sparse if that is smaller, as it is with many indicators.
         """
-        sharded = self.sharded(rows, max(2, self.shards // fits_at_once))
-        return checkpoint(sharded.select("label", "weight", array_to_vector("features").alias("features")))
+        dense = self.sharded(rows, shards).select("label", "weight", array_to_vector("features").alias("dense"))
+        described = dense.withMetadata("dense", {"ml_attr": {"num_attrs": len(self.feature_names)}})
+        compact = VectorAssembler(inputCols=["dense"], outputCol="features").transform(described)
+        return checkpoint(compact.drop("dense").withMetadata("features", {}))
 
 
 def feature_matrix(features: pa.Array) -> np.ndarray:

@@ -9,6 +9,12 @@ from tamiz.errors import DataCheckError
 MAX_EVALUATIONS = 1_000
 # Errors are squared by each step, so the one after a step this small is negligible.
 LAST_STEP = 1e-5
+# Conjugate gradients stop once the residual has shrunk by this factor.
+LAST_RESIDUAL = 1e-7
+
+# At a solution: the loss with its penalty, and a function that gives the Newton step from there.
+type Evaluation = tuple[float, Callable[[], np.ndarray]]
+type LinearMap = Callable[[np.ndarray], np.ndarray]
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -27,18 +33,40 @@ def cross_entropy_terms(x: np.ndarray, target: np.ndarray, weight: np.ndarray, s
 
 
 def minimise(terms_at: Callable[[np.ndarray], np.ndarray], penalty: np.ndarray) -> np.ndarray:
-    """The solution with the least loss plus `penalty` times half its squares; overshooting steps are halved."""
+    """The solution with the least loss plus `penalty` times half its squares, from `cross_entropy_terms`."""
     size = len(penalty)
+
+    def evaluate(solution: np.ndarray) -> Evaluation:
+        (loss,), gradient, hessian = np.split(terms_at(solution), [1, 1 + size])
+        curvature, slope = hessian.reshape(size, size) + np.diag(penalty), gradient + penalty * solution
+        return loss + penalty @ solution**2 / 2, lambda: np.linalg.solve(curvature, slope)
+
+    return descend(evaluate, size)
+
+
+def conjugate_gradients(multiply: LinearMap, precondition: LinearMap, target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system, given its product with a vector and a rough inverse."""
+    solution, residual, direction = np.zeros_like(target), target, precondition(target)
+    first = size = residual @ direction
+    while size > LAST_RESIDUAL**2 * first:
+        moved = multiply(direction)
+        length = size / (direction @ moved)
+        solution, residual = solution + length * direction, residual - length * moved
+        guess = precondition(residual)
+        direction, size = guess + (residual @ guess) / size * direction, residual @ guess
+    return solution
+
+
+def descend(evaluate: Callable[[np.ndarray], Evaluation], size: int) -> np.ndarray:
+    """Take Newton steps from zero until they are negligible; overshooting steps are halved."""
     solution, step, lowest = np.zeros(size), np.zeros(size), np.inf
     for _ in range(MAX_EVALUATIONS):
         trial = solution - step
-        (loss,), gradient, hessian = np.split(terms_at(trial), [1, 1 + size])
-        loss += penalty @ trial**2 / 2
+        loss, next_step = evaluate(trial)
         if loss > lowest * (1 + 1e-12):
             step /= 2
             continue
-        solution, lowest = trial, loss
-        step = np.linalg.solve(hessian.reshape(size, size) + np.diag(penalty), gradient + penalty * solution)
+        solution, lowest, step = trial, loss, next_step()
         if np.all(np.abs(step) <= LAST_STEP * np.maximum(1, np.abs(solution))):
             return solution - step
     raise DataCheckError(f"the fit did not converge in {MAX_EVALUATIONS} steps")

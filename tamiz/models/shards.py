@@ -37,13 +37,13 @@ class Shards:
     def __exit__(self, *_: object) -> None:
         self._rows.unpersist()
 
-    def sum(self, vector_of: Callable[[Batches], np.ndarray]) -> np.ndarray:
-        """Apply a function to each shard and add up the vectors of doubles that it returns."""
+    def sum(self, vector_of: Callable[[Batches], np.ndarray], where: str = "true") -> np.ndarray:
+        """Apply a function to each shard, or to some of its rows, and add up the vectors of doubles that it returns."""
 
         def run_shard(batches: Batches) -> Batches:
             yield pa.record_batch({"shard": [shard_number()], "vector": [vector_of(batches).tobytes()]})
 
-        parts, span = self._rows.mapInArrow(run_shard, _LAYOUT), FAN_IN
+        parts, span = self._rows.where(where).mapInArrow(run_shard, _LAYOUT), FAN_IN
         while span < self._count:
             parts = derive(parts, part=f"shard DIV {span}").groupBy("part").applyInArrow(_add_vectors, _LAYOUT)
             span *= FAN_IN

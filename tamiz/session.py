@@ -57,7 +57,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                     del _OVERRIDES[spark, name]
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
+def run_together[T](
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

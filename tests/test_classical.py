@@ -30,9 +30,15 @@ def test_logistic_regression_reaches_the_minimum(dataset):
     assert distance_from_minimum(dataset, logistic.fit_logistic(dataset)) < 1e-8
 
 
-def test_wide_logistic_regression_reaches_it_too(dataset, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 0)
-    assert distance_from_minimum(dataset, logistic.fit_logistic(dataset)) < 1e-3
+def test_it_reaches_the_same_minimum_with_only_a_corner_of_the_hessian(dataset, monkeypatch):
+    monkeypatch.setattr(logistic, "HESSIAN_BLOCK", len(dataset.feature_names) - 2)
+    assert distance_from_minimum(dataset, logistic.fit_logistic(dataset)) < 1e-8
+
+
+def test_the_forest_does_not_depend_on_how_many_parts_grow_at_once(dataset, monkeypatch):
+    side_by_side = tree_training.fit_forest(dataset, BRIEF).trees
+    monkeypatch.setattr(tree_training, "MAX_CACHED_ROWS", 1)
+    assert rows_of(tree_training.fit_forest(dataset, BRIEF).trees) == rows_of(side_by_side)
 
 
 @pytest.mark.parametrize(
@@ -50,7 +56,7 @@ def test_a_model_learns_from_train_alone_and_survives_saving(dataset, tmp_path,
 @pytest.mark.parametrize("boosted", [False, True])
 def test_exported_trees_score_as_mllib_does(dataset, boosted):
     estimator = GBTClassifier(maxIter=3) if boosted else RandomForestClassifier(numTrees=4)
-    vectors = dataset.vectors(dataset.train)
+    vectors = dataset.vectors(dataset.train, shards=2)
     model = estimator.setWeightCol("weight").fit(vectors)
     expected = sorted(row.probability[1] for row in model.transform(vectors).select("probability").collect())
     exported = TreeEnsemble(tree_training.export_trees(model, dataset), dataset.feature_names, boosted)
@@ -58,13 +64,20 @@ def test_exported_trees_score_as_mllib_does(dataset, boosted):
     assert [score for (score,) in rows_of(scores, "score")] == pytest.approx(expected, abs=1e-12)
 
 
-def test_boosting_keeps_the_same_trees_whether_or_not_the_short_fit_suffices(dataset, monkeypatch):
+def test_boosting_stops_short_of_its_limit_and_keeps_the_same_trees_from_any_first_budget(dataset, monkeypatch):
     noise = replace(dataset, rows=derive(dataset.rows, label=f"int(pmod(hash({KEY}), 2))", weight="1D"))
     monkeypatch.setattr(tree_training, "STOPPING_PATIENCE", 2)
-    kept = []
-    for short_fit in (1, 7):
-        monkeypatch.setattr(tree_training, "SHORT_FIT_TREES", short_fit)
-        kept.append(tree_training.fit_stopped_boosting(noise, replace(BRIEF, stopped_rounds=8)).trees)
+    kept, grown, fit = [], [], GBTClassifier.fit
+
+    def count_and_fit(booster, rows):
+        grown.append(booster.getMaxIter())
+        return fit(booster, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", count_and_fit)
+    for first_budget in (2, 7):
+        monkeypatch.setattr(tree_training, "FIRST_BUDGET", first_budget)
+        kept.append(tree_training.fit_stopped_boosting(noise, replace(BRIEF, stopped_rounds=150)).trees)
+    assert grown in ([2, 4, 7], [2, 4, 8, 7])
     assert rows_of(kept[0].select("tree_id", "nodes.feature")) == rows_of(kept[1].select("tree_id", "nodes.feature"))
     assert 1 <= kept[0].count() < 6
 
@@ -96,7 +109,8 @@ def test_trained_models_lean_on_the_known_risk_factors(spark, sample, tmp_path):
     assert list(table.sort_values("rank").importance) == sorted(table.importance, reverse=True)
     known = table.feature.isin(KNOWN_EFFECTS)
     assert table.importance[known].mean() > table.importance[~known].mean()
-    assert -1 <= float(read_csv(spark, f"{tmp_path}/importance_agreement").first().rho) <= 1
+    rho = table.importance[known].rank().corr(table.known_effect[known].rank())
+    assert float(read_csv(spark, f"{tmp_path}/importance_agreement").first().rho) == pytest.approx(rho)
 
 
 def test_the_trained_forest_is_explained_for_every_test_patient(spark, odd, tmp_path):

@@ -9,13 +9,15 @@ from pyspark import cloudpickle
 
 from tamiz.dictionary import KEY
 from tamiz.models import shards
-from tamiz.models.network import NetworkModel, train_network
+from tamiz.models.dataset import TRAINING_TASKS_SETTING
+from tamiz.models.network import BATCH_ROWS, NetworkModel, train_network
 from tamiz.models.network_math import Architecture, Network, tally
 from tamiz.models.stopping import best_before_stop, next_rate
 from tamiz.operators.metrics import ranking_metrics
 from tamiz.operators.training_logs import PlateauRule
 from tamiz.plans import network
-from tests.support import BRIEF, assert_same_table, held_out_area, rows_of, stated
+from tamiz.session import settings
+from tests.support import BRIEF, assert_same_table, held_out_area, rows_of, stated, treated_as_large
 
 SMALL = Architecture(n_features=4, hidden=(6, 5, 3))
 
@@ -80,8 +82,9 @@ def test_training_stops_after_its_patience_and_keeps_the_best_epoch(spark, datas
     assert_same_table(scores.select(KEY, "score"), training.model.score(dataset.held_out).select(KEY, "score"), 1e-12)
 
 
-def test_the_history_of_the_best_epoch_follows_from_the_models_scores(dataset, training):
-    (best,) = training.history().where("is_best").collect()
+def test_the_history_of_the_best_epoch_follows_from_the_models_scores(spark, dataset, training):
+    with treated_as_large(spark, task_rows=500):
+        (best,) = training.history().where("is_best").collect()
     scores = training.model.score(dataset.rows)
     areas = dict(rows_of(ranking_metrics(scores, ["split"]), "split", "auc_roc"))
     validation = rows_of(scores.where("split = 'val'"), "label", "score")
@@ -113,14 +116,30 @@ def test_delivered_patients_are_screened_at_the_tuned_threshold(spark, odd):
 def test_training_is_unchanged_when_the_cached_shards_are_lost_after_every_pass(dataset, training, monkeypatch):
     add_up = shards.Shards.sum
 
-    def add_up_and_lose_cache(cached, vector_of):
+    def add_up_and_lose_cache(cached, *arguments):
         with cached:
-            return add_up(cached, vector_of)
+            return add_up(cached, *arguments)
 
     monkeypatch.setattr(shards.Shards, "sum", add_up_and_lose_cache)
     np.testing.assert_array_equal(train_network(dataset, BRIEF).epochs[1].model.state, training.epochs[1].model.state)
 
 
+def test_shards_are_averaged_after_a_bounded_number_of_steps(spark, dataset, monkeypatch):
+    rows_per_turn, add_up = [], shards.Shards.sum
+
+    def add_up_and_count(cached, vector_of, where="true"):
+        totals = add_up(cached, vector_of, where)
+        rows_per_turn.extend([totals[0]] * where.startswith("turn"))
+        return totals
+
+    monkeypatch.setattr(shards.Shards, "sum", add_up_and_count)
+    with settings(spark, {TRAINING_TASKS_SETTING: "2"}):
+        model = train_network(dataset, BRIEF, steps_per_average=8).model
+    assert sum(rows_per_turn) == BRIEF.epochs * dataset.train_size
+    assert max(rows_per_turn) < 1.1 * 2 * 8 * BATCH_ROWS
+    assert held_out_area(model.score(dataset.held_out)) > 0.75
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps(Network.initial(SMALL, seed=1).logits)
     program = "import numpy, pickle, sys; print(len(pickle.load(sys.stdin.buffer)(numpy.ones((3, 4)))))"
