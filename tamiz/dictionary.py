@@ -100,5 +100,24 @@ KNOWN_EFFECTS = {
     "edad": 0.4,
 }
 
+# The risk formula behind those effects: the points that a patient gets for each condition.
+RISK_POINTS = {
+    "mut_brca1 = 1": 20,
+    "mut_tp53 = 1": 18,
+    "fumador = 1": 15,
+    "mut_kras = 1": 14,
+    "glucosa > 130": 12,
+    "obesidad = 1": 11,
+    "mut_egfr = 1": 10,
+    "hemoglobina < 11": 9,
+    "mut_pik3ca = 1": 8,
+    "leucocitos > 10": 7,
+    "mut_braf = 1": 6,
+    "hipertension = 1": 5,
+    "edad > 55": 4,
+    "actividad_fisica = 'Moderada'": -6,
+    "actividad_fisica = 'Alta'": -12,
+}
+
 CLASSICAL_MODELS = ("logistic", "forest", "boost_stopped", "boost_sampled")
 MODELS = (*CLASSICAL_MODELS, "network")

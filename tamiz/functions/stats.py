@@ -47,6 +47,14 @@ def digamma(x: str) -> str:
     return f"({series} - 1 / ({y} - 1) - 1 / ({y} - 2) - 1 / ({y} - 3) - 1 / ({y} - 4))"
 
 
+def log_gamma(x: str) -> str:
+    """The logarithm of the gamma function for x >= 1, to about 1e-8: four recurrence steps, then Stirling's series."""
+    y = f"(double({x}) + 4)"
+    tail = f"1 / (12 * {y}) - pow({y}, -3) / 360 + pow({y}, -5) / 1260"
+    series = f"({y} - 0.5D) * ln({y}) - {y} + ln(2 * pi()) / 2 + {tail}"
+    return f"({series} - ln(({y} - 1) * ({y} - 2) * ({y} - 3) * ({y} - 4)))"
+
+
 def sigmoid(log_odds: str) -> str:
     """The probability that belongs to some log-odds."""
     return f"(1 / (1 + exp(-({log_odds}))))"

@@ -1,6 +1,6 @@
 """Pearson and Spearman correlations. All are null, never NaN or an error, where undefined."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tamiz.functions import stats
-from tamiz.functions.sql import literals, quote
+from tamiz.functions.sql import literal, literals, quote
+from tamiz.operators.lookup import lookup
 from tamiz.operators.ordered import ordered, overall, running
 from tamiz.operators.shaping import derive, melt_values, per_variable, stack, summarize
+from tamiz.sources.workspace import materialize
 
 # What a task reports for each ordered pair of columns (a, b), over the rows where both are finite.
 _MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products", "low_a", "high_a", "low_b", "high_b")
@@ -22,18 +24,41 @@ def label_correlations(frame: DataFrame, columns: Sequence[str], label: str) ->
     return per_variable(values, columns, pearson_r=stats.correlation("value", quote(label)))
 
 
-def rank_correlations(frame: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Per column: Spearman's `rho` with a 0/1 label, tied values sharing their mean rank.
+def with_centred_rank(rows: DataFrame, group: Sequence[str], ranks: Mapping[str, str], weight: str = "1") -> DataFrame:
+    """Add, under each name in `ranks`, that column's rank within the group less the group's mean rank.
 
-    Only distinct values are ranked. The label needs no ranks, as they are a linear function of it.
+    A row stands for `weight` rows, and tied values share their mean rank. Only distinct values are
+    sorted. `rows` is scanned once more for each column, and must have no nulls in these.
     """
-    values = melt_values(frame, columns, label)
-    counts = summarize(values, ["variable", "value"], ties="count(1)", positives=f"count_if({quote(label)} = 1)")
-    ranks = ordered(counts, ["variable"], ["value"]).totals(upto=running("sum", "ties"), n=overall("sum", "ties"))
-    centred = derive(ranks.rows, rank="upto - (ties + n) / 2")
-    label_squares = "try_divide(sum(positives), sum(ties)) * sum(ties - positives)"
-    rho = f"try_divide(sum(positives * rank), sqrt(sum(ties * rank * rank) * {label_squares}))"
-    return per_variable(centred, columns, rho=rho)
+    ranked = rows
+    for name, column in ranks.items():
+        counts = summarize(rows, [*group, column], _ties=f"sum({weight})")
+        totals = ordered(counts, group, [column]).totals(_upto=running("sum", "_ties"), _all=overall("sum", "_ties"))
+        table = totals.rows.selectExpr(*map(quote, [*group, column]), f"_upto - (_ties + _all) / 2 AS {quote(name)}")
+        ranked = lookup(ranked, table, [*group, column], "inner")
+    return ranked
+
+
+def rank_correlation(one: str, other: str, weight: str) -> str:
+    """Aggregate: Spearman's rho from two centred ranks."""
+    squares = " * ".join(f"sum({weight} * {rank} * {rank})" for rank in (one, other))
+    return f"try_divide(sum({weight} * {one} * {other}), sqrt({squares}))"
+
+
+def rank_correlations(frame: DataFrame, columns: Sequence[str], other: str) -> DataFrame:
+    """Per column: Spearman's `rho` with any other numeric column, over the rows that have both."""
+    values = melt_values(derive(frame, _other=quote(other)), columns, "_other").dropna()
+    cells = materialize(summarize(values, ["variable", "value", "_other"], n="count(1)"))
+    ranked = with_centred_rank(cells, ["variable"], {"rank": "value", "other_rank": "_other"}, weight="n")
+    return per_variable(ranked, columns, rho=rank_correlation("rank", "other_rank", "n"))
+
+
+def rank_correlation_matrix(frame: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """Spearman's `rho` for each pair of columns, in name order. Scans `frame`, which has no nulls, twice."""
+    ranked = with_centred_rank(melt_values(frame, columns, key), ["variable"], {"rank": "value"})
+    wide = summarize(ranked, [key], **{name: f"max(IF(variable = {literal(name)}, rank, NULL))" for name in columns})
+    pairs = correlation_matrix(wide, columns).where("variable_a < variable_b")
+    return pairs.selectExpr("variable_a", "variable_b", "r AS rho")
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -21,8 +21,6 @@ from tamiz.session import run_together
 from tamiz.sources import files
 
 CENTRING_TOLERANCE = 1e-3
-# Every row stores every indicator, so more than this means that a column is not really a category.
-MAX_DENSE_INDICATORS = 20_000
 
 
 def scaler_parameters(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -153,13 +151,14 @@ class Preprocessor:
         for name, levels in self.ordinal.items():
             complaint = f"concat({literal(f'unknown level of {name}: ')}, coalesce({quote(name)}, 'null'))"
             codes[name] = f"coalesce({level_position(quote(name), levels)}, raise_error({complaint}))"
-        blocks = [
-            f"transform(array({sql.literals(levels)}), level -> int(level <=> {quote(name)}))"
-            for name, levels in self.indicators.items()
-            if levels
-        ]
+        slots, blocks = {}, []
+        for number, (name, levels) in enumerate(self.indicators.items()):
+            slot, known = f"_slot_{number}", f"CAST(array({sql.literals(levels)}) AS array<string>)"
+            slots[slot] = f"int(coalesce(array_position({known}, {quote(name)}), 0))"
+            # Slot 0, that of a first or unseen level, is cut off again.
+            blocks.append(f"slice(array_insert(array_repeat(0, {len(levels)}), {slot} + 1, 1), 2, {len(levels)})")
         indicators = f"concat({', '.join(blocks)})" if blocks else "array_repeat(0, 0)"
-        encoded = derive(scale(frame, self.scales), **codes, indicators=indicators)
+        encoded = derive(derive(scale(frame, self.scales), **codes, **slots), indicators=indicators)
         return encoded.selectExpr(*map(quote, [*keep, *self.columns, "indicators"]))
 
     def feature_array(self) -> str:
@@ -180,10 +179,7 @@ def fit_scales(train: DataFrame, columns: Sequence[str]) -> dict[str, list[float
 def _fit_indicators(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     if not columns:
         return {}
-    limit = MAX_DENSE_INDICATORS + len(columns)
-    seen = melt_levels(train, columns).where("level IS NOT NULL").distinct().take(limit + 1)
-    if len(seen) > limit:
-        raise DataCheckError(f"{list(columns)} need over {MAX_DENSE_INDICATORS} indicators; use one_hot_slots")
+    seen = melt_levels(train, columns).where("level IS NOT NULL").distinct().collect()
     return {name: sorted(row.level for row in seen if row.variable == name)[1:] for name in columns}
 
 

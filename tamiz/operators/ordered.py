@@ -50,6 +50,24 @@ def overall(function: str, expression: str) -> Total:
     return Total(function, expression, _WHOLE_GROUP)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """The points, of `width` columns each, at which large groups are sliced; no group has more than `most`."""
+
+    table: DataFrame
+    group: list[str]
+    width: int
+    most: int
+
+    def slice(self, rows: DataFrame, by: list[str], descending: bool) -> DataFrame:
+        """Add `_slice` by a binary search for the number of cuts at or below each row, one projection per step."""
+        rows = derive(rows.join(F.broadcast(self.table), self.group, "left"), _slice="IF(_cuts IS NULL, NULL, 0)")
+        for step in (1 << bit for bit in reversed(range(self.most.bit_length()))):
+            reached = f"get(_cuts, _slice + {step - 1}) <= struct({names(by[: self.width])})"
+            rows = derive(rows, _slice=f"IF({reached}, _slice + {step}, _slice)")
+        return derive(rows, _slice="-_slice" if descending else "_slice").drop("_cuts")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows sorted within their groups. Made by `ordered`; chained steps share one shuffle."""
@@ -58,13 +76,27 @@ class OrderedGroups:
     group: list[str]
     by: list[str]
     descending: bool
-    sliced: bool
+    cuts: _Cuts | None = None
+
+    @property
+    def sliced(self) -> bool:
+        """Whether any group is cut into slices."""
+        return self.cuts is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return self.frame.drop("_slice") if self.sliced else self.frame
 
+    def alongside(self, rows: DataFrame, group: Sequence[str], by: Sequence[str]) -> OrderedGroups:
+        """Sort other rows that are spread much like these, reusing the cuts; for `totals` only.
+
+        `group` includes this one's columns, and `by` starts with columns that match this one's.
+        """
+        if self.sliced:
+            rows = self.cuts.slice(materialize(rows), list(by), self.descending)
+        return replace(self, frame=rows if self.sliced else spread(rows, *group), group=list(group), by=list(by))
+
     def derive(self, **expressions: str) -> OrderedGroups:
         """Add columns that depend on the current row only."""
         return replace(self, frame=derive(self.frame, **expressions))
@@ -123,26 +155,19 @@ def ordered(rows: DataFrame, group: Sequence[str], by: Sequence[str], descending
     """Sort rows within groups. Rows that tie in `by` stay in one slice, so aggregate ties first."""
     group, by = list(group), list(by)
     if is_small(rows):
-        return OrderedGroups(spread(rows, *group), group, by, descending, sliced=False)
+        return OrderedGroups(spread(rows, *group), group, by, descending)
     rows = materialize(rows)
     total = rows.count()
     slice_rows = task_rows(rows.sparkSession, total)
-    unsliced = OrderedGroups(rows, group, by, descending, sliced=False)
+    unsliced = OrderedGroups(rows, group, by, descending)
     if total <= slice_rows:
         return unsliced
     cuts = materialize(_cuts(rows, group, by, slice_rows))
     most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
     if most_cuts is None:
         return unsliced
-
-    # A binary search for the number of cuts at or below each row, one projection per step.
-    rows = derive(rows.join(F.broadcast(cuts), group, "left"), _slice="IF(_cuts IS NULL, NULL, 0)")
-    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        reached = f"get(_cuts, _slice + {step - 1}) <= struct({names(by)})"
-        rows = derive(rows, _slice=f"IF({reached}, _slice + {step}, _slice)")
-    if descending:
-        rows = derive(rows, _slice="-_slice")
-    return OrderedGroups(rows.drop("_cuts"), group, by, descending, sliced=True)
+    found = _Cuts(cuts, group, len(by), most_cuts)
+    return replace(unsliced, frame=found.slice(rows, by, descending), cuts=found)
 
 
 def _cuts(rows: DataFrame, group: list[str], by: list[str], slice_rows: int) -> DataFrame:

@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.dictionary import KEY, MODELS
-from tamiz.operators import calibration, curves, metrics, platt, ranking, scores, thresholds
+from tamiz.dictionary import KEY, MODELS, RISK_POINTS
+from tamiz.functions import sql
+from tamiz.operators import calibration, comparison, curves, metrics, platt, ranking, scores, thresholds
 from tamiz.operators.cohort import unambiguous_rows
 from tamiz.operators.lookup import lookup
 from tamiz.operators.shaping import derive, melt_levels, summarize
-from tamiz.plans.cohort import load_collection
+from tamiz.plans.cohort import load_cohort, load_collection
 from tamiz.session import run_together
 from tamiz.sources.inputs import read_scores
 from tamiz.sources.score_store import ScoreStore
@@ -166,6 +167,19 @@ def recommended_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.recommended_model(ranked, RUN)
 
 
+def model_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether one model's lead in test ROC area over another exceeds chance, by a paired 95 % interval."""
+    return comparison.area_differences(load_scores(spark, data_dir, "test"), RUN, KEY)
+
+
+def known_risk_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each model against the known risk formula on its test patients: in ROC area, and in how it orders them."""
+    risk = sql.total(f"IF({condition}, {points}, 0)" for condition, points in RISK_POINTS.items())
+    risks = load_cohort(spark, data_dir).selectExpr(KEY, f"{risk} AS risk")
+    rated = lookup(load_scores(spark, data_dir, "test"), risks, [KEY], "inner")
+    return comparison.against_formula(rated, MODEL, "risk")
+
+
 def _validation_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.step_counts(load_scores(spark, data_dir, "val"), MODEL)
 

@@ -74,6 +74,13 @@ def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("variable", "feature")
 
 
+def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how steadily any two numeric columns go together, the derived counts included, by Spearman's rho."""
+    columns = [*NUMERIC_VARIABLES, LABEL, *SPEC.derived]
+    numbers = materialize(features.add_flag_counts(load_cohort(spark, data_dir), SPEC.derived).select(KEY, *columns))
+    return correlation.rank_correlation_matrix(numbers, columns, KEY)
+
+
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each category's text by a code, numbered by first appearance in patient order."""
     categories = materialize(load_cohort(spark, data_dir).select(KEY, *SPEC.categories))

@@ -42,7 +42,8 @@ def well_formed(records: DataFrame) -> DataFrame:
 def read_csv_export(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
     """The well-formed records with all columns that any header names, as text or in the narrowest type that fits."""
     named = _headers(_lines(spark, path)).selectExpr("file", "posexplode(names) AS (place, name)")
-    names = [row.name for row in summarize(named, ["name"], first="min(struct(file, place))").orderBy("first").collect()]
+    in_order = summarize(named, ["name"], first="min(struct(file, place))").orderBy("first")
+    names = [row.name for row in in_order.collect()]
     texts = well_formed(read_records(spark, path, dict.fromkeys(names, "string")))
     if not (infer_types and names):
         return texts

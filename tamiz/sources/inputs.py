@@ -48,7 +48,8 @@ def parse_collections(
         records.selectExpr(f"{literal(name)} AS coleccion", f"{MALFORMED} AS record").where("record IS NOT NULL")
         for name, records in parsed.items()
     ]
-    return {name: well_formed(parsed[name]) if name in parsed else tables[name] for name in schema.collections}, malformed
+    tables |= {name: well_formed(records) for name, records in parsed.items()}
+    return {name: tables[name] for name in schema.collections}, malformed
 
 
 def collection_footprints(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, dict[str, int]]:

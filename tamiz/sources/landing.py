@@ -35,10 +35,10 @@ def land_exports(pieces: DataFrame, folder: str) -> int:
 
     A file's pieces stream through its task in order, so no file has to fit in memory.
     """
-    named = pieces.distinct().selectExpr(
-        "concat(coleccion, '.csv') AS folder", "concat(export_id, '.csv') AS name", "binary(content) AS content", "piece"
-    )
-    return _land(named.repartition("folder", "name").sortWithinPartitions("folder", "name", "piece").drop("piece"), folder)
+    place = "concat(coleccion, '.csv') AS folder", "concat(export_id, '.csv') AS name"
+    named = pieces.distinct().selectExpr(*place, "binary(content) AS content", "piece")
+    in_order = named.repartition("folder", "name").sortWithinPartitions("folder", "name", "piece")
+    return _land(in_order.drop("piece"), folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

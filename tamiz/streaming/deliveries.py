@@ -69,7 +69,8 @@ class FileIngest(StreamJob):
             **{status: f"count_if(status = '{status}')" for status in STATUSES},
         )
         # Each batch stores the totals so far, so a reader needs only the last one.
-        counts = summarize(stack([self.result(), added]), day, **{name: f"sum({name})" for name in ("files", *STATUSES)})
+        sums = {name: f"sum({name})" for name in ("files", *STATUSES)}
+        counts = summarize(stack([self.result(), added]), day, **sums)
         tables = {**deliveries.record_tables(records, self._schema), "daily_counts": counts}
         path = self._batches.next_path()
         run_together(self.spark, [partial(write_parquet, table, f"{path}/{name}") for name, table in tables.items()])

@@ -41,7 +41,7 @@ def plain_cohort(pieces):
     for export_id, name, _, content in sorted({tuple(piece.values()) for piece in pieces}):
         contents[name, export_id] += content
     for (name, _), content in contents.items():
-        first, *lines = re.split(r"\r?\n", content.removeprefix("﻿"))
+        first, *lines = re.split(r"\r?\n", content.removeprefix("\ufeff"))
         header = [column.strip(" ").lower() for column in next(csv.reader([first]))]
         for line in filter(None, lines):
             cells = next(csv.reader([line]))
@@ -56,13 +56,14 @@ def plain_cohort(pieces):
         values = [value for name in SCHEMA.collections for record in found[name] for value in record]
         if key is not None and None not in values and all(len(found[name]) == 1 for name in SCHEMA.collections):
             typed = zip(SCHEMA.fields, values, strict=True)
-            patients.append((key, *(float(v.replace(",", ".")) if f.kind is Kind.DECIMAL_TEXT else v for f, v in typed)))
+            cleaned = (float(cell.replace(",", ".")) if f.kind is Kind.DECIMAL_TEXT else cell for f, cell in typed)
+            patients.append((key, *cleaned))
     return sorted(patients), malformed
 
 
 def test_damaged_records_are_set_aside_whole(spark, tmp_path, either_size):
     damaged = ["P2,6377,03,2", "P3,1", 'P4,"open,2']
-    lines = ['﻿ID, Cost ,n,N', 'P1,"6377,03",1,9', *(f"{line},9" for line in damaged), "", 'P5,"a" b"c,x,9']
+    lines = ['\ufeffID, Cost ,n,N', 'P1,"6377,03",1,9', *(f"{line},9" for line in damaged), "", 'P5,"a" b"c,x,9']
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "b.csv").write_text("n,id\n" + "".join(f"{n},Q{n:03}\n" for n in range(300)))
     (tmp_path / "c.csv").write_text("")
@@ -77,7 +78,8 @@ def test_damaged_records_are_set_aside_whole(spark, tmp_path, either_size):
 
 
 def test_pieces_land_once_and_in_order(spark, tmp_path):
-    pieces = [(7, "generales", 10, "ñ\n"), (7, "generales", 2, "a,b\n1,"), (7, "generales", 10, "ñ\n"), (8, "clinicos", 0, "")]
+    last = (7, "generales", 10, "ñ\n")
+    pieces = [last, (7, "generales", 2, "a,b\n1,"), last, (8, "clinicos", 0, "")]
     assert land_exports(spark.createDataFrame(pieces, EXPORT_SCHEMA), f"{tmp_path}/out") == 2
     landed = {str(path.relative_to(tmp_path / "out")): path.read_text() for path in tmp_path.glob("out/*/*")}
     assert landed == {"generales.csv/7.csv": "a,b\n1,ñ\n", "clinicos.csv/8.csv": ""}
@@ -94,6 +96,6 @@ def test_the_exports_give_the_cohort_that_a_plain_reader_finds(spark, sample, tm
 
 
 def test_collections_without_any_export_leave_no_patient(spark, tmp_path):
-    piece = {"export_id": [1], "coleccion": ["generales"], "piece": pa.array([0], pa.int32()), "content": [f"{KEY}\nP1"]}
+    piece = {"export_id": [1], "coleccion": ["generales"], "piece": pa.array([0], "int32"), "content": [f"{KEY}\nP1"]}
     pq.write_table(pa.table(piece), tmp_path / "exportaciones.parquet")
     assert collections_from_csv(spark, str(tmp_path)).isEmpty()
