@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tamiz.sources import files
 from tamiz.sources.tables import write_parquet
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The folder of the innermost open `Scratch` block.
+_OPEN_SCRATCH: ContextVar[str | None] = ContextVar("open_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,21 +34,29 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     return requested or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is cleared when the innermost open `Scratch` block ends, or else the application."""
+    return _unused_path(spark, _OPEN_SCRATCH.get())
+
+
+def _unused_path(spark: SparkSession, folder: str | None) -> str:
+    return f"{folder or files.ScratchFolder(spark, shared_folder(spark)).path}/{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once for several readers.
 
     The rows go to a Parquet table in the shared folder, so they outlive any executor and each
-    reader scans only its own columns. The table lasts as long as the application.
+    reader scans only its own columns. The table lasts as long as any `scratch_path`.
     """
-    spark = frame.sparkSession
-    return write_parquet(frame, f"{files.ScratchFolder(spark, shared_folder(spark)).path}/rows")
+    return write_parquet(frame, scratch_path(frame.sparkSession))
 
 
 def bucketed(frame: DataFrame, key: str) -> DataFrame:
     """Like `materialize`, but stored by key, so that joins on that key never shuffle it again."""
     spark = frame.sparkSession
     name, buckets = f"bucketed_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = f"{files.ScratchFolder(spark, shared_folder(spark)).path}/rows"
+    path = scratch_path(spark)
     frame.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
     stored = spark.table(name)
     # The frame knows its layout by now, and the files of an external table outlast its catalogue entry.
@@ -54,7 +65,7 @@ def bucketed(frame: DataFrame, key: str) -> DataFrame:
 
 
 class Scratch:
-    """The intermediate tables of one `with` block, which removes them as it ends.
+    """A `with` block that removes, as it ends, all intermediate tables made within it.
 
     The shuffle files behind a table are released as soon as it is written, so the disk in use is
     that of the largest step and not the sum of all steps.
@@ -65,20 +76,25 @@ class Scratch:
 
     def __enter__(self) -> Self:
         self._folder = files.ScratchFolder(self.spark, shared_folder(self.spark))
+        self._enclosing = _OPEN_SCRATCH.get()
+        _OPEN_SCRATCH.set(self._folder.path)
         return self
 
     def __exit__(self, *error: object) -> None:
+        _OPEN_SCRATCH.set(self._enclosing)
         self._folder.release()
 
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once for readers within the block."""
-        with settings(self.spark, _RELEASE_SHUFFLES):
-            return write_parquet(frame, f"{self._folder.path}/{uuid.uuid4().hex}")
+        return self._write(frame, self._folder.path)
 
     def result(self, frame: DataFrame) -> DataFrame:
         """Compute a frame that has to outlive the block."""
+        return self._write(frame, self._enclosing)
+
+    def _write(self, frame: DataFrame, folder: str | None) -> DataFrame:
         with settings(self.spark, _RELEASE_SHUFFLES):
-            return materialize(frame)
+            return write_parquet(frame, _unused_path(self.spark, folder))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

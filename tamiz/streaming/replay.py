@@ -14,7 +14,8 @@ def replay(job: StreamJob, table: DataFrame, batches: int = 3) -> DataFrame:
     the keys are skewed. The job stops after each batch and resumes from its checkpoint for the next.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
-    staging = f"{files.ScratchFolder(spark, job.folder).path}/rows"
+    scratch = files.ScratchFolder(spark, job.folder)
+    staging = f"{scratch.path}/rows"
     derive(table, batch=f"int(rand(0) * {batches})").write.partitionBy("batch").parquet(staging)
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
@@ -22,4 +23,5 @@ def replay(job: StreamJob, table: DataFrame, batches: int = 3) -> DataFrame:
     for number, name in enumerate(waiting, len(files.children(spark, inbox))):
         files.move(spark, f"{staging}/{name}", f"{inbox}/{number:06d}")
         job.start(stream).awaitTermination()
+    scratch.release()
     return job.result()

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from tamiz.dictionary import SCHEMA
 from tamiz.functions.sql import literal, quote
 from tamiz.operators.cohort import merge_collections
-from tamiz.session import settings
+from tamiz.session import run_together, settings
 from tamiz.sources import files, keyed_table
 from tamiz.sources.exports import read_csv_export
 from tamiz.sources.inputs import read_collections, read_deliveries
@@ -54,8 +54,9 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_scratch_tables_go_with_their_block_and_its_result_stays(spark):
     with Scratch(spark) as scratch:
-        step = scratch.table(spark.range(3))
-        result, step_files = scratch.result(step.where("id > 0")), step.inputFiles()
+        steps = [scratch.table(spark.range(3)), *run_together(spark, [lambda: materialize(spark.range(3))])]
+        result = scratch.result(steps[0].where("id > 0"))
+        step_files = [path for step in steps for path in step.inputFiles()]
     assert step_files and not any(files.exists(spark, path) for path in step_files)
     assert rows_of(result) == [(1,), (2,)]
 
