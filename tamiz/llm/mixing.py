@@ -90,6 +90,8 @@ def mix_sources(
         lot = f"xxhash64({seed}, doc_id)"
         placed = derive(sized.join(quotas, "origin"), block=f"pmod({lot}, bigint(ceil(total / {block_tokens})))")
         within = f"PARTITION BY origin, block ORDER BY {lot}, doc_id, n_tokens ROWS UNBOUNDED PRECEDING"
+        # Without this the window could reuse the join's layout, in which a source is one task.
+        placed = placed.repartition("origin", "block")
         placed = scratch.table(derive(placed, in_block=f"sum(n_tokens) OVER ({within}) - n_tokens"))
 
         blocks = summarize(placed, ["origin", "block"], size="sum(n_tokens)", epochs="int(ceil(max(quota / total)))")

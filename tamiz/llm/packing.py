@@ -41,7 +41,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(identified(docs), partial(_cut, shared, capacity, end_id), schema, _TOKENIZER_PORTION_BYTES)
+    texts = derive(identified(docs), text="make_valid_utf8(text)")
+    return map_texts(texts, partial(_cut, shared, capacity, end_id), schema, _TOKENIZER_PORTION_BYTES)
 
 
 def _cut(shared: Broadcast, capacity: int, end_id: int, docs: pa.RecordBatch) -> Iterator[Columns]:

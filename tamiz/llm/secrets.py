@@ -224,4 +224,4 @@ def _redacted(model: SecretModel, column: pa.Array) -> pa.Array:
                 between.append(text[done : find.start])
             done = max(done, find.end)
         changed[row] = REDACTION.encode().join([*between, text[done:]])
-    return pc.coalesce(pa.array(changed, column.type), column)
+    return pc.coalesce(pa.array(changed, pa.binary()).view(pa.string()), column)

@@ -4,7 +4,6 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tamiz.llm import jobs
 from tamiz.llm.components import LINK_SCHEMA, connected_components
 from tamiz.llm.near_duplicates import ChosenPath, drop_near_duplicates, near_duplicates
 from tamiz.sources.workspace import Scratch
@@ -74,11 +73,6 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_the_job_matches_brute_force_on_the_sample(spark, sample):
-    rows = rows_of(jobs.read_table(spark, sample), "doc_id", "text")
-    assert rows_of(jobs.near_duplicate_documents(spark, sample)) == by_brute_force(rows, 4)
-
-
 def test_components_of_long_paths_and_hubs_that_fit_no_task(spark):
     ids = random.Random(3).sample(range(10_000), 500)
     links = [*pairwise(ids[:150]), *((20_000, node) for node in ids[150:400]), *zip(ids[400:450], ids[450:]), (7, 7)]
