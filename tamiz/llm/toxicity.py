@@ -8,6 +8,8 @@ A text's features are the densities of its words and word stems. Those that the
 more than the whole corpus form a lexicon, on which a linear model with non-negative weights is trained.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -177,7 +179,7 @@ class _Sample:
     values: np.ndarray
 
     @classmethod
-    def collect(cls, docs: DataFrame, size: int, lexicon: np.ndarray, scale: np.ndarray) -> "_Sample":
+    def collect(cls, docs: DataFrame, size: int, lexicon: np.ndarray, scale: np.ndarray) -> _Sample:
         cells = map_texts(docs, partial(_list_densities, pd.Index(lexicon)), "doc_id long, entry int, density float")
         cells = cells.groupBy("doc_id", "entry").max("density").toArrow()
         doc_ids, entries, densities = (column.to_numpy() for column in cells.columns)
