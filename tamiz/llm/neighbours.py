@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.sql import literal
 from tamiz.llm.arrays import list_array, mix
 from tamiz.llm.components import as_stars, connected_components
-from tamiz.llm.tasks import TILE, Columns, map_groups, map_stream, tile_sides, tiles, values
+from tamiz.llm.tasks import TILE, Columns, drawn, map_groups, map_stream, tile_sides, tiles, values
 from tamiz.operators.shaping import derive, stack, summarize
 from tamiz.sources.workspace import Scratch
 
@@ -167,8 +167,8 @@ def _link_counts(graph: DataFrame, components: DataFrame, search: Descent, scrat
 
 def _audit(counted: DataFrame, search: Descent, attempt: int) -> float:
     """The mean share of its true links that a sampled vector has; 1 if none of them has any."""
-    drawn = counted.orderBy(F.xxhash64("id", F.lit(search.seed + attempt))).limit(search.audit_size)
-    sample = drawn.select("id", "space", "vector", "links").toArrow()
+    lot = F.xxhash64("id", F.lit(search.seed + attempt))
+    sample = drawn(counted, search.audit_size, lot).select("id", "space", "vector", "links").toArrow()
     if not sample.num_rows:
         return 1.0
     shared = counted.sparkSession.sparkContext.broadcast(sample.combine_chunks().to_batches()[0])

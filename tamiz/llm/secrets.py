@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.functions import sql
 from tamiz.llm.arrays import owners
 from tamiz.llm.automata import ALPHABET, END, Automaton, infer_automaton, symbols
-from tamiz.llm.tasks import Columns, identified, map_stream, text_function, text_portions
+from tamiz.llm.tasks import Columns, identified, map_stream, text_function, text_portions, within_draw
 from tamiz.llm.texts import Texts
-from tamiz.operators.shaping import derive
 from tamiz.sources.workspace import Scratch
 
 
@@ -118,11 +118,7 @@ def learn_formats(
             labelled = labelled.union(credentials.select("kind", "credential"))
         runs = F.explode(F.split("credential", f"[^{re.escape(ALPHABET)}]+")).alias("token")
         tokens = labelled.dropna().select("kind", runs).where(F.length("token").between(MIN_TOKEN, MAX_TOKEN))
-        ranked = derive(tokens.distinct(), rank="row_number() OVER (PARTITION BY kind ORDER BY xxhash64(token), token)")
-        chosen = ranked.where(f"rank <= {max_examples}").groupBy("kind").agg(F.sort_array(F.collect_list("token")))
-        examples = dict(chosen.orderBy("kind").take(max_formats + 1))
-    if len(examples) > max_formats:
-        raise ValueError(f"the credentials are of more than {max_formats} kinds")
+        examples = _examples(scratch.table(tokens.distinct()), max_examples, max_formats)
     counts = counts.reshape(END + 1, END + 1)
     formats = {kind: _fit_format(tokens) for kind, tokens in examples.items()}
     # A token that is scored has been counted itself, so one sighting of each pair is left out.
@@ -145,6 +141,17 @@ def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     return docs.withColumn("text", text_function(partial(_redacted, model), "string")("text"))
 
 
+def _examples(tokens: DataFrame, max_examples: int, max_formats: int) -> dict[str, list[str]]:
+    totals = dict(tokens.groupBy("kind").count().take(max_formats + 1))
+    if len(totals) > max_formats:
+        raise ValueError(f"the credentials are of more than {max_formats} kinds")
+    lot, examples = F.xxhash64("token"), {kind: [] for kind in sorted(totals)}
+    lowest = tokens.where(within_draw(lot, max_examples, F.expr(sql.mapped("kind", totals, 0))))
+    for _, token, kind in sorted(lowest.select(lot, "token", "kind").collect()):
+        examples[kind].append(token)
+    return {kind: found[:max_examples] for kind, found in examples.items()}
+
+
 def _fit_format(examples: list[str]) -> Format:
     automaton, lengths = infer_automaton(examples), np.array([len(example) for example in examples])
     rates = automaton.log_likelihood(Texts.of(pa.array(examples))) / lengths

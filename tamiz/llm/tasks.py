@@ -36,6 +36,19 @@ def fair_share(spark: SparkSession, total_rows: int) -> int:
     return total_rows // (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
 
 
+def within_draw(lot: Column, count: int, total: Column) -> Column:
+    """Whether a 64-bit hash may be among the lowest `count` of `total`; about twice as many pass.
+
+    Without this filter, a top-n would get up to n rows from every partition.
+    """
+    return (lot / 2.0**64 + 0.5) * total <= 2 * count + 100
+
+
+def drawn(frame: DataFrame, count: int, lot: Column) -> DataFrame:
+    """A reproducible sample: the `count` rows with the lowest hash `lot`."""
+    return frame.where(within_draw(lot, count, F.lit(frame.count()))).orderBy(lot).limit(count)
+
+
 def values(rows: pa.RecordBatch, column: str) -> np.ndarray:
     """A column without nulls as an array."""
     return rows[column].to_numpy(zero_copy_only=False)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm.arrays import owners
-from tamiz.llm.tasks import Columns, identified, map_stream, map_texts, text_function, text_portions, values
+from tamiz.llm.tasks import Columns, drawn, identified, map_stream, map_texts, text_function, text_portions, values
 from tamiz.llm.texts import Texts
 from tamiz.models.newton import sigmoid
 from tamiz.sources.workspace import Scratch
@@ -85,11 +85,11 @@ def train_toxicity(
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie strictly between 0 and 1")
-    docs, spark = identified(docs), docs.sparkSession
+    docs, spark, lot = identified(docs), docs.sparkSession, F.xxhash64("doc_id")
     blind = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
     with Scratch(spark) as scratch:
         present = confirmed.select("doc_id").join(docs.select("doc_id"), "doc_id", "left_semi")
-        examples = docs.join(F.broadcast(_drawn(present.distinct(), bounds.positives)), "doc_id", "left_semi")
+        examples = docs.join(F.broadcast(drawn(present.distinct(), bounds.positives, lot)), "doc_id", "left_semi")
         examples = scratch.table(examples.groupBy("text").agg(F.min("doc_id").alias("doc_id")))
         shared = map_texts(examples, _own_features, "feature long, density double").groupBy("feature")
         shared = shared.agg(F.count("*").alias("texts"), F.sum("density").alias("mass")).where("texts > 1")
@@ -105,7 +105,7 @@ def train_toxicity(
         if not len(chosen):
             return blind
 
-        sampled = scratch.table(_drawn(docs.select("doc_id"), bounds.unlabelled))
+        sampled = scratch.table(drawn(docs.select("doc_id"), bounds.unlabelled, lot))
         unlabelled = docs.join(F.broadcast(sampled), "doc_id", "left_semi")
         # Scaling by evidence makes the sparsity penalty prefer the features that many examples share.
         lexicon, scale = features[chosen], np.sqrt(evidence[chosen] / evidence[chosen].max())
@@ -120,10 +120,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score() < threshold)
 
 
-def _drawn(ids: DataFrame, count: int) -> DataFrame:
-    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
-
-
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every use of a word or stem, the number of the text that it is in, and the texts' word counts."""
     texts = Texts.of(column).lowered()
