@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataF
         groups = map_groups(leaves, ["node", *TILE], partial(_screen, search), "group long, doc_id long")
         further = _confirmed(scratch.table(groups.distinct()), texts, search)
 
-        links = stack([copies, families.toDF("high", "low"), further])
+        links = stack([scratch.table(copies), families.toDF("high", "low"), further])
         components = connected_components(links, "doc_id", scratch)
         result = summarize(sketches, ["doc_id"], n_shingles="max(n_shingles)").join(components, "doc_id", "left")
         return scratch.result(derive(result, component_id="nvl(component_id, doc_id)", kept="component_id IS NULL"))
