@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.llm.jobs import packing_manifest, read_table, toxicity_model
-from tamiz.llm.mixing import MixTarget, mix_sources
+from tamiz.llm.mixing import MixTarget, mixed_documents
 from tamiz.llm.near_duplicates import ChosenPath, drop_near_duplicates
 from tamiz.llm.secrets import learn_formats, redact_secrets
 from tamiz.llm.toxicity import drop_toxic
@@ -40,7 +40,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep 80 % of the words, as evenly spread over the sources as their sizes allow; wordless texts go."""
-    return docs.join(mix_sources(docs, MIXTURE).select("doc_id"), "doc_id", "left_semi").to(docs.schema)
+    return mixed_documents(docs, MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

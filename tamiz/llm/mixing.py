@@ -7,18 +7,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.functions.sql import literal
+from tamiz.functions.sql import literal, quote
 from tamiz.llm.texts import WORD_PATTERN
+from tamiz.operators.lookup import lookup
 from tamiz.operators.ordered import earlier, ordered
 from tamiz.operators.shaping import derive, summarize
 from tamiz.sources.workspace import Scratch
 
 _BISECTIONS = 60
+# The origin stands for the source in joins, where a null would match nothing.
+_ORIGIN = "coalesce(concat('=', source), '')"
 
 
 @dataclass(frozen=True)
 class MixTarget:
-    """What the mixture has to meet."""
+    """What the mixture has to meet, and how it is shuffled."""
 
     # The size of the stream, as a multiple of the corpus's tokens.
     budget: float = 1.0
@@ -26,6 +29,8 @@ class MixTarget:
     entropy: float = 0.99
     # The most passes over any source. Where the two conflict, this limit wins over the entropy.
     max_epochs: float = 4.0
+    block_tokens: int = 1 << 14
+    seed: int = 42
 
     def __post_init__(self) -> None:
         if not (0 < self.budget <= self.max_epochs and 0 <= self.entropy <= 1):
@@ -60,12 +65,7 @@ def _furthest(holds: Callable[[float], bool], start: float, towards: float) -> f
 
 
 def mix_sources(
-    docs: DataFrame,
-    target: MixTarget = MixTarget(),
-    source: str = "source",
-    tokens: Column | None = None,
-    block_tokens: int = 1 << 14,
-    seed: int = 42,
+    docs: DataFrame, target: MixTarget = MixTarget(), source: str = "source", tokens: Column | None = None
 ) -> DataFrame:
     """Draw each source's share of the budget, with weights proportional to its token share to a power.
 
@@ -74,21 +74,20 @@ def mix_sources(
     source's quota. So no document comes again before all others of its source have come.
 
     Returns one row per draw: `doc_id`, `source`, `n_tokens`, `epoch`, `block`, `start` (the source's
-    tokens drawn before it), `position` (sort by it to interleave the sources evenly), `weight`, `quota`
-    and `exponent`. Tokens are words unless `tokens` counts them otherwise. Null sources form one source.
-    Texts without tokens, null ones included, are never drawn. Repeated rows count and are drawn
-    separately. Ties in a permutation go by id, so the draw does not depend on partitioning.
+    tokens drawn before it), `position` (sort by it to interleave the sources evenly), the source's
+    `total`, `weight` and `quota`, and the `exponent`. Tokens are words unless `tokens` counts them otherwise.
+
+    Null sources form one source. Texts without tokens, null ones included, are never drawn. Repeated
+    rows count and are drawn separately. Ties go by id, so the draw does not depend on partitioning.
     """
     tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     sized = docs.select("doc_id", F.col(source).alias("source"), tokens.cast("long").alias("n_tokens"))
+    lot, block, turn = _shuffle_keys(target)
     with Scratch(docs.sparkSession) as scratch:
-        # The origin stands for the source in joins, where a null would match nothing.
-        sized = scratch.table(derive(sized, origin="coalesce(concat('=', source), '')"))
+        sized = scratch.table(derive(sized, origin=_ORIGIN))
         sized = sized.where("doc_id IS NOT NULL AND n_tokens > 0")
         totals = scratch.table(summarize(sized, ["origin"], total="sum(n_tokens)"))
-        quotas = _quotas(totals, target)
-        lot = f"xxhash64({seed}, doc_id)"
-        placed = derive(sized.join(quotas, "origin"), block=f"pmod({lot}, bigint(ceil(total / {block_tokens})))")
+        placed = derive(sized.join(_quotas(totals, target), "origin"), block=block)
         within = f"PARTITION BY origin, block ORDER BY {lot}, doc_id, n_tokens ROWS UNBOUNDED PRECEDING"
         # Without this the window could reuse the join's layout, in which a source is one task.
         placed = placed.repartition("origin", "block")
@@ -96,12 +95,37 @@ def mix_sources(
 
         blocks = summarize(placed, ["origin", "block"], size="sum(n_tokens)", epochs="int(ceil(max(quota / total)))")
         visits = derive(blocks.where("epochs > 0"), epoch="explode(sequence(0, epochs - 1))")
-        visits = derive(visits, turn=f"xxhash64({seed}, origin, epoch, block)")
+        visits = derive(visits, turn=turn)
         walk = ordered(visits, ["origin", "epoch"], ["turn", "block"]).totals(before=earlier("sum", "size")).rows
         draws = placed.join(walk.select("origin", "block", "epoch", "before"), ["origin", "block"])
         draws = derive(draws, start="epoch * total + coalesce(before, 0) + in_block").where("start + n_tokens <= quota")
-        columns = "doc_id", "source", "n_tokens", "epoch", "block", "start", "position", "weight", "quota", "exponent"
-        return scratch.result(derive(draws, position="(start + n_tokens / 2) / quota").select(*columns))
+        position = "(start + n_tokens / 2) / quota AS position"
+        columns = "doc_id", "source", "n_tokens", "epoch", "block", "start", position
+        return scratch.result(draws.selectExpr(*columns, "total", "weight", "quota", "exponent"))
+
+
+def mixed_documents(docs: DataFrame, target: MixTarget = MixTarget(), source: str = "source") -> DataFrame:
+    """The rows that `mix_sources` draws, with all their columns, each as often as it is drawn.
+
+    A row's place in the walk follows from its id, so it only has to be held against its source's last
+    draw, and texts are not shuffled. Rows that share the id of that last draw all come with it.
+    """
+    lot, block, turn = _shuffle_keys(target)
+    place = f"struct(epoch, {turn} AS turn, block, {lot} AS lot, doc_id)"
+    draws = derive(mix_sources(docs, target, source), origin=_ORIGIN)
+    ends = summarize(draws, ["origin", "total"], last=f"max({place})")
+    row = F.struct(*map(quote, docs.columns)).alias("row")
+    worded = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(WORD_PATTERN))
+    rows = derive(worded.select(row, "doc_id", F.col(source).alias("source")), origin=_ORIGIN)
+    visits = derive(lookup(rows, ends, ["origin"], "inner"), block=block, epoch="explode(sequence(0, last.epoch))")
+    return visits.where(f"{place} <= last").select("row.*")
+
+
+def _shuffle_keys(target: MixTarget) -> tuple[str, str, str]:
+    """A document's order within its block, its block, and that block's order within an epoch."""
+    lot = f"xxhash64({target.seed}, doc_id)"
+    block = f"pmod({lot}, bigint(ceil(total / {target.block_tokens})))"
+    return lot, block, f"xxhash64({target.seed}, origin, epoch, block)"
 
 
 def _quotas(totals: DataFrame, target: MixTarget) -> DataFrame:

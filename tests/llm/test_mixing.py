@@ -4,7 +4,7 @@ from itertools import accumulate, groupby
 import numpy as np
 import pytest
 
-from tamiz.llm.mixing import MixTarget, choose_exponent, mix_sources
+from tamiz.llm.mixing import MixTarget, choose_exponent, mix_sources, mixed_documents
 from tests.llm.support import documents, prose, words
 from tests.support import rows_of, treated_as_large
 
@@ -28,8 +28,8 @@ def test_a_budget_beyond_the_repeats_is_refused():
 def test_each_source_fills_its_quota_in_permuted_blocks(spark):
     rows = [(n, prose(n, 5 + n % 20)) for n in range(600)] + [(600, None), (601, " "), (None, "nameless")]
     sources = ["big"] * 480 + ["small"] * 60 + [None] * 40 + [""] * 20 + ["silent"] * 3
-    docs, target = documents(spark, rows, sources), MixTarget(entropy=0.9, max_epochs=10.0)
-    result = mix_sources(docs, target, block_tokens=100)
+    docs, target = documents(spark, rows, sources), MixTarget(entropy=0.9, max_epochs=10.0, block_tokens=100)
+    result = mix_sources(docs, target)
     draws = result.orderBy("source", "start").collect()
 
     sizes = Counter()
@@ -51,7 +51,9 @@ def test_each_source_fills_its_quota_in_permuted_blocks(spark):
     assert first != second and sorted(first) == sorted(second)
 
     with treated_as_large(spark):
-        assert rows_of(mix_sources(docs.repartition(5), target, block_tokens=100)) == rows_of(result)
+        assert rows_of(mix_sources(docs.repartition(5), target)) == rows_of(result)
+        mixed = mixed_documents(docs, target)
+        assert (mixed.columns, rows_of(mixed, "doc_id")) == (docs.columns, rows_of(result, "doc_id"))
 
 
 def test_a_mixture_that_is_flat_already_draws_every_row_once(spark):
