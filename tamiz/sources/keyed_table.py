@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamiz.functions.sql import names
+from tamiz.sources import files
 from tamiz.sources.versions import Versions
 
 MAX_PENDING_UPSERTS = 16
@@ -16,7 +17,8 @@ class KeyedTable:
     """A snapshot plus the upserts made since; a read takes the newest row of every key.
 
     An upsert costs as much as its own rows, and repeating one changes nothing, which makes the
-    table a safe sink for replayed stream batches. Keys must not be null.
+    table a safe sink for replayed stream batches. Keys must not be null. Upserts that pile up are
+    merged into one, and the snapshot is rewritten only once they have grown to its size.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: StructType | str):
@@ -32,10 +34,14 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace rows, given once per key; return them as stored."""
+        written = self._write(rows, is_snapshot=self._versions.newest() is None)
         snapshot, pending = self._state()
-        written = self._write(rows, is_snapshot=snapshot is None)
-        if len(pending) + 1 >= MAX_PENDING_UPSERTS:
-            self._write(self.read(), is_snapshot=True)
+        if len(pending) >= MAX_PENDING_UPSERTS:
+            stored, *added = (files.footprint(self._spark, path)["bytes"] for path in [snapshot, *pending])
+            if sum(added) >= stored:
+                self._write(self.read(), is_snapshot=True)
+            else:
+                self._write(self._newest_rows(pending), is_snapshot=False, merges_since=snapshot.rpartition("/")[2])
         return written
 
     def read(self) -> DataFrame:
@@ -46,11 +52,13 @@ class KeyedTable:
         stored = self._scan(snapshot)
         if not pending:
             return stored
-        changes = self._scan(*pending)
+        return self._newest_rows(pending).unionByName(stored.join(self._scan(*pending), self._key, "left_anti"))
+
+    def _newest_rows(self, upserts: list[str]) -> DataFrame:
+        changes = self._scan(*upserts)
         # Version folders sort by age, so the greatest file path holds a key's newest row.
         newest = F.expr(f"max_by(struct({names(changes.columns)}), _metadata.file_path) AS newest")
-        replacements = changes.groupBy(*self._key).agg(newest).select("newest.*")
-        return replacements.unionByName(stored.join(changes, self._key, "left_anti"))
+        return changes.groupBy(*self._key).agg(newest).select("newest.*")
 
     def _state(self) -> tuple[str | None, list[str]]:
         pending = []
@@ -58,12 +66,14 @@ class KeyedTable:
             if version.note["snapshot"]:
                 return version.path, pending
             pending.append(version.path)
+            if snapshot := version.note.get("merges_since"):
+                return f"{self._versions.root}/{snapshot}", pending
         return None, pending
 
     def _scan(self, *paths: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, is_snapshot: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, is_snapshot: bool, **note: str) -> DataFrame:
         path = self._versions.next_path()
         rows.write.parquet(path)
-        return self._scan(self._versions.commit(path, snapshot=is_snapshot).path)
+        return self._scan(self._versions.commit(path, snapshot=is_snapshot, **note).path)

@@ -134,6 +134,16 @@ def test_a_keyed_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path, m
         assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_small_upserts_do_not_rewrite_a_large_keyed_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, step int")
+    table.initialize(spark.range(50_000).selectExpr("id", "-1 AS step"))
+    for step in range(6):
+        table.upsert(spark.range(step, step + 2, numPartitions=1).selectExpr("id", f"{step} AS step"))
+    assert rows_of(table.read().where("id < 8")) == [*((n, n) for n in range(6)), (6, 5), (7, -1)]
+    assert sum(version.note["snapshot"] for version in Versions(spark, str(tmp_path)).newest_first()) == 1
+
+
 def test_writing_a_model_again_replaces_only_its_scores(spark, tmp_path):
     def scores(*rows):
         return spark.createDataFrame(rows, "modelo string, split string, score double")
