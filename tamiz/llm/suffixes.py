@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tamiz.llm.arrays import changes, offsets_of, owners, ranges
+from tamiz.llm.arrays import changes, offsets_of, owners, ranges, run_offsets
 from tamiz.llm.repeats import SHARD_STRETCHES, ByteUnits, Stretches, WindowSearch, covered_runs, with_repeats
 from tamiz.llm.tasks import Columns, map_texts
 from tamiz.llm.texts import Texts
@@ -58,12 +58,18 @@ class SuffixArray:
     order: np.ndarray
     shared: np.ndarray
 
-    def classes(self, length: int) -> np.ndarray:
+    def classes(self, length: int | np.ndarray) -> np.ndarray:
         """A number for each suffix, equal for those of a bucket that agree in `length` bytes."""
         numbers = np.empty(len(self.order), np.int64)
         numbers[self.order] = np.cumsum(self.shared < length)
         return numbers
 
+    def among(self, chosen: np.ndarray) -> SuffixArray:
+        """The array of the flagged suffixes alone, numbered anew."""
+        places = np.flatnonzero(chosen[self.order])
+        shared = np.minimum.reduceat(self.shared[: places[-1] + 1], np.append(0, places[:-1] + 1))
+        return SuffixArray(offsets_of(chosen)[self.order[places]], shared)
+
 
 class HashedSuffixes:
     """The byte strings `data[starts[i]:ends[i]]`, compared in logarithmic time."""
@@ -74,19 +80,26 @@ class HashedSuffixes:
         for known in (1 << bit for bit in range(len(data).bit_length())):
             more = powers[known : 2 * known]
             more[:] = self._reduced(powers[: len(more)] * pow(base, known, prime))
-        self.shifts = powers[starts]
+        # These bring the hashes of suffixes that start at different places to the same powers.
+        self.shifts = powers[len(data) - starts]
         # The sums stay unreduced: their differences are exact even where they wrap around.
         self.prefix_hashes = offsets_of(powers * self.data)
 
     def _reduced(self, numbers: np.ndarray) -> np.ndarray:
-        return numbers - numbers // self.prime * self.prime
+        multiples = numbers // self.prime
+        multiples *= self.prime
+        return np.subtract(numbers, multiples, out=multiples)
+
+    def _prefix_hash(self, suffixes: np.ndarray | slice, lengths: np.ndarray) -> np.ndarray:
+        starts = self.starts[suffixes]
+        return self._reduced(self.prefix_hashes[starts + lengths] - self.prefix_hashes[starts]) * self.shifts[suffixes]
 
     def _agree(self, left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        def hashed(suffixes: np.ndarray) -> np.ndarray:
-            starts = self.starts[suffixes]
-            return self._reduced(self.prefix_hashes[starts + lengths] - self.prefix_hashes[starts])
+        return self._reduced(self._prefix_hash(left, lengths) - self._prefix_hash(right, lengths)) == 0
 
-        return self._reduced(hashed(left) * self.shifts[right] - hashed(right) * self.shifts[left]) == 0
+    def fingerprints(self) -> np.ndarray:
+        """The length and the hash of each whole suffix as one number."""
+        return self.lengths << 32 | self._reduced(self._prefix_hash(slice(None), self.lengths))
 
     def extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The length of the common prefix of each pair, unless hashes collide."""
@@ -118,20 +131,28 @@ def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: np.ndarray, prime: int = PRIME
 ) -> SuffixArray:
     """Sort the suffixes within each bucket. Checking neighbours suffices to prove the whole order."""
-    followers = np.flatnonzero(~changes(owners(np.diff(buckets))))
+    bucket_of = owners(np.diff(buckets))
+    followers = np.flatnonzero(~changes(bucket_of))
     for attempt in count():
         suffixes = HashedSuffixes(data, starts, ends, int(np.random.default_rng(attempt).integers(2, prime)), prime)
-        order = _mergesort(suffixes, buckets)
+        # Suffixes with the same fingerprint go through the sort as one.
+        fingerprints = suffixes.fingerprints()
+        alike = np.lexsort((fingerprints, bucket_of))
+        runs = run_offsets(bucket_of, fingerprints[alike])
+        run_of = np.empty(len(alike), np.int64)
+        run_of[alike] = owners(np.diff(runs))
+        sorted_runs = run_of[_mergesort(suffixes, alike[runs[:-1]], np.searchsorted(runs, buckets))]
+        order = alike[ranges(runs[sorted_runs], np.diff(runs)[sorted_runs])]
         shared = np.full(len(order), -1)
         shared[followers] = suffixes.extension(order[followers - 1], order[followers])
         if suffixes.confirms(order[followers - 1], order[followers], shared[followers]):
             return SuffixArray(order, shared)
 
 
-def _mergesort(suffixes: HashedSuffixes, buckets: np.ndarray) -> np.ndarray:
+def _mergesort(suffixes: HashedSuffixes, order: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """Bottom-up mergesort of all buckets at once; each suffix of a right run finds its place in the left run."""
     sizes = np.diff(buckets)
-    order, places, bucket_ends = np.arange(buckets[-1]), ranges(0, sizes), np.repeat(buckets[1:], sizes)
+    places, bucket_ends = ranges(0, sizes), np.repeat(buckets[1:], sizes)
     for width in (1 << bit for bit in range(int(sizes.max() - 1).bit_length())):
         seams = np.flatnonzero(places % (2 * width) == width)
         seams = seams[suffixes.compare(order[seams - 1], order[seams]) > 0]
@@ -157,15 +178,24 @@ def _find_later_copies(stretches: Stretches) -> np.ndarray:
     age = np.empty(len(by_age), np.int64)
     age[by_age] = np.cumsum(changes(stretches.doc_ids[by_age], positions[by_age]))
 
-    windows = offsets_of(counts)
-    repeated = np.zeros(windows[-1], bool)
+    # A stretch that equals an older one from end to end is repeated in every window, and is no one's first copy.
+    reach = offsets[1:] - anchors
+    whole = ahead.classes(reach[ahead.order]) << 32 | behind.classes(stretches.anchor_places[behind.order])
+    original = ~_has_older(whole, age)
+    ahead, behind, rows = ahead.among(original), behind.among(original), np.flatnonzero(original)
+    windows, repeated = offsets_of(counts), np.repeat(~original, counts)
     for lead in range(int(stretches.anchor_places.max()) + 1):
-        # The windows that begin `lead` bytes before their anchor, with equal ones side by side.
-        number = stretches.anchor_places - lead
-        rows = ahead.order[((number >= 0) & (number < counts))[ahead.order]]
-        content = (ahead.classes(stretches.window - lead) << 32 | behind.classes(lead))[rows]
-        together = np.argsort(content, kind="stable")
-        rows, first = rows[together], changes(content[together])
-        oldest = np.minimum.reduceat(age[rows], np.flatnonzero(first))
-        repeated[windows[rows] + number[rows]] = age[rows] > oldest[np.cumsum(first) - 1]
+        # The windows that begin `lead` bytes before their anchor.
+        number = stretches.anchor_places[rows] - lead
+        exists = np.flatnonzero((number >= 0) & (number < counts[rows]))
+        content = ahead.classes(stretches.window - lead) << 32 | behind.classes(lead)
+        repeated[windows[rows[exists]] + number[exists]] = _has_older(content[exists], age[rows[exists]])
     return repeated
+
+
+def _has_older(content: np.ndarray, age: np.ndarray) -> np.ndarray:
+    together = np.argsort(content)
+    runs = run_offsets(content[together])
+    oldest = np.empty_like(age)
+    oldest[together] = np.repeat(np.minimum.reduceat(age[together], runs[:-1]), np.diff(runs))
+    return age > oldest
