@@ -2,8 +2,8 @@
 
 The phrases are sharded by their anchors (see `repeats`). All documents are streamed, and each stretch
 of them goes to the one shard whose automaton could match it, so the work does not grow with the number
-of shards. A shard confirms its recurring phrases word by word, compiles them, and locates every
-occurrence in its stream.
+of shards. A shard joins windows that only occur together into passages, compiles the distinct wordings
+of those that recur, and locates every occurrence in its stream, word for word.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tamiz.llm.arrays import list_array, offsets_of, owners, portions, ranges, run_offsets
+from tamiz.llm.arrays import changes, list_array, offsets_of, owners, portions, ranges
 from tamiz.llm.repeats import SHARD_STRETCHES, Stretches, WindowSearch, WordUnits, covered_runs, with_repeats
 from tamiz.llm.tasks import Columns, map_texts
 from tamiz.llm.texts import Texts
@@ -60,24 +60,24 @@ def _find_later_copies(stretches: Stretches) -> np.ndarray:
     spelled = _spell(units)
     starts = ranges(units.offsets[:-1], stretches.window_counts)
     doc_ids = stretches.doc_ids[owners(stretches.window_counts)]
-    hashes = units.hashes(length)[starts]
-    # Stretches lie end to end, so a match that starts at no window runs across a seam.
+    firsts, sizes = _recurring_passages(units.hashes(length)[starts], offsets_of(stretches.window_counts), doc_ids)
+    # Stretches lie end to end, so a match may run across a seam; its windows are then not consecutive.
     window_at = np.full(units.offsets[-1], -1)
     window_at[starts] = np.arange(len(starts))
 
     repeated = np.zeros(len(starts), bool)
-    borders = units.offsets[stretches.shard_offsets]
+    borders, begins = units.offsets[stretches.shard_offsets], starts[firsts]
     for portion in portions(borders, _AUTOMATON_WORDS):
         first, stop = borders[portion.start], borders[portion.stop]
-        own = slice(*np.searchsorted(starts, [first, stop]))
-        phrases = _recurring_phrases(spelled, length, starts[own], hashes[own], doc_ids[own])
-        if len(phrases):
-            places, phrase = _locate(spelled[first:stop], length, phrases - first)
-            windows = window_at[first + places]
-            windows, phrase = windows[windows >= 0], phrase[windows >= 0]
-            owner = np.full(len(phrases), np.iinfo(np.int64).max)
-            np.minimum.at(owner, phrase, doc_ids[windows])
-            repeated[windows] = doc_ids[windows] > owner[phrase]
+        own = slice(*np.searchsorted(begins, [first, stop]))
+        if own.start < own.stop:
+            places, words, passage = _locate(spelled[first:stop], begins[own] - first, sizes[own] + length - 1)
+            windows, counts = window_at[first + places], words - length + 1
+            real = (windows >= 0) & (window_at[first + places + counts - 1] == windows + counts - 1)
+            owner = np.full(own.stop - own.start, np.iinfo(np.int64).max)
+            np.minimum.at(owner, passage[real], doc_ids[windows[real]])
+            later = real & (doc_ids[windows] > owner[passage])
+            repeated[ranges(windows[later], counts[later])] = True
     return repeated
 
 
@@ -88,26 +88,37 @@ def _spell(units: WordUnits) -> np.ndarray:
     return numbers % _FIRST_SYMBOLS + 1 | (numbers // _FIRST_SYMBOLS + _FIRST_SYMBOLS + 1) << 32
 
 
-def _recurring_phrases(
-    spelled: np.ndarray, length: int, starts: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray
-) -> np.ndarray:
-    """One start for each wording among the windows whose hash occurs in more than one document."""
+def _recurring_passages(hashes: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first window and the number of windows of each passage whose hashes occur in several documents.
+
+    A window joins the next one if neither ever occurs without the other, so all occurrences of a window
+    lie in equal passages.
+    """
     order = np.argsort(hashes)
-    offsets, doc_ids = run_offsets(hashes[order]), doc_ids[order]
-    recurs = np.minimum.reduceat(doc_ids, offsets[:-1]) < np.maximum.reduceat(doc_ids, offsets[:-1])
-    candidates = starts[order[np.repeat(recurs, np.diff(offsets))]]
-    wording = np.lib.stride_tricks.sliding_window_view(spelled, length)[candidates]
-    distinct = np.ones(len(candidates), bool)
-    distinct[1:] = (wording[1:] != wording[:-1]).any(axis=1)
-    return candidates[distinct]
+    new = changes(hashes[order])
+    runs, kinds = np.flatnonzero(new), np.empty(len(order), np.int64)
+    kinds[order] = np.cumsum(new) - 1
+    following, totals = np.roll(kinds, -1), np.bincount(kinds)
+    following[offsets[1:] - 1] = -1
+
+    def varies(among_equals: np.ndarray) -> np.ndarray:
+        return (np.minimum.reduceat(among_equals[order], runs) < np.maximum.reduceat(among_equals[order], runs))[kinds]
+
+    lasts = np.flatnonzero((following < 0) | varies(following) | (totals[kinds] != totals[following]))
+    firsts = np.append(0, lasts[:-1] + 1)
+    recurs = varies(doc_ids)[firsts]
+    return firsts[recurs], (lasts - firsts + 1)[recurs]
 
 
-def _locate(spelled: np.ndarray, length: int, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start of every occurrence of the phrases, and the number of the phrase found there."""
+def _locate(spelled: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every occurrence of the wordings of some passages: its start, its length and the wording's number."""
     stream = spelled.tobytes().decode("utf-32-le", "surrogatepass")
+    spans = zip((2 * starts).tolist(), (2 * (starts + lengths)).tolist(), strict=True)
+    wordings = dict.fromkeys([stream[start:end] for start, end in spans])
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, start in enumerate((2 * phrases).tolist()):
-        automaton.add_word(stream[start : start + 2 * length], number)
+    for number, wording in enumerate(wordings):
+        automaton.add_word(wording, number)
     automaton.make_automaton()
     last_symbols, numbers = np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64).reshape(-1, 2).T
-    return (last_symbols + 1) // 2 - length, numbers
+    found_lengths = np.fromiter(map(len, wordings), np.int64)[numbers] // 2
+    return (last_symbols + 1) // 2 - found_lengths, found_lengths, numbers
