@@ -1,6 +1,8 @@
 """Token ids of whole batches of text, with each distinct word going through the tokenizer once."""
 
+import codecs
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -14,13 +16,19 @@ from tamiz.llm.texts import Texts
 
 CACHE_BYTES = 32 << 20
 
+# A byte-level tokenizer leaves a word of Latin letters in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# It spells each byte that is no visible Latin-1 character with the next code point from 256 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 
 class CachingTokenizer:
     """Gives the ids of a `tokenizers` definition, without special tokens; their strings are ordinary text.
 
     A byte-level tokenizer never joins an ASCII letter to a following ASCII non-letter, and starts afresh
-    at a space beside a visible character. Texts are cut there, and the ids of the parts are remembered
-    until these fill `cache_bytes`. Any other kind of tokenizer gets whole texts.
+    at a space beside a visible character and after a lone line feed. Texts are cut there, and the ids of
+    the parts are remembered until these fill `cache_bytes`. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES) -> None:
@@ -36,8 +44,9 @@ class CachingTokenizer:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
-        self._cache_bytes = cache_bytes
+        self._model, self._cache_bytes = self._tokenizer.model, cache_bytes
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -61,9 +70,16 @@ class CachingTokenizer:
             cut[1:-1] = letter[:-1] & ~letter[1:] & (texts.data[1:] < 128)
             cut[1:-1] |= visible[:-1] & (texts.data[1:] == ord(" "))
             cut[:-2] |= (texts.data[:-1] == ord(" ")) & visible[1:]
+            cut[2:-1] |= visible[:-2] & (texts.data[1:-1] == ord("\n")) & visible[2:]
         cut[texts.offsets] = True
         return np.flatnonzero(cut)
 
+    def _ids_of(self, part: str) -> list[int]:
+        if self._by_word and _PLAIN_WORD.fullmatch(part):
+            spelled, _ = codecs.charmap_decode(part.encode(), "strict", _SPELLING)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(part, add_special_tokens=False).ids
+
     def _entries(self, parts: pa.BinaryArray) -> np.ndarray:
         """The places of some distinct parts in the cache, which takes in those that it lacks."""
         entries = np.full(len(parts) + 1, -1)
@@ -73,8 +89,7 @@ class CachingTokenizer:
         new = parts.take(missing)
         ids, counts = [self._ids], []
         for portion in text_portions(new, 1 << 15):
-            strings = new[portion].cast(pa.string()).to_pylist()
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            encoded = list(map(self._ids_of, new[portion].cast(pa.string()).to_pylist()))
             ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
             counts.extend(map(len, encoded))
         self._known, self._ids = pa.concat_arrays([self._known, new]), np.concatenate(ids)
