@@ -8,10 +8,12 @@ import pytest
 from pyspark import cloudpickle
 
 from tamiz.dictionary import KEY
-from tamiz.models import shards
+from tamiz.models import logistic, shards
 from tamiz.models.dataset import TRAINING_TASKS_SETTING
 from tamiz.models.network import BATCH_ROWS, NetworkModel, train_network
 from tamiz.models.network_math import Architecture, Network, tally
+from tamiz.models.newton import minimise
+from tamiz.models.score_blocks import score_blocks
 from tamiz.models.stopping import best_before_stop, next_rate
 from tamiz.operators.metrics import ranking_metrics
 from tamiz.operators.training_logs import PlateauRule
@@ -147,6 +149,13 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     assert worker.stdout == b"3\n", worker.stderr
 
 
+def test_the_other_task_functions_load_there_too(tmp_path):
+    shipped = cloudpickle.dumps([minimise, score_blocks, logistic._beyond_block, logistic._shard_terms])
+    program = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    worker = subprocess.run([sys.executable, "-I", "-c", program], input=shipped, cwd=tmp_path, capture_output=True)
+    assert worker.returncode == 0, worker.stderr
+
+
 def test_the_history_and_the_scores_come_from_the_same_training(spark, odd):
     history = network.network_history(spark, odd, profile=BRIEF)
     assert [row.epoch for row in history.collect()] == list(range(BRIEF.epochs))
