@@ -9,6 +9,7 @@ of those that recur, and locates every occurrence in its stream, word for word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import ahocorasick
@@ -18,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tamiz.llm.arrays import changes, list_array, offsets_of, owners, portions, ranges
-from tamiz.llm.repeats import SHARD_STRETCHES, Stretches, WindowSearch, WordUnits, covered_runs, with_repeats
+from tamiz.llm.repeats import (
+    SHARD_STRETCHES,
+    Stretches,
+    WindowSearch,
+    WordUnits,
+    covered_runs,
+    passed_to_echoes,
+    placed,
+    with_repeats,
+)
 from tamiz.llm.tasks import Columns, map_texts
 from tamiz.llm.texts import Texts
 
@@ -43,13 +53,14 @@ def remove_repeated_phrases(docs: DataFrame, words: int = 13, shard_stretches: i
         raise ValueError("a phrase needs at least one word")
     search = WindowSearch(WordUnits, words, (words + 2) // 3, _find_later_copies, shard_stretches)
     schema = "doc_id long, n_words long, removed array<struct<start: long, end: long>>, kept_text string"
-    return map_texts(with_repeats(docs, search), _cut, schema)
+    return map_texts(with_repeats(docs, search), partial(_cut, words), schema)
 
 
-def _cut(docs: pa.RecordBatch) -> Iterator[Columns]:
+def _cut(window: int, docs: pa.RecordBatch) -> Iterator[Columns]:
     texts = Texts.of(docs["text"])
     words = texts.words()
-    covered, removed = covered_runs(docs["repeats"], words.offsets)
+    repeats = passed_to_echoes(placed(docs["repeats"], words.offsets), docs["echoes"], words.offsets, window)
+    covered, removed = covered_runs(repeats, words.offsets)
     kept = texts.excerpts(words.starts[~covered], words.ends[~covered]).to_arrow().view(pa.string())
     joined = pc.binary_join(list_array(offsets_of(~covered)[words.offsets], kept), " ")
     yield {"doc_id": docs["doc_id"], "n_words": words.counts, "removed": removed, "kept_text": joined}

@@ -9,6 +9,10 @@ so hashes decide where work is done and never what is removed.
 The stretches of a very frequent anchor are dealt out to several shards. A window with an earlier copy
 in its shard is settled. The others, of which each shard holds one per content, meet in a second pass
 in which each window is its own anchor.
+
+Text with a short period, such as padding, has a stretch per period: a run of one byte would be shipped
+a hundred times over. So an *echo*, a stretch that repeats its own text one period to the left, stays at
+home. None of its windows is the first of its kind, even within the text, so no other verdict depends on it.
 """
 
 from __future__ import annotations
@@ -16,12 +20,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tamiz.llm.arrays import chain, changes, mix, offsets_of, portions, true_runs
+from tamiz.llm.arrays import chain, changes, mix, offsets_of, portions, ranges, run_offsets, true_runs
 from tamiz.llm.tasks import GROUP_PORTION_BYTES, Columns, fair_share, identified, map_groups, map_texts, values
 from tamiz.llm.texts import Texts
 from tamiz.operators.shaping import derive, stack, summarize
@@ -34,6 +40,9 @@ MIN_SHARD_STRETCHES, SHARD_STRETCHES = 1 << 10, 1 << 15
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = "doc_id long, version int, start int"
 
+# The starts and ends of some ranges among the units of a batch.
+type Spans = tuple[np.ndarray, np.ndarray]
+
 
 class ByteUnits:
     """Windows made of bytes; they are at least eight long."""
@@ -50,6 +59,10 @@ class ByteUnits:
         """The content of some ranges of units."""
         return self.texts.excerpts(starts, ends).to_arrow()
 
+    def differ(self, places: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether the units at two positions differ, for some pairs of positions."""
+        return self.texts.data[places] != self.texts.data[others]
+
 
 class WordUnits:
     """Windows made of words; the white space between them does not count."""
@@ -66,6 +79,10 @@ class WordUnits:
         """The content of some ranges of units."""
         return self.texts.excerpts(self.words.starts[starts], self.words.ends[ends - 1]).to_arrow()
 
+    def differ(self, places: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether the units at two positions differ, for some pairs of positions."""
+        return np.asarray(pc.not_equal(self.excerpts(places, places + 1), self.excerpts(others, others + 1)))
+
 
 @dataclass(frozen=True)
 class Stretches:
@@ -95,27 +112,68 @@ class WindowSearch:
     shard_stretches: int = SHARD_STRETCHES
 
 
+class _Winnowed(NamedTuple):
+    """Each stretch's text number, start and end, and the place and hash of its anchor."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    places: np.ndarray
+    anchors: np.ndarray
+
+    @property
+    def periods(self) -> np.ndarray:
+        return np.diff(self.places, prepend=0)
+
+    def without(self, dropped: np.ndarray) -> _Winnowed:
+        return _Winnowed(*(column[~dropped] for column in self)) if dropped.any() else self
+
+
 def with_repeats(docs: DataFrame, search: WindowSearch) -> DataFrame:
-    """`doc_id`, `text` and `repeats`: the ranges of units, which may overlap, of its repeated windows."""
+    """`doc_id`, `text`, and two lists of ranges of its units, which may overlap and are null if both are empty.
+
+    All windows in `repeats` have an earlier copy. Those in `echoes` were not judged; each equals the
+    window that lies `period` units to its left.
+    """
     docs = derive(identified(docs), version="hash(text)")
     with Scratch(docs.sparkSession) as scratch:
         passes = [_match(derive(docs, start="0"), search, scratch)]
-        unsettled = passes[0].where("text IS NOT NULL").drop("end")
+        unsettled = passes[0].where("text IS NOT NULL").drop("end", "period")
         if not unsettled.isEmpty():
             passes.append(_match(unsettled, replace(search, anchor=search.window), scratch, last=True))
-        found = stack(passes).where("text IS NULL")
-        repeats = scratch.result(summarize(found, _DOCUMENT, repeats="collect_list(struct(start, end))"))
-    return docs.join(repeats, _DOCUMENT, "left").drop("version")
-
-
-def covered_runs(repeats: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        found = summarize(
+            stack(passes).where("text IS NULL"),
+            _DOCUMENT,
+            repeats="collect_list(IF(period IS NULL, struct(start, end), NULL))",
+            echoes="collect_list(IF(period IS NULL, NULL, struct(start, end, period)))",
+        )
+        return docs.join(scratch.result(found), _DOCUMENT, "left").drop("version")
+
+
+def placed(lists: pa.ListArray, offsets: np.ndarray) -> Spans:
+    """Ranges that count from the start of their texts, counted from that of the batch."""
+    spans = lists.flatten()
+    base = np.repeat(offsets[:-1], lists.value_lengths().fill_null(0).to_numpy())
+    return base + spans.field("start").to_numpy(), base + spans.field("end").to_numpy()
+
+
+def passed_to_echoes(repeats: Spans, echoes: pa.ListArray, offsets: np.ndarray, window: int) -> Spans:
+    """The ranges of repeated windows, once every window of an echo has the verdict of the one that it equals."""
+    starts, ends = placed(echoes, offsets)
+    if not len(starts):
+        return repeats
+    original, counts = np.arange(offsets[-1]), ends - starts - window + 1
+    original[ranges(starts, counts)] -= np.repeat(echoes.flatten().field("period").to_numpy(), counts)
+    while not np.array_equal(further := original[original], original):
+        original = further
+    repeated = _inside((repeats[0], repeats[1] - window + 1), offsets[-1])
+    firsts, stops = true_runs(repeated[original], offsets)
+    return firsts, stops + window - 1
+
+
+def covered_runs(repeats: Spans, offsets: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
     """Which units of a batch lie in `repeats`, and each text's longest runs of them as (start, end)."""
-    spans = repeats.flatten()
-    base = np.repeat(offsets[:-1], repeats.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
-    reach = np.zeros(offsets[-1], np.int64)
-    np.maximum.at(reach, base + starts, base + ends)
-    covered = np.maximum.accumulate(reach) > np.arange(len(reach))
+    covered = _inside(repeats, offsets[-1])
     starts, ends = true_runs(covered, offsets)
     borders = np.searchsorted(starts, offsets)
     base = np.repeat(offsets[:-1], np.diff(borders))
@@ -123,11 +181,19 @@ def covered_runs(repeats: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray
     return covered, pa.ListArray.from_arrays(pa.array(borders, pa.int32()), runs)
 
 
+def _inside(spans: Spans, size: int) -> np.ndarray:
+    reach = np.zeros(size, np.int64)
+    np.maximum.at(reach, *spans)
+    return np.maximum.accumulate(reach) > np.arange(size)
+
+
 def _match(pieces: DataFrame, search: WindowSearch, scratch: Scratch, last: bool = False) -> DataFrame:
-    """Ranges of repeated windows, and with a `text` those that a split shard could not settle."""
+    """Ranges of repeated windows; with a `text`, those that a split shard could not settle; with a `period`, echoes."""
     with Scratch(scratch.spark) as counting:
-        listed = map_texts(pieces, partial(_list_anchors, search), "anchor long, doc_id long, start int")
-        anchors = counting.table(listed)
+        schema = f"anchor long, {_PLACE}, end int, period int"
+        listed = counting.table(map_texts(pieces, partial(_list_anchors, search), schema))
+        anchors = listed.where("anchor IS NOT NULL").select("anchor", "doc_id", "start")
+        echoes = scratch.table(listed.where("period IS NOT NULL").drop("anchor"))
         size = min(search.shard_stretches, max(MIN_SHARD_STRETCHES, fair_share(scratch.spark, anchors.count())))
         # No more shards than the square root of the count, which also bounds the groups of the last pass.
         shards = "1" if last else f"int(ceil(least(count(1) / {size}, sqrt(count(1)))))"
@@ -140,11 +206,10 @@ def _match(pieces: DataFrame, search: WindowSearch, scratch: Scratch, last: bool
         f"anchor long, shard int, {_PLACE}, anchor_place int, text binary",
     )
     matched = map_groups(stretches, ["anchor", "shard"], partial(_settle, search), f"{_PLACE}, end int, text binary")
-    return scratch.table(matched)
+    return stack([scratch.table(matched), echoes])
 
 
-def _winnow(units: ByteUnits | WordUnits, search: WindowSearch) -> tuple[np.ndarray, ...]:
-    """Each stretch's text number, start and end, and the place and hash of its anchor."""
+def _winnow(units: ByteUnits | WordUnits, search: WindowSearch) -> _Winnowed:
     hashes = units.hashes(search.anchor)
     # The position fills the low half, so a minimum also tells where it is, and ties go to the left.
     lowest = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
@@ -160,17 +225,57 @@ def _winnow(units: ByteUnits | WordUnits, search: WindowSearch) -> tuple[np.ndar
     ends = np.minimum(cuts[1:] + search.window - 1, units.offsets[texts + 1])
     whole = ends - starts >= search.window
     places = (lowest[starts[whole]] & 0xFFFFFFFF).astype(np.int64)
-    return texts[whole], starts[whole], ends[whole], places, hashes[places].view(np.int64)
+    return _Winnowed(texts[whole], starts[whole], ends[whole], places, hashes[places].view(np.int64))
+
+
+def _echoes(units: ByteUnits | WordUnits, found: _Winnowed) -> np.ndarray:
+    """The stretches whose anchor came just before, and whose content repeats their text at that distance."""
+    echo, periods = ~changes(found.rows, found.anchors), found.periods
+    echo &= found.starts - periods >= units.offsets[found.rows]
+    if echo.any():
+        echo[echo] = _recur(units, (found.starts[echo], found.ends[echo]), periods[echo])
+    return echo
+
+
+def _recur(units: ByteUnits | WordUnits, spans: Spans, distances: np.ndarray) -> np.ndarray:
+    """Whether each of some ascending ranges equals the range that lies its distance to the left."""
+    starts, ends = spans
+    # Ranges that overlap and have one distance are compared together.
+    new = changes(distances) | (starts > np.roll(ends, 1))
+    runs = np.append(np.flatnonzero(new), len(new))
+    lengths = ends[runs[1:] - 1] - starts[new]
+    places = ranges(starts[new], lengths)
+    differences = offsets_of(units.differ(places, places - np.repeat(distances[new], lengths)))
+    shifts = np.repeat(offsets_of(lengths)[:-1] - starts[new], np.diff(runs))
+    return differences[starts + shifts] == differences[ends + shifts]
 
 
 def _list_anchors(search: WindowSearch, pieces: pa.RecordBatch) -> Iterator[Columns]:
-    rows, *_, anchors = _winnow(search.units(Texts.of(pieces["text"])), search)
-    yield {"anchor": anchors, "doc_id": pieces["doc_id"].take(rows), "start": pieces["start"].take(rows)}
+    """Each anchor with the start of its piece, and without an anchor, the ranges that echoes cover."""
+    units = search.units(Texts.of(pieces["text"]))
+    found = _winnow(units, search)
+    echo = _echoes(units, found)
+    rows, *_, anchors = found.without(echo)
+    unused = dict.fromkeys(["version", "end", "period"], pa.nulls(len(rows), pa.int32()))
+    yield {"anchor": anchors, "doc_id": pieces["doc_id"].take(rows), "start": pieces["start"].take(rows), **unused}
+    if echo.any():
+        first, stop = true_runs(echo, run_offsets(found.rows, found.periods))
+        rows = found.rows[first]
+        shifts = values(pieces, "start")[rows] - units.offsets[rows]
+        yield {
+            "anchor": pa.nulls(len(rows), pa.int64()),
+            "doc_id": pieces["doc_id"].take(rows),
+            "version": pieces["version"].take(rows),
+            "start": found.starts[first] + shifts,
+            "end": found.ends[stop - 1] + shifts,
+            "period": found.periods[first],
+        }
 
 
 def _cut_stretches(search: WindowSearch, pieces: pa.RecordBatch) -> Iterator[Columns]:
     units = search.units(Texts.of(pieces["text"]))
-    rows, starts, ends, places, anchors = _winnow(units, search)
+    winnowed = _winnow(units, search)
+    rows, starts, ends, places, anchors = winnowed.without(_echoes(units, winnowed))
     wanted = pieces["wanted"].flatten()
     known, first = np.unique(wanted.field("anchor").to_numpy(), return_index=True)
     found = np.minimum(np.searchsorted(known, anchors), len(known) - 1)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tamiz.llm.arrays import changes, offsets_of, owners, ranges, run_offsets
-from tamiz.llm.repeats import SHARD_STRETCHES, ByteUnits, Stretches, WindowSearch, covered_runs, with_repeats
+from tamiz.llm.repeats import SHARD_STRETCHES, ByteUnits, Stretches, WindowSearch, covered_runs, placed, with_repeats
 from tamiz.llm.tasks import Columns, map_texts
 from tamiz.llm.texts import Texts
 
@@ -45,7 +45,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_stretches: i
 
 def _cut(docs: pa.RecordBatch) -> Iterator[Columns]:
     texts = Texts.of(docs["text"])
-    covered, removed = covered_runs(docs["repeats"], texts.offsets)
+    # A copy further left in the same text is an earlier one, so every echo goes.
+    starts, ends = np.hstack([placed(docs[name], texts.offsets) for name in ("repeats", "echoes")])
+    covered, removed = covered_runs((starts, ends), texts.offsets)
     kept = Texts(texts.data[~covered], texts.offsets - np.searchsorted(np.flatnonzero(covered), texts.offsets))
     sizes = np.diff(texts.offsets)
     yield {"doc_id": docs["doc_id"], "n_bytes": sizes, "removed": removed, "kept_bytes": kept.to_arrow()}

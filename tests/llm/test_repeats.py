@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tamiz.llm import jobs, phrases
+from tamiz.llm import jobs, phrases, repeats
 from tamiz.llm.phrases import remove_repeated_phrases
-from tamiz.llm.repeats import Stretches, WordUnits
+from tamiz.llm.repeats import ByteUnits, Stretches, WindowSearch, WordUnits
 from tamiz.llm.suffixes import HashedSuffixes, remove_repeated_bytes, sort_suffixes
 from tamiz.llm.texts import Texts
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, words
@@ -79,6 +79,40 @@ def test_byte_removal_matches_brute_force(spark, length, shard_stretches):
     assert rows_of(result) == plain_bytes(corpus(), length)
 
 
+def periodic_text(seed):
+    draw = random.Random(seed)
+    units = ("".join(draw.choices("abc=é", k=draw.choice([1, 2, 3, 4, 7, 40]))) for _ in range(draw.randrange(1, 6)))
+    return "".join(unit * (draw.randrange(400) // len(unit) + 1) + draw.choice(["", "!", unit[0]]) for unit in units)
+
+
+def periodic_corpus(length):
+    rows = [(n // 2 * 2 if n < 10 else n, periodic_text(n)) for n in range(200)]
+    edges = ["z" * 150 + "y" + "z" * 150, "q" * length, "r" * (length + 1), ("uvw" * 99)[:length], "vwu" * 99]
+    return [*rows, *enumerate(edges, 300), rows[20]]
+
+
+@pytest.mark.parametrize(("length", "shard_stretches"), [(100, 1000), (21, 3)])
+def test_periodic_bytes_with_flaws_match_brute_force(spark, length, shard_stretches):
+    rows = periodic_corpus(length)
+    assert rows_of(remove_repeated_bytes(documents(spark, rows), length, shard_stretches)) == plain_bytes(rows, length)
+
+
+@pytest.mark.parametrize(("length", "shard_stretches"), [(13, 1000), (6, 3)])
+def test_periodic_words_with_flaws_match_brute_force(spark, length, shard_stretches):
+    rows = [(doc_id, " ".join(text).replace("a b", "a\n b", 9)) for doc_id, text in periodic_corpus(length)]
+    result = remove_repeated_phrases(documents(spark, rows), length, shard_stretches)
+    assert rows_of(result) == plain_phrases(rows, length)
+
+
+@pytest.mark.parametrize("unit", ["- ", "ha ho ", "0 1 2 3 4 "])
+@pytest.mark.parametrize("search", [WindowSearch(ByteUnits, 100, 32, None), WindowSearch(WordUnits, 13, 5, None)])
+def test_long_padding_is_not_shipped(unit, search):
+    pieces = pa.record_batch({"doc_id": [1], "version": [0], "start": [0], "text": [unit * 100_000]})
+    listed, echoes = repeats._list_anchors(search, pieces)
+    assert len(listed["anchor"]) <= 2
+    assert list(echoes["period"]) == [len(unit if search.units is ByteUnits else unit.split())]
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_phrases, remove_repeated_bytes])
 def test_tables_without_text_lose_nothing(spark, remove):
     assert remove(documents(spark, [])).collect() == []
