@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tamiz.errors import DataCheckError
 from tamiz.operators.shaping import derive
-from tamiz.sources.workspace import checkpoint
+from tamiz.sources.workspace import checkpointed
 
 TRAINING_TASKS_SETTING = "spark.tamiz.trainingTasks"
 # A shard of this many feature values takes 200 MB.
@@ -74,15 +75,15 @@ class Dataset:
         single = derive(rows, features="CAST(features AS array<float>)")
         return single.repartition(shards, self.key).sortWithinPartitions(self.key)
 
-    def vectors(self, rows: DataFrame, shards: int) -> DataFrame:
-        """Sharded rows as MLlib takes them, with a short lineage that is cheap to send with each task.
+    def vectors(self, rows: DataFrame, shards: int) -> AbstractContextManager[DataFrame]:
+        """For a `with` block: sharded rows as MLlib takes them, with a lineage that is cheap to send with each task.
 
         The assembler makes a vector sparse if that is smaller, as it is with many indicators.
         """
         dense = self.sharded(rows, shards).select("label", "weight", array_to_vector("features").alias("dense"))
         described = dense.withMetadata("dense", {"ml_attr": {"num_attrs": len(self.feature_names)}})
         compact = VectorAssembler(inputCols=["dense"], outputCol="features").transform(described)
-        return checkpoint(compact.drop("dense").withMetadata("features", {}))
+        return checkpointed(compact.drop("dense").withMetadata("features", {}))
 
 
 def feature_matrix(features: pa.Array) -> np.ndarray:

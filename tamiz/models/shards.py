@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tamiz.operators.shaping import derive
-from tamiz.sources.workspace import checkpoint
+from tamiz.sources.workspace import checkpointed
 
 # Vectors are added up in a tree, so no more than this many ever meet in one task or are collected.
 FAN_IN = 64
@@ -23,19 +24,20 @@ _LAYOUT = "shard bigint, vector binary"
 class Shards:
     """Rows that stay cached for the length of a `with` block.
 
-    They are checkpointed first, so a lost executor's shards come back exactly as they were.
+    They are checkpointed until it ends, so a lost executor's shards come back exactly as they were.
     """
 
     def __init__(self, rows: DataFrame):
-        self._rows = checkpoint(rows)
+        self._held = ExitStack()
+        self._rows = self._held.enter_context(checkpointed(rows))
         self._count = self._rows.rdd.getNumPartitions()
 
     def __enter__(self) -> Shards:
-        self._rows.persist()
+        self._held.callback(self._rows.persist().unpersist)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._rows.unpersist()
+        self._held.close()
 
     def sum(self, vector_of: Callable[[Batches], np.ndarray], where: str = "true") -> np.ndarray:
         """Apply a function to each shard, or to some of its rows, and add up the vectors of doubles that it returns."""

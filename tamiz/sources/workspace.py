@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Self
 
@@ -97,7 +99,15 @@ class Scratch:
             return write_parquet(frame, _unused_path(self.spark, folder))
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but keeps partitions and row order exactly, as seeded training needs."""
+@contextmanager
+def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize` for a `with` block, but keeps partitions and row order exactly, as seeded training needs."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    try:
+        yield stored
+    finally:
+        # Left alone, Spark's cleaner would wait for a garbage collection, and by default keeps checkpoints for good.
+        cleaner = frame.sparkSession._jsc.sc().cleaner()
+        if cleaner.isDefined():
+            cleaner.get().doCleanCheckpoint(stored._jdf.logicalPlan().rdd().id())

@@ -9,10 +9,13 @@ from pyspark.ml.functions import vector_to_array
 from tamiz.dictionary import KEY, KNOWN_EFFECTS
 from tamiz.errors import DataCheckError
 from tamiz.models import logistic, tree_training
+from tamiz.models.network import train_network
 from tamiz.models.trees import TreeEnsemble
 from tamiz.operators.shaping import derive
 from tamiz.plans import classical, explanation
+from tamiz.sources import files
 from tamiz.sources.tables import read_csv
+from tamiz.sources.workspace import shared_folder
 from tests.support import BRIEF, assert_same_table, held_out_area, rows_of, stated
 
 
@@ -56,12 +59,22 @@ def test_a_model_learns_from_train_alone_and_survives_saving(dataset, tmp_path,
 @pytest.mark.parametrize("boosted", [False, True])
 def test_exported_trees_score_as_mllib_does(dataset, boosted):
     estimator = GBTClassifier(maxIter=3) if boosted else RandomForestClassifier(numTrees=4)
-    vectors = dataset.vectors(dataset.train, shards=2)
-    model = estimator.setWeightCol("weight").fit(vectors)
-    expected = sorted(row.probability[1] for row in model.transform(vectors).select("probability").collect())
-    exported = TreeEnsemble(tree_training.export_trees(model, dataset), dataset.feature_names, boosted)
-    scores = exported.score(vectors.select(vector_to_array("features").alias("features")))
-    assert [score for (score,) in rows_of(scores, "score")] == pytest.approx(expected, abs=1e-12)
+    with dataset.vectors(dataset.train, shards=2) as vectors:
+        model = estimator.setWeightCol("weight").fit(vectors)
+        expected = sorted(row.probability[1] for row in model.transform(vectors).select("probability").collect())
+        exported = TreeEnsemble(tree_training.export_trees(model, dataset), dataset.feature_names, boosted)
+        scores = exported.score(vectors.select(vector_to_array("features").alias("features")))
+        assert [score for (score,) in rows_of(scores, "score")] == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize("name", ["logistic", "forest", "boost_stopped", "boost_sampled", "network"])
+def test_a_fit_leaves_no_checkpoint_behind(spark, dataset, name):
+    shared_folder(spark)
+    folder = spark.sparkContext.getCheckpointDir()
+    before = files.children(spark, folder)
+    model = train_network(dataset, BRIEF).model if name == "network" else classical.fit_model(name, dataset, BRIEF)
+    assert set(files.children(spark, folder)) <= set(before)
+    assert model.score(dataset.held_out).where("score BETWEEN 0 AND 1").count() == dataset.held_out.count()
 
 
 def test_boosting_stops_short_of_its_limit_and_keeps_the_same_trees_from_any_first_budget(dataset, monkeypatch):

@@ -16,7 +16,7 @@ from tamiz.sources.landing import land_deliveries, read_landed
 from tamiz.sources.score_store import ScoreStore
 from tamiz.sources.tables import write_csv, write_json, write_parquet
 from tamiz.sources.versions import Versions
-from tamiz.sources.workspace import Scratch, bucketed, materialize, shared_folder
+from tamiz.sources.workspace import Scratch, bucketed, checkpointed, materialize, shared_folder
 from tests.support import assert_same_table, physical_plan, rows_of, stated
 
 # Made up for the tests: texts that quoting and trimming tend to damage.
@@ -61,6 +61,17 @@ def test_scratch_tables_go_with_their_block_and_its_result_stays(spark):
     assert rows_of(result) == [(1,), (2,)]
 
 
+def test_a_checkpoint_goes_with_its_block_even_on_failure_and_spares_the_others(spark):
+    with checkpointed(spark.range(3)) as outer:
+        folder = spark.sparkContext.getCheckpointDir()
+        before = files.children(spark, folder)
+        with pytest.raises(LookupError), checkpointed(spark.range(5)):
+            (own,) = set(files.children(spark, folder)) - set(before)
+            raise LookupError
+        assert not files.exists(spark, f"{folder}/{own}")
+        assert rows_of(outer) == [(0,), (1,), (2,)]
+
+
 def test_a_bucketed_table_is_joined_without_being_shuffled(spark):
     stored = bucketed(spark.range(100), "id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
