@@ -119,8 +119,10 @@ def test_training_is_unchanged_when_the_cached_shards_are_lost_after_every_pass(
     add_up = shards.Shards.sum
 
     def add_up_and_lose_cache(cached, *arguments):
-        with cached:
-            return add_up(cached, *arguments)
+        cached._rows.persist()
+        total = add_up(cached, *arguments)
+        cached._rows.unpersist(blocking=True)
+        return total
 
     monkeypatch.setattr(shards.Shards, "sum", add_up_and_lose_cache)
     np.testing.assert_array_equal(train_network(dataset, BRIEF).epochs[1].model.state, training.epochs[1].model.state)
