@@ -4,7 +4,8 @@ Random projections give every vector a first list of neighbours. In each pass a
 reverse neighbours are then compared with each other, and all keep the nearest they have seen. A list
 that is saturated, with nothing below the threshold, doubles. If it is still saturated at its greatest
 length it is enlarged to all that links can reach, and those links are counted in tiles instead of being
-stored. A brute-force audit measures the recall, and the search goes on with new projections if it is short.
+stored. Vectors that share a crowded cell are compared in tiles too, so no link within a cell is lost.
+A brute-force audit measures the recall, and the search goes on with new projections if it is short.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from tamiz.sources.workspace import Scratch
 
 _MAX_BITS = 40
 _TILE_VECTORS = 512
+_FOUND = "id long, other long, cosine double"
 
 
 @dataclass(frozen=True)
@@ -66,17 +68,24 @@ def near_duplicate_vectors(vectors: DataFrame, within: str | None = "label", sea
         points = scratch.table(distinct)
         graph = derive(points, neighbours="CAST(array() AS array<struct<cosine: double, other: long>>)", floor="-2D")
         spanning = []
+
+        def absorbed(graph: DataFrame, found: DataFrame) -> DataFrame:
+            found = scratch.table(found)
+            spanning.append(found.where("cosine IS NULL").selectExpr("id AS high", "other AS low"))
+            return scratch.table(_updated(graph, found.where("cosine IS NOT NULL"), search))
+
         for attempt in range(search.attempts):
-            pools, listed = _cells(points, search, attempt, scratch), -1
+            (pools, crowded), listed = _cells(points, search, attempt, scratch), -1
             while True:
-                found = scratch.table(_compared(pools, graph, search))
-                spanning.append(found.where("cosine IS NULL").selectExpr("id AS high", "other AS low"))
-                graph = scratch.table(_updated(graph, found.where("cosine IS NOT NULL"), search))
+                graph = absorbed(graph, _compared(pools, graph, search))
                 before, listed = listed, graph.selectExpr("coalesce(sum(links), 0)").first()[0]
                 if before >= 0 and listed - before <= search.min_gain * listed:
                     break
                 pools = _neighbourhoods(graph, search)
             components = connected_components(stack(spanning), "id", scratch)
+            if not crowded.isEmpty():
+                graph = absorbed(graph, _compared_in_tiles(crowded, graph, components, search, scratch))
+                components = connected_components(stack(spanning), "id", scratch)
             counted = scratch.table(_link_counts(graph, components, search, scratch))
             if (recall := _audit(counted, search, attempt)) >= search.recall:
                 break
@@ -102,28 +111,55 @@ def _usable(vectors: DataFrame, within: str | None) -> DataFrame:
     return summarize(rows, ["vec_id"], point=point).select("vec_id", "point.*")
 
 
-def _cells(points: DataFrame, search: Descent, attempt: int, scratch: Scratch) -> DataFrame:
-    """Pools of vectors on the same side of some random hyperplanes; a crowded cell is dealt into several."""
+def _cells(points: DataFrame, search: Descent, attempt: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Pools of vectors on the same side of some random hyperplanes, and the members of cells dealt into several."""
     sized = points.join(scratch.table(summarize(points, ["space"], size="count(1)")), "space")
     members = scratch.table(map_stream(sized, partial(_project, search, attempt), "id long, cells array<long>"))
     members = members.selectExpr("id", "explode(cells) AS cell")
     parts = summarize(members, ["cell"], parts=f"bigint(ceil(count(1) / {2 * search.cell_size}))").where("parts > 1")
     pool = "xxhash64(cell, pmod(xxhash64(cell, id), coalesce(parts, 1))) AS pool"
-    return members.join(scratch.table(parts), "cell", "left").selectExpr(pool, "id")
+    members = members.join(scratch.table(parts), "cell", "left")
+    return members.selectExpr(pool, "id"), members.where("parts > 1").select("cell", "id")
 
 
 def _neighbourhoods(graph: DataFrame, search: Descent) -> DataFrame:
-    """A pool for each vector: itself, its neighbours, and the nearest of those that list it."""
-    forward = graph.selectExpr("id AS pool", "explode(array_append(neighbours.other, id)) AS id")
-    edges = graph.selectExpr("id", "inline(neighbours)")
-    ranked = derive(edges, rank="row_number() OVER (PARTITION BY other ORDER BY cosine DESC, id)")
-    return forward.union(ranked.where(f"rank <= {search.neighbours}").selectExpr("other AS pool", "id"))
+    """Pools for each vector: all that list it are dealt into parts, and each part meets it and its neighbours."""
+    reverse = graph.selectExpr("explode(neighbours.other) AS centre", "id")
+    parts = summarize(reverse, ["centre"], parts=f"bigint(ceil(count(1) / {search.max_neighbours}))").where("parts > 1")
+    forward = graph.selectExpr("id AS centre", "explode(array_append(neighbours.other, id)) AS id")
+    forward, reverse = (side.join(parts, "centre", "left").fillna({"parts": 1}) for side in (forward, reverse))
+    forward = derive(forward, part="explode(sequence(0L, parts - 1))")
+    reverse = derive(reverse, part="pmod(xxhash64(centre, id), parts)")
+    return stack([forward, reverse]).selectExpr("xxhash64(centre, part) AS pool", "id")
 
 
 def _compared(pools: DataFrame, graph: DataFrame, search: Descent) -> DataFrame:
     """Better neighbours within each pool, and without a cosine, links that span all that it connects."""
     members = pools.join(graph.select("id", "space", "vector", "floor"), "id")
-    return map_groups(members, ["pool", "space"], partial(_compare, search), "id long, other long, cosine double")
+    return map_groups(members, ["pool", "space"], partial(_compare, search), _FOUND)
+
+
+def _compared_in_tiles(
+    cells: DataFrame, graph: DataFrame, components: DataFrame, search: Descent, scratch: Scratch
+) -> DataFrame:
+    """Like `_compared`, for the links within cells of any size.
+
+    The saturated vectors of a cell's main component need not meet each other: `_link_counts` counts those links.
+    """
+    placed = graph.select("id", "saturated").join(components, "id", "left")
+    members = cells.join(placed.selectExpr("id", "IF(saturated, coalesce(component_id, id), NULL) AS core"), "id")
+    members = scratch.table(members)
+    loads = summarize(
+        summarize(members, ["cell", "core"], size="count(1)", settled="count(core)"),
+        ["cell"],
+        main="max(struct(settled, core)).core",
+        total_load="sum(size)",
+        active_load="sum(size) - max(settled)",
+    )
+    members = members.join(scratch.table(loads.where("active_load > 0")), "cell")
+    members = derive(members, active="coalesce(core != main, true)").drop("core", "main")
+    members = tiles(members.join(graph.select("id", "space", "vector", "saturated"), "id"), "id", _TILE_VECTORS)
+    return map_groups(members, ["cell", "space", *TILE], partial(_link_in_tiles, search), _FOUND)
 
 
 def _updated(graph: DataFrame, proposals: DataFrame, search: Descent) -> DataFrame:
@@ -223,8 +259,28 @@ def _compare(search: Descent, rows: pa.RecordBatch, offsets: np.ndarray) -> Iter
         pool, i, j = np.nonzero(cosines >= search.threshold)
         links.append((own[pool, i], own[pool, j]))
     yield dict(zip(("id", "other", "cosine"), map(np.concatenate, zip(*proposals, strict=True)), strict=True))
-    stars = as_stars(*map(np.concatenate, zip(*links, strict=True)))
-    yield {"id": stars["high"], "other": stars["low"], "cosine": pa.nulls(len(stars["low"]), pa.float64())}
+    yield _spanning(*map(np.concatenate, zip(*links, strict=True)))
+
+
+def _spanning(left: np.ndarray, right: np.ndarray) -> Columns:
+    stars = as_stars(left, right)
+    return {"id": stars["high"], "other": stars["low"], "cosine": pa.nulls(len(stars["low"]), pa.float64())}
+
+
+def _link_in_tiles(search: Descent, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
+    ids, saturated = values(rows, "id"), values(rows, "saturated")
+    for left, right, wanted in tile_sides(rows, offsets):
+        if len(left) and len(right):
+            cosines = _unit_vectors(rows, left) @ _unit_vectors(rows, right).T
+            linked = wanted & (cosines >= search.threshold)
+            if not linked.any():
+                continue
+            i, j = np.nonzero(linked)
+            yield _spanning(ids[left[i]], ids[right[j]])
+            for own, other, links, near in (left, right, linked, cosines), (right, left, linked.T, cosines.T):
+                # A full list of links saturates a vector, and then all of them are counted.
+                i, j = np.nonzero(links & ~saturated[own, None] & (links.cumsum(axis=1) <= search.max_neighbours))
+                yield {"id": ids[own[i]], "other": ids[other[j]], "cosine": near[i, j]}
 
 
 def _count_in_tiles(threshold: float, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
