@@ -14,6 +14,7 @@ import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.sql import literal
-from tamiz.llm.arrays import list_array, mix
+from tamiz.llm.arrays import list_array, mix, offsets_of
 from tamiz.llm.components import as_stars, connected_components
 from tamiz.llm.tasks import TILE, Columns, drawn, map_groups, map_stream, tile_sides, tiles, values
 from tamiz.operators.shaping import derive, stack, summarize
@@ -30,6 +31,8 @@ from tamiz.sources.workspace import Scratch
 
 _MAX_BITS = 40
 _TILE_VECTORS = 512
+# This many projections shuffle about as much as one pass of the descent; further ones take their turn.
+_PROJECTIONS_AT_ONCE = 16
 _FOUND = "id long, other long, cosine double"
 
 
@@ -40,16 +43,19 @@ class Descent:
     threshold: float = 0.93
     neighbours: int = 8
     max_neighbours: int = 32
-    projections: int = 8
+    # Unless a number is given, each space gets as many projections as `max_miss` takes at its size.
+    projections: int | None = None
     cell_size: int = 128
-    # The descent stops once a pass adds no more than this share to the listed links.
+    # The descent stops once a pass adds no more than this share to the links of the unsaturated vectors.
     min_gain: float = 0.001
-    # The audit compares this many vectors, chosen by hash, with all others.
+    # The audit compares this many saturated and this many unsaturated vectors, chosen by hash, with all others.
     audit_size: int = 2000
     recall: float = 0.95
     # Each further attempt doubles the projections. After the last, a short recall gives a warning.
     attempts: int = 5
     seed: int = 42
+    # The chance that a pair exactly at the threshold shares no cell, and is left to the descent.
+    max_miss: float = 1e-4
 
 
 def near_duplicate_vectors(vectors: DataFrame, within: str | None = "label", search: Descent = Descent()) -> DataFrame:
@@ -60,13 +66,16 @@ def near_duplicate_vectors(vectors: DataFrame, within: str | None = "label", sea
     or has a null or non-finite component, links with nothing. Returns one row per id: `vec_id`, `n_links`,
     `component_id` (the smallest id reachable), `kept` and `audited_recall`. Equal vectors are searched once
     and all link with each other. Of rows that share an id one usable vector counts; rows without an id are
-    left out. An empty table gives an empty result.
+    left out. An empty table gives an empty result. The recall is audited apart for the vectors within and
+    outside dense groups, and the lower one is reported.
     """
     with Scratch(vectors.sparkSession) as scratch:
         rows = scratch.table(_usable(vectors, within))
         distinct = summarize(rows.where("space IS NOT NULL"), ["space", "vector"], id="min(vec_id)", copies="count(1)")
         points = scratch.table(distinct)
         graph = derive(points, neighbours="CAST(array() AS array<struct<cosine: double, other: long>>)", floor="-2D")
+        sizes = scratch.table(summarize(points, ["space"], size="count(1)"))
+        sized, largest = points.join(sizes, "space"), sizes.selectExpr("coalesce(max(size), 1)").first()[0]
         spanning = []
 
         def absorbed(graph: DataFrame, found: DataFrame) -> DataFrame:
@@ -75,17 +84,22 @@ def near_duplicate_vectors(vectors: DataFrame, within: str | None = "label", sea
             return scratch.table(_updated(graph, found.where("cosine IS NOT NULL"), search))
 
         for attempt in range(search.attempts):
-            (pools, crowded), listed = _cells(points, search, attempt, scratch), -1
-            while True:
+            crowds = []
+            for numbers in batched(range(_projections(search, attempt, np.array([largest]))[0]), _PROJECTIONS_AT_ONCE):
+                pools, crowded = _cells(sized, search, attempt, numbers, scratch)
                 graph = absorbed(graph, _compared(pools, graph, search))
-                before, listed = listed, graph.selectExpr("coalesce(sum(links), 0)").first()[0]
-                if before >= 0 and listed - before <= search.min_gain * listed:
+                crowds.append(crowded)
+            listed, _ = _listed_links(graph)
+            while True:
+                graph = absorbed(graph, _compared(_neighbourhoods(graph, search), graph, search))
+                before, (listed, unsaturated) = listed, _listed_links(graph)
+                if listed - before <= search.min_gain * unsaturated:
                     break
-                pools = _neighbourhoods(graph, search)
             components = connected_components(stack(spanning), "id", scratch)
-            if not crowded.isEmpty():
-                graph = absorbed(graph, _compared_in_tiles(crowded, graph, components, search, scratch))
-                components = connected_components(stack(spanning), "id", scratch)
+            for crowded in crowds:
+                if not crowded.isEmpty():
+                    graph = absorbed(graph, _compared_in_tiles(crowded, graph, components, search, scratch))
+                    components = connected_components(stack(spanning), "id", scratch)
             counted = scratch.table(_link_counts(graph, components, search, scratch))
             if (recall := _audit(counted, search, attempt)) >= search.recall:
                 break
@@ -111,10 +125,32 @@ def _usable(vectors: DataFrame, within: str | None) -> DataFrame:
     return summarize(rows, ["vec_id"], point=point).select("vec_id", "point.*")
 
 
-def _cells(points: DataFrame, search: Descent, attempt: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _listed_links(graph: DataFrame) -> tuple[int, int]:
+    """The links in all lists, and in those that are not saturated."""
+    return graph.selectExpr("coalesce(sum(links), 0)", "coalesce(sum(IF(saturated, 0, links)), 0)").first()
+
+
+def _bits(search: Descent, sizes: np.ndarray) -> np.ndarray:
+    """The hyperplanes per projection for spaces of some sizes. They are of no use without a positive threshold."""
+    most = _MAX_BITS if search.threshold > 0 else 0
+    return np.clip(np.ceil(np.log2(sizes / search.cell_size)), 0, most).astype(np.int64)
+
+
+def _projections(search: Descent, attempt: int, sizes: np.ndarray) -> np.ndarray:
+    """The projections for spaces of some sizes. A hyperplane parts two vectors with a chance of their angle over pi."""
+    counts = np.full(len(sizes), search.projections or 1)
+    if search.projections is None:
+        together = (1 - np.arccos(np.clip(search.threshold, 0, 1)) / np.pi) ** _bits(search, sizes)
+        counts[together < 1] = np.ceil(np.log(search.max_miss) / np.log1p(-together[together < 1]))
+    return counts << max(attempt - 1, 0)
+
+
+def _cells(
+    sized: DataFrame, search: Descent, attempt: int, numbers: tuple[int, ...], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """Pools of vectors on the same side of some random hyperplanes, and the members of cells dealt into several."""
-    sized = points.join(scratch.table(summarize(points, ["space"], size="count(1)")), "space")
-    members = scratch.table(map_stream(sized, partial(_project, search, attempt), "id long, cells array<long>"))
+    project = partial(_project, search, attempt, numbers)
+    members = scratch.table(map_stream(sized, project, "id long, cells array<long>"))
     members = members.selectExpr("id", "explode(cells) AS cell")
     parts = summarize(members, ["cell"], parts=f"bigint(ceil(count(1) / {2 * search.cell_size}))").where("parts > 1")
     pool = "xxhash64(cell, pmod(xxhash64(cell, id), coalesce(parts, 1))) AS pool"
@@ -202,16 +238,23 @@ def _link_counts(graph: DataFrame, components: DataFrame, search: Descent, scrat
 
 
 def _audit(counted: DataFrame, search: Descent, attempt: int) -> float:
-    """The mean share of its true links that a sampled vector has; 1 if none of them has any."""
+    """The mean share of its true links that a sampled vector has; 1 if none of them has any.
+
+    Saturated vectors would hide what the others miss, so each kind has its own sample and the lower mean counts.
+    """
     lot = F.xxhash64("id", F.lit(search.seed + attempt))
-    sample = drawn(counted, search.audit_size, lot).select("id", "space", "vector", "links").toArrow()
+    sample = stack([drawn(counted.where(kind), search.audit_size, lot) for kind in ("saturated", "NOT saturated")])
+    sample = sample.select("id", "space", "vector", "links", "saturated").toArrow()
     if not sample.num_rows:
         return 1.0
     shared = counted.sparkSession.sparkContext.broadcast(sample.combine_chunks().to_batches()[0])
     partial_counts = map_stream(counted, partial(_count_by_force, shared, search.threshold), "row long, links long")
     exact = partial_counts.groupBy("row").sum("links").collect()
     shared.destroy()
-    return float(np.mean([sample["links"][row].as_py() / links for row, links in exact] or [1.0]))
+    shares = {True: [], False: []}
+    for row, links in sorted(exact):
+        shares[sample["saturated"][row].as_py()].append(sample["links"][row].as_py() / links)
+    return min(float(np.mean(own or [1.0])) for own in shares.values())
 
 
 def _unit_vectors(rows: pa.RecordBatch, chosen: np.ndarray) -> np.ndarray:
@@ -221,21 +264,21 @@ def _unit_vectors(rows: pa.RecordBatch, chosen: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def _project(search: Descent, attempt: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    count = search.projections << max(attempt - 1, 0)
+def _project(
+    search: Descent, attempt: int, numbers: tuple[int, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for rows in batches:
-        lengths = rows["vector"].value_lengths().to_numpy()
-        bits = np.clip(np.ceil(np.log2(values(rows, "size") / search.cell_size)), 0, _MAX_BITS).astype(np.int64)
-        cells = np.empty((rows.num_rows, count), np.uint64)
+        lengths, sizes = rows["vector"].value_lengths().to_numpy(), values(rows, "size")
+        bits, wanted = _bits(search, sizes), _projections(search, attempt, sizes)[:, None] > numbers
+        cells = np.empty(wanted.shape, np.uint64)
         for length in np.unique(lengths):
             chosen = np.flatnonzero(lengths == length)
             vectors, spaces = _unit_vectors(rows, chosen), values(rows, "space")[chosen]
-            for number in range(count):
+            for place, number in enumerate(numbers):
                 planes = np.random.default_rng([search.seed, attempt, number]).standard_normal((length, _MAX_BITS))
                 sides = (vectors @ planes > 0) @ (1 << np.arange(_MAX_BITS))
-                cells[chosen, number] = mix(spaces + number) ^ mix(sides % (1 << bits[chosen]))
-        offsets = np.arange(rows.num_rows + 1) * count
-        yield {"id": rows["id"], "cells": list_array(offsets, cells.view(np.int64).ravel())}
+                cells[chosen, place] = mix(spaces + number) ^ mix(sides % (1 << bits[chosen]))
+        yield {"id": rows["id"], "cells": list_array(offsets_of(wanted.sum(axis=1)), cells.view(np.int64)[wanted])}
 
 
 def _compare(search: Descent, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
