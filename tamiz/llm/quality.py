@@ -36,6 +36,8 @@ class QualityLimits:
     max_line_share: float = 0.005
     # A document is depleted if its remaining lines hold less than this share of its lines' characters.
     min_kept_share: float = 0.3
+    # A line in more documents of its host than this goes however large the host is.
+    max_line_documents_any_host: int = 100
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -108,9 +110,11 @@ def _frequent_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.table(derive(lines, chars="length(line)", line=f"xxhash64({normalised})"))
         counts = summarize(lines, ["host", "line"], documents="count(DISTINCT doc_id)")
-        common = scratch.table(counts.where(f"documents > {limits.max_line_documents}"))
+        widespread = f"documents > {limits.max_line_documents_any_host}"
+        common = scratch.table(counts.where(f"documents > {limits.max_line_documents} OR {widespread}"))
         hosts = scratch.table(summarize(docs, ["host"], host_documents="count(DISTINCT doc_id)"))
-        frequent = common.join(hosts, "host").where(f"documents > {limits.max_line_share} * host_documents")
+        over_share = f"documents > {limits.max_line_share} * host_documents"
+        frequent = common.join(hosts, "host").where(f"{over_share} OR {widespread}")
         removed = lines.join(scratch.table(frequent.select("host", "line")), ["host", "line"], "left_semi")
         per_document = summarize(removed, _DOCUMENT, lines="sort_array(collect_set(struct(number, chars)))")
         chars = "aggregate(lines.chars, 0L, (total, chars) -> total + chars)"

@@ -54,6 +54,16 @@ def test_lines_go_only_where_their_own_host_repeats_them(spark):
     assert lenient.where("size(removed_lines) > 0").isEmpty()
 
 
+def test_a_large_host_loses_lines_that_are_a_small_share_of_it(spark):
+    text = f"CASE WHEN id < 101 THEN '{prose(1, 30)}' WHEN id < 201 THEN '{prose(2, 30)}' END AS text"
+    docs = spark.range(25_000).selectExpr("id AS doc_id", text, "'shop' AS source")
+    result = apply_quality_rules(docs).where("n_words > 0")
+    assert rows_of(result, "doc_id", "removed_lines", "depleted") == [
+        *((n, [0], True) for n in range(101)),
+        *((n, [], False) for n in range(101, 201)),
+    ]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
 
