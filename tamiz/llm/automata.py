@@ -8,8 +8,9 @@ prefixes are learned.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 from math import log, sqrt
 
 import numpy as np
@@ -24,6 +25,8 @@ _CLASS_OF = np.array([number for number, members in enumerate([*CLASSES, "$"]) f
 _SYMBOL_OF = np.array([ALPHABET.find(chr(byte)) for byte in range(256)])
 # The count lent to a class of characters that a state has never emitted.
 _UNSEEN = 0.01
+# Tokens are read side by side for this many characters; the few longer ones are finished one by one.
+_JOINT_STEPS = 512
 
 
 def symbols(tokens: Texts) -> np.ndarray:
@@ -42,13 +45,31 @@ class Automaton:
         """The base-2 log probability of each whole token."""
         coded, lengths = symbols(tokens), np.diff(tokens.offsets)
         states, total = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
-        for place in range(lengths.max(initial=0)):
+        for place in range(min(lengths.max(initial=0), _JOINT_STEPS)):
             going = np.flatnonzero(lengths > place)
             step = states[going], coded[tokens.offsets[going] + place]
             total[going] += self.log_probability[step]
             states[going] = self.successor[step]
+        successor = self.successor.tolist()
+        for token in np.flatnonzero(lengths > _JOINT_STEPS):
+            rest = coded[tokens.offsets[token] + _JOINT_STEPS : tokens.offsets[token + 1]]
+            walk = accumulate(rest.tolist(), lambda state, symbol: successor[state][symbol], initial=states[token])
+            *visited, states[token] = walk
+            total[token] += self.log_probability[visited, rest].sum()
         return total + self.log_probability[states, END]
 
+    def prefixes(
+        self, coded: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the starts of the ranges of symbols that reach it, and those prefixes' log likelihoods."""
+        length, states, total = 0, np.zeros(len(starts), np.int64), np.zeros(len(starts))
+        while len(starts):
+            step, length = (states, coded[starts + length]), length + 1
+            states, total = self.successor[step], total + self.log_probability[step]
+            yield length, starts, total + self.log_probability[states, END]
+            going = starts + length < stops
+            starts, stops, states, total = starts[going], stops[going], states[going], total[going]
+
 
 @dataclass(eq=False)
 class _State:

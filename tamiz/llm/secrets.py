@@ -1,8 +1,9 @@
 """Finding and redacting secrets, by fixed rules and by credential formats learned from examples.
 
 The rules find credentials where the context gives them away. Each kind of credential then yields a
-probabilistic automaton (see `automata`), which finds the same format without that context: every long
-token of the corpus is scored by how much likelier a format makes it than the corpus's other tokens do.
+probabilistic automaton (see `automata`), which finds the same format without that context: every token
+of the corpus, and every stretch of it between separators, is scored by how much likelier a format makes
+it than the corpus's other tokens do.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions import sql
-from tamiz.llm.arrays import owners
 from tamiz.llm.automata import ALPHABET, END, Automaton, infer_automaton, symbols
 from tamiz.llm.tasks import Columns, identified, map_stream, text_function, text_portions, within_draw
 from tamiz.llm.texts import Texts
@@ -44,13 +44,18 @@ RULES = (
 LEARNED = "learned"
 REDACTION = "[REDACTED]"
 
-# A token is a longest run of the automata's alphabet. Formats are learned for tokens of these lengths.
-MIN_TOKEN, MAX_TOKEN = 16, 512
+# A token is a longest run of the automata's alphabet, if it is as long as the shortest secret of any rule.
+MIN_TOKEN = min(rule.min_length for rule in RULES)
+# The longest example, and the longest stretch across separators. Whole tokens and single parts have no limit.
+MAX_STRETCH = 512
+# Shorter examples are mostly passwords. They get a format of their own, so that they do not blur that of the keys.
+_KEY_LENGTH = 16
 
 # A token of a format may be less likely than the least likely example by this many bits per character.
 _SLACK_BITS = 0.25
 _KINDS = [*(rule.kind for rule in RULES), LEARNED]
 _IN_TOKEN = np.isin(np.arange(256), list(ALPHABET.encode()))
+_IN_PART = _IN_TOKEN & ~np.isin(np.arange(256), list(b"+/_-"))
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -70,6 +75,12 @@ class Format:
     shortest: int
     longest: int
     min_rate: float
+    # The rate for characters beyond the longest example, which no fixed prefix makes likelier.
+    tail_rate: float
+
+    def floor(self, lengths: np.ndarray) -> np.ndarray:
+        """The least log likelihood with which tokens of some lengths fit."""
+        return self.min_rate * lengths + (self.tail_rate - self.min_rate) * np.maximum(lengths - self.longest, 0)
 
 
 @dataclass(frozen=True)
@@ -80,16 +91,43 @@ class SecretModel:
     ordinary: np.ndarray
     min_bits: float
 
-    def evidence(self, tokens: Texts) -> np.ndarray:
-        """For each token, by how many bits its best format beats ordinary text; -inf if it fits none."""
-        lengths, best = np.diff(tokens.offsets), np.full(len(tokens.offsets) - 1, -np.inf)
+    def finds(self, tokens: Texts) -> list[list[int]]:
+        """The byte ranges in which a format beats ordinary text by `min_bits`, best first; they may overlap.
+
+        Those of a length that their format's examples span come first, longest first, and the others by evidence.
+        """
+        coded = symbols(tokens)
+        if not (fitting := list(self._fitting(tokens, coded))):
+            return []
+        starts, ends, likelihood, usual = map(np.concatenate, zip(*fitting, strict=True))
+        inner = np.append(0, np.cumsum(self.ordinary[coded[:-1], coded[1:]]))
+        edges = self.ordinary[END, coded[starts]] + self.ordinary[coded[ends - 1], END]
+        evidence = likelihood - (edges + inner[ends - 1] - inner[starts])
+        order = np.lexsort((starts, -evidence.round(4), (starts - ends) * usual))
+        return np.column_stack([starts, ends])[order[evidence[order] >= self.min_bits]].tolist()
+
+    def _fitting(self, tokens: Texts, coded: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Start, end and log likelihood of the stretches that fit a format, and whether their length is usual."""
+        parts = tokens.runs(_IN_PART.take(tokens.data))
+        opens, closes = np.zeros((2, len(coded) + 1), bool)
+        opens[parts.starts] = opens[tokens.offsets[:-1]] = closes[parts.ends] = closes[tokens.offsets[1:]] = True
+        firsts = np.flatnonzero(opens)
+        stops = np.minimum(tokens.offsets[np.searchsorted(tokens.offsets, firsts, "right")], firsts + MAX_STRETCH)
+        whole = np.hstack([[parts.starts, parts.ends], [tokens.offsets[:-1], tokens.offsets[1:]]])
+        long = np.unique(whole[:, whole[1] - whole[0] > MAX_STRETCH], axis=1)
+
+        def scored(automaton: Automaton) -> Iterator[tuple[np.ndarray, ...]]:
+            yield *long, automaton.log_likelihood(tokens.excerpts(*long))
+            for length, starts, likelihood in automaton.prefixes(coded, firsts, stops):
+                if length >= MIN_TOKEN:
+                    closed = closes[starts + length]
+                    yield starts[closed], starts[closed] + length, likelihood[closed]
+
         for known in self.formats.values():
-            sized = np.flatnonzero((lengths >= known.shortest) & (lengths <= known.longest))
-            fitting = tokens.excerpts(tokens.offsets[sized], tokens.offsets[sized + 1])
-            likelihood = known.automaton.log_likelihood(fitting)
-            likelihood[likelihood < known.min_rate * lengths[sized]] = -np.inf
-            best[sized] = np.maximum(best[sized], likelihood)
-        return best - np.bincount(owners(lengths + 1), self.ordinary.ravel()[_pairs(tokens)], len(lengths))
+            for starts, ends, likelihood in scored(known.automaton):
+                if (fits := likelihood >= known.floor(ends - starts)).any():
+                    usual = (ends - starts >= known.shortest) & (ends - starts <= known.longest)
+                    yield starts[fits], ends[fits], likelihood[fits], usual[fits]
 
 
 def learn_formats(
@@ -117,7 +155,7 @@ def learn_formats(
         if credentials is not None:
             labelled = labelled.union(credentials.select("kind", "credential"))
         runs = F.explode(F.split("credential", f"[^{re.escape(ALPHABET)}]+")).alias("token")
-        tokens = labelled.dropna().select("kind", runs).where(F.length("token").between(MIN_TOKEN, MAX_TOKEN))
+        tokens = labelled.dropna().select("kind", runs).where(F.length("token").between(MIN_TOKEN, MAX_STRETCH))
         examples = _examples(scratch.table(tokens.distinct()), max_examples, max_formats)
     counts = counts.reshape(END + 1, END + 1)
     formats = {kind: _fit_format(tokens) for kind, tokens in examples.items()}
@@ -142,9 +180,11 @@ def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def _examples(tokens: DataFrame, max_examples: int, max_formats: int) -> dict[str, list[str]]:
-    totals = dict(tokens.groupBy("kind").count().take(max_formats + 1))
-    if len(totals) > max_formats:
+    name = F.when(F.length("token") < _KEY_LENGTH, F.concat("kind", F.lit(" (short)"))).otherwise(F.col("kind"))
+    sizes = tokens.groupBy("kind", name.alias("name")).count().take(2 * max_formats + 1)
+    if len({kind for kind, _, _ in sizes}) > max_formats:
         raise ValueError(f"the credentials are of more than {max_formats} kinds")
+    tokens, totals = tokens.withColumn("kind", name), {named: total for _, named, total in sizes}
     lot, examples = F.xxhash64("token"), {kind: [] for kind in sorted(totals)}
     lowest = tokens.where(within_draw(lot, max_examples, F.expr(sql.mapped("kind", totals, 0))))
     for _, token, kind in sorted(lowest.select(lot, "token", "kind").collect()):
@@ -155,7 +195,9 @@ def _examples(tokens: DataFrame, max_examples: int, max_formats: int) -> dict[st
 def _fit_format(examples: list[str]) -> Format:
     automaton, lengths = infer_automaton(examples), np.array([len(example) for example in examples])
     rates = automaton.log_likelihood(Texts.of(pa.array(examples))) / lengths
-    return Format(automaton, int(lengths.min()), int(lengths.max()), float(rates.min()) - _SLACK_BITS)
+    last_state = automaton.log_probability[automaton.log_probability[:, END].argmax()]
+    min_rate, tail_rate = float(rates.min()), float(min(rates.min(), np.exp2(last_state) @ last_state))
+    return Format(automaton, int(lengths.min()), int(lengths.max()), min_rate - _SLACK_BITS, tail_rate - _SLACK_BITS)
 
 
 def _pairs(tokens: Texts) -> np.ndarray:
@@ -165,7 +207,7 @@ def _pairs(tokens: Texts) -> np.ndarray:
 
 
 class _Scan:
-    """What the rules find in some texts, and the long tokens that lie within no such find."""
+    """What the rules find in some texts, and the tokens that lie within no such find."""
 
     def __init__(self, column: pa.Array) -> None:
         self.texts = texts = Texts.of(column)
@@ -191,10 +233,22 @@ class _Scan:
 
     def all_finds(self, model: SecretModel) -> Iterator[tuple[int, bytes, list[_Find]]]:
         """The number and content of each text with secrets, and its sorted finds, learned ones included."""
-        for token in np.flatnonzero(model.evidence(self.tokens) >= model.min_bits):
-            row = int(np.searchsorted(self.texts.offsets, self.starts[token], "right")) - 1
-            base = self.texts.offsets[row]
-            self.finds.setdefault(row, []).append(_Find(self.starts[token] - base, len(RULES), self.ends[token] - base))
+        taken = np.zeros(len(self.tokens.data), bool)
+        # For each byte, the furthest end of the rules' finds that cover it.
+        covered = np.zeros(len(self.texts.data), np.int64)
+        for row, finds in self.finds.items():
+            for find in sorted(finds, key=lambda find: find.end):
+                covered[self.texts.offsets[row] :][find.start : find.end] = find.end
+        for first, stop in model.finds(self.tokens):
+            if taken[first:stop].any():
+                continue
+            taken[first:stop] = True
+            token = np.searchsorted(self.tokens.offsets, first, "right") - 1
+            place = self.starts[token] + first - self.tokens.offsets[token]
+            row = int(np.searchsorted(self.texts.offsets, place, "right")) - 1
+            start = place - self.texts.offsets[row]
+            if (end := start + stop - first) > covered[place]:
+                self.finds.setdefault(row, []).append(_Find(start, len(RULES), end))
         for row, finds in self.finds.items():
             yield row, self.text(row), sorted(finds)
 

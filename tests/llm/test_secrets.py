@@ -75,6 +75,25 @@ def test_learned_formats_find_credentials_without_their_context(spark):
     assert set(rows_of(redact_secrets(docs, model).where("doc_id BETWEEN 100 AND 199"), "text")) == {("é [REDACTED].",)}
 
 
+def test_learned_formats_are_found_at_other_lengths_and_within_longer_runs(spark):
+    # The keys and the address are made up for the test.
+    assigned = [f"token = xq_{made_up(n, 30)} secret: ZZ-{made_up(n, 8, string.digits)}" for n in range(100)]
+    taught = [(n, f"{prose(n, 30, 10**9)} {text}") for n, text in enumerate(assigned)]
+    cases = [
+        ("é https://example.org/hooks/", f"xq_{made_up(500, 30)}", "/status"),
+        ("key_", f"xq_{made_up(501, 30)}", ""),
+        ("path/" * 200, f"xq_{made_up(502, 30)}", "/path" * 200),
+        *(("see ", f"xq_{made_up(503, length)}", ".") for length in (24, 45, 2000)),
+        ("see ", f"ZZ-{made_up(504, 8, string.digits)}", "."),
+    ]
+    model = learn_formats(documents(spark, taught))
+    docs = documents(spark, [*enumerate(map("".join, cases)), (99, prose(999, 2000, 10**9))])
+    spans = [[("learned", len(before), len(before + key))] for before, key, _ in cases]
+    assert rows_of(find_secrets(docs, model)) == [*enumerate(spans), (99, [])]
+    redacted = rows_of(redact_secrets(docs, model).where("doc_id < 99"), "doc_id", "text")
+    assert redacted == [(n, f"{before}[REDACTED]{after}") for n, (before, _, after) in enumerate(cases)]
+
+
 def test_redaction_keeps_rows_and_columns_and_leaves_nothing_to_find(spark):
     leaky = f'né token="{"a1" * 20}" or x{"b2" * 12}!'
     docs = documents(spark, [(1, leaky), (2, None), (3, ""), (None, "all is well")])
