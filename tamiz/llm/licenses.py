@@ -24,7 +24,7 @@ from tamiz.llm.license_texts import TEMPLATES, Template
 from tamiz.llm.tasks import identified, text_function
 from tamiz.llm.texts import Texts
 
-# This many words in a row that are foreign to a template end the passage that may match it.
+# This many words in a row that are foreign to a template end a passage. A grant may span several, a name only one.
 MAX_GAP = 30
 
 _MATCH = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
@@ -39,6 +39,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     (`license`, `coverage`, `start`, `end`) in code points, ends exclusive, best first. Of overlapping
     matches the one with the most aligned less missing words stays; ties go to the earlier passage and
     then to the earlier template. Null and empty texts have no matches.
+
+    A grant may be interrupted by any number of foreign words, and other matches may lie in its gaps of
+    `MAX_GAP` words or more. A name, which is a template whose words are all required, ends at such a gap.
     """
     kind = "array<struct<license: string, coverage: double, start: long, end: long>>"
     scan = text_function(partial(_scan, _Library(templates, min_coverage)), kind)
@@ -88,13 +91,14 @@ def _longest_increasing(pairs: list[Pair]) -> list[Pair]:
 
 
 class _Match(NamedTuple):
-    """Sorts best first. `first` and `last` are word numbers."""
+    """Sorts best first. `first` and `last` are word numbers, as are the ends of the `parts` between long gaps."""
 
     demerit: int
     first: int
     template: int
     last: int
     coverage: float
+    parts: list[Pair]
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -114,13 +118,15 @@ class _Library:
         self.words = [words.tolist() for words in hashed]
         self.required = [set(_word_hashes(template.required).tolist()) for template in templates]
         self.needed = [ceil(round(min_coverage * len(words), 9)) for words in hashed]
-        self.pairs = np.unique(np.concatenate([chain(words, [0, 1]) for words in hashed]))
-        self.has_pair = np.array([np.isin(self.pairs, chain(words, [0, 1])) for words in hashed])
+        self.word_pairs = [chain(words, [0, 1]) for words in hashed]
+        self.pairs = np.unique(np.concatenate(self.word_pairs))
+        self.has_pair = np.array([np.isin(self.pairs, pairs) for pairs in self.word_pairs])
 
-    def matches(self, template: int, hashes: np.ndarray, start: int, stop: int) -> Iterator[_Match]:
-        """All matches in a passage. It is read in overlapping windows, so the work is linear in its length."""
+    def matches(self, template: int, hashes: np.ndarray, places: np.ndarray, reach: int = 2) -> Iterator[_Match]:
+        """All matches among the words at some places. Overlapping windows keep the work linear in their number."""
         words = self.words[template]
-        windows = [(at, min(at + 4 * len(words), stop)) for at in range(start, stop, 2 * len(words))]
+        step = reach * len(words)
+        windows = [(at, min(at + 2 * step, len(places))) for at in range(0, len(places), step)]
         while windows:
             start, stop = windows.pop()
             if stop - start < self.needed[template]:
@@ -132,9 +138,59 @@ class _Library:
             aligned = [(i, j) for i, j in pairs if (i - 1, j - 1) in known or (i + 1, j + 1) in known]
             first, last = start + (aligned or pairs)[0][0], start + (aligned or pairs)[-1][0]
             if len(aligned) >= self.needed[template] and self.required[template] <= {words[j] for _, j in aligned}:
-                yield _Match(len(words) - 2 * len(aligned), first, template, last, len(aligned) / len(words))
+                at = places[[start + i for i, _ in aligned]]
+                parts = [(part[0], part[-1]) for part in np.split(at, np.flatnonzero(np.diff(at) > MAX_GAP) + 1)]
+                yield _Match(len(words) - 2 * len(aligned), at[0], template, at[-1], len(aligned) / len(words), parts)
             windows += [(start, first), (last + 1, stop)]
 
+    def spread_matches(self, template: int, hashes: np.ndarray, hits: np.ndarray, known: list[_Match]) -> list[_Match]:
+        """The matches across gaps of any length, among one text's word pairs that lie between its `known` matches.
+
+        Each run of foreign words shrinks to one blank, and the windows double until one holds all that is left.
+        """
+        found, pending = [], [(free, 2) for free in _between(hits, known)]
+        while pending:
+            hits, reach = pending.pop()
+            if not self._may_match(template, hashes, hits):
+                continue
+            places = np.union1d(hits, hits + 1)
+            gaps = np.flatnonzero(np.diff(places) > 1) + 1
+            words, places = np.insert(hashes[places], gaps, 0), np.insert(places, gaps, -1)
+            found += (new := list(self.matches(template, words, places, reach)))
+            if 2 * reach * len(self.words[template]) < len(places):
+                pending += [(free, 2 * reach) for free in _between(hits, new)]
+        return found
+
+    def _may_match(self, template: int, hashes: np.ndarray, hits: np.ndarray) -> bool:
+        if 2 * len(hits) < self.needed[template]:
+            return False
+        words = hashes[hits[:, None] + [0, 1]].ravel()
+        present = np.flatnonzero(np.isin(self.word_pairs[template], chain(words, [0, 1])[::2]))
+        enough = len(np.union1d(present, present + 1)) >= self.needed[template]
+        return enough and self.required[template] <= set(words.tolist())
+
+
+def _between(hits: np.ndarray, matches: list[_Match]) -> Iterator[np.ndarray]:
+    """The word pairs before, between and after some matches."""
+    done = 0
+    for first, last in sorted((match.first, match.last) for match in matches):
+        yield hits[done : np.searchsorted(hits, first - 1)]
+        done = max(done, np.searchsorted(hits, last + 1))
+    yield hits[done:]
+
+
+def _disjoint(matches: list[_Match], taken: np.ndarray) -> list[_Match]:
+    """The best of overlapping matches. `taken` has a clear flag for each word, and is left so."""
+    kept = []
+    for match in sorted(matches):
+        if not any(taken[first : last + 1].any() for first, last in match.parts):
+            kept.append(match)
+            for first, last in match.parts:
+                taken[first : last + 1] = True
+    for match in kept:
+        taken[match.first : match.last + 1] = False
+    return kept
+
 
 def _scan(library: _Library, column: pa.Array) -> pa.Array:
     texts = Texts.of(column).lowered()
@@ -146,28 +202,42 @@ def _scan(library: _Library, column: pa.Array) -> pa.Array:
     within = hits + 1 < terms.offsets[rows + 1]
 
     found: dict[int, list[_Match]] = {}
+    spread: dict[int, list[_Match]] = {}
     for template, own in enumerate(library.has_pair[:, pairs[hits]] & within):
-        for row, start, stop in _passages(hits[own], rows[own], library.needed[template]):
-            found.setdefault(row, []).extend(library.matches(template, hashes, start, stop))
+        own_hits, own_rows, needed = hits[own], rows[own], library.needed[template]
+        for row, start, stop in _passages(own_hits, own_rows, needed, MAX_GAP):
+            found.setdefault(row, []).extend(library.matches(template, hashes[start:stop], np.arange(start, stop)))
+        if library.required[template].issuperset(library.words[template]):
+            continue
+        for row, start, stop in _passages(own_hits, own_rows, needed, len(hashes)):
+            known = [match for match in found.setdefault(row, []) if match.template == template]
+            in_text = own_hits[slice(*np.searchsorted(own_hits, [start, stop - 1]))]
+            spread.setdefault(row, []).extend(library.spread_matches(template, hashes, in_text, known))
 
     results, taken = [[] for _ in range(len(column))], np.zeros(len(hashes), bool)
     for row, matches in found.items():
         begin, end = texts.offsets[row : row + 2]
         character_starts = begin + np.flatnonzero(texts.data[begin:end] >> 6 != 0b10)
-        for match in sorted(matches):
-            if not taken[match.first : match.last + 1].any():
-                taken[match.first : match.last + 1] = True
-                span = np.searchsorted(character_starts, [terms.starts[match.first], terms.ends[match.last]])
-                results[row].append((library.licenses[match.template], match.coverage, *span.tolist()))
+        kept = _disjoint(matches, taken)
+        if spread.get(row):
+            kept = _disjoint(kept + [match for match in spread[row] if not _borrows(match, kept)], taken)
+        for match in kept:
+            span = np.searchsorted(character_starts, [terms.starts[match.first], terms.ends[match.last]])
+            results[row].append((library.licenses[match.template], match.coverage, *span.tolist()))
     return pa.array(results, pa.list_(_MATCH))
 
 
-def _passages(hits: np.ndarray, rows: np.ndarray, needed: int) -> list[list[int]]:
+def _borrows(match: _Match, others: list[_Match]) -> bool:
+    """Whether a match begins or ends in the middle of another, as one pieced together from two notices does."""
+    return any(other.first < match.first <= other.last or other.first <= match.last < other.last for other in others)
+
+
+def _passages(hits: np.ndarray, rows: np.ndarray, needed: int, max_gap: int) -> list[list[int]]:
     """Row, start and stop of the clusters of a template's word pairs that hold enough words to match it."""
     if 2 * len(hits) < needed:
         return []
     steps = np.diff(hits, prepend=hits[0])
-    begins = changes(rows) | (steps >= MAX_GAP + 2)
+    begins = changes(rows) | (steps >= max_gap + 2)
     firsts = np.flatnonzero(begins)
     enough = np.add.reduceat(np.where(begins, 2, np.minimum(steps, 2)), firsts) >= needed
     return np.column_stack([rows[firsts], hits[firsts], np.maximum.reduceat(hits, firsts) + 2])[enough].tolist()

@@ -44,7 +44,24 @@ def test_coverage_counts_the_template_words_that_survive_edits(spark):
         f"one two three four five {prose(0, 40)} six seven eight nine ten",
     ]
     found = scan_licenses(documents(spark, list(enumerate(texts))), [template])
-    assert rows_of(found) == [(0, [("Counting", 0.9, 3, len(texts[0]) - 1)]), (1, []), (2, []), (3, []), (4, [])]
+    edited, interrupted = ("Counting", 0.9, 3, len(texts[0]) - 1), ("Counting", 1.0, 0, len(texts[4]))
+    assert rows_of(found) == [(0, [edited]), (1, []), (2, []), (3, []), (4, [interrupted])]
+
+
+def test_a_grant_is_found_across_a_gap_of_any_length_but_a_name_is_not(spark):
+    # The interrupted licence texts are made up for the test.
+    texts, wanted = [f"Apache License {prose(0, 40)} Version 2.0"], [([], [])]
+    for grant in (template for template in TEMPLATES if template.required != template.text):
+        words = grant.text.split()
+        head, tail = " ".join(words[: len(words) // 2]), " ".join(words[len(words) // 2 :])
+        for gap in prose(1, 30), prose(2, 5000), "friends of the family, " * 300 + "thanks":
+            texts.append(f"{head} {gap} {tail}")
+            wanted.append(([grant.license], [1.0]))
+        texts.append(f"{head} {prose(3, 40)} All rights reserved. {tail} {prose(4, 40)} {grant.text}")
+        wanted.append(([grant.license, grant.license, RESERVED], [1.0] * 3))
+    found = scan_licenses(documents(spark, list(enumerate(texts))))
+    found = found.selectExpr("doc_id", "matches.license", "matches.coverage")
+    assert rows_of(found) == [(n, *row) for n, row in enumerate(wanted)]
 
 
 def test_odd_long_and_repetitive_texts(spark):
