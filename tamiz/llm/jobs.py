@@ -65,7 +65,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate each document's secrets, by the rules and by the formats learned from their finds."""
     docs = read_table(spark, data_dir)
     by_rule = f"filter(secrets, span -> span.kind != '{LEARNED}')"
-    return find_secrets(docs, learn_formats(docs)).selectExpr(
+    return find_secrets(docs, learn_formats(docs), whole_matches=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in RULES),
         f"sha2({_listed(by_rule, 'kind')}, 256) AS base_sha256",

@@ -65,6 +65,8 @@ class _Find(NamedTuple):
     start: int
     kind: int
     end: int
+    # The bytes that a rule matched before the secret, such as the keyword of an assignment.
+    lead: int = 0
 
 
 @dataclass(frozen=True)
@@ -163,14 +165,14 @@ def learn_formats(
     return SecretModel(formats, np.log2(np.maximum(counts - 1, 1) / counts.sum(axis=1, keepdims=True)), min_bits)
 
 
-def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """`doc_id` and `secrets`: (`kind`, `start`, `end`) in code points, ends exclusive, for every input row.
 
     Spans are sorted by start, and ties by the order of `RULES`, with learned ones last. The span of an
-    assignment is its value. Spans of different kinds may overlap, but a learned one never lies within
-    another. Null and empty texts have none.
+    assignment is its value; with `whole_matches` it starts at the keyword. Spans of different kinds may
+    overlap, but a learned one never lies within another secret. Null and empty texts have none.
     """
-    spans = text_function(partial(_spans, model), "array<struct<kind: string, start: long, end: long>>")
+    spans = text_function(partial(_spans, model, whole_matches), "array<struct<kind: string, start: long, end: long>>")
     return identified(docs).select("doc_id", spans("text").alias("secrets"))
 
 
@@ -222,7 +224,7 @@ class _Scan:
                 for match in re.finditer(rule.pattern.encode(), self.text(row)):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_length:
-                        self.finds.setdefault(row, []).append(_Find(start, kind, end))
+                        self.finds.setdefault(row, []).append(_Find(start, kind, end, start - match.start()))
                         base = texts.offsets[row]
                         free[np.searchsorted(starts, base + start) : np.searchsorted(ends, base + end, "right")] = False
         self.starts, self.ends = starts[free], ends[free]
@@ -269,9 +271,10 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield {"kind": [None] * len(pairs), "credential": [None] * len(pairs), "pair": pairs, "seen": seen[pairs]}
 
 
-def _spans(model: SecretModel, column: pa.Array) -> pa.Array:
+def _spans(model: SecretModel, whole_matches: bool, column: pa.Array) -> pa.Array:
     spans = [[]] * len(column)
-    for row, text, finds in _Scan(column).all_finds(model):
+    for row, text, secrets in _Scan(column).all_finds(model):
+        finds = sorted(_Find(s.start - s.lead, s.kind, s.end) for s in secrets) if whole_matches else secrets
         character_starts = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 != 0b10)
         places = np.searchsorted(character_starts, [(find.start, find.end) for find in finds]).tolist()
         spans[row] = [(_KINDS[find.kind], *place) for find, place in zip(finds, places, strict=True)]

@@ -20,9 +20,9 @@ ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']
 PLAIN_RULES = {"assign": (ASSIGNMENT, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
 
 
-def by_plain_rules(text):
+def by_plain_rules(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -113,8 +113,18 @@ def test_an_empty_table_teaches_no_format(spark):
 def test_the_job_counts_and_digests_the_spans(spark, sample):
     wanted = []
     for doc_id, text in rows_of(jobs.read_table(spark, sample), "doc_id", "text"):
-        spans = by_plain_rules(text)
+        spans = by_plain_rules(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         wanted.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert rows_of(jobs.secret_scan(spark, sample)) == wanted
+
+
+def test_the_job_locates_an_assignment_from_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = [f"🙂 Token = '{'a1' * 12}'", f"api_key:AKIA{'Z' * 16} secret=short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    wanted = [(0, 1, 0, 1, "assign:2:35,hex:11:35"), (1, 1, 1, 0, "assign:0:28,access:8:28"), (2, 0, 0, 0, "")]
+    assert rows_of(jobs.secret_scan(spark, str(tmp_path))) == [
+        (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed) for *counts, listed in wanted
+    ]
