@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
 
 from tamiz.dictionary import KEY
 from tamiz.models import logistic, shards
@@ -144,6 +144,39 @@ def test_shards_are_averaged_after_a_bounded_number_of_steps(spark, dataset, mon
     assert held_out_area(model.score(dataset.held_out)) > 0.75
 
 
+def test_the_states_of_single_turns_are_not_collected(dataset, monkeypatch):
+    sizes = []
+
+    def measured(collect):
+        def collect_and_measure(rows):
+            collected = collect(rows)
+            sizes.append(len(cloudpickle.dumps(collected)))
+            return collected
+
+        return collect_and_measure
+
+    for kind, method in ((RDD, "collect"), (type(dataset.rows), "toArrow")):
+        monkeypatch.setattr(kind, method, measured(getattr(kind, method)))
+    model = train_network(dataset, replace(BRIEF, epochs=1), steps_per_average=2).model
+    assert 0 < sum(sizes) < 2 * Network.initial(model.architecture, seed=0).state.nbytes
+
+
+def test_a_shared_state_is_the_weighted_mean_even_if_its_cache_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(shards, "FAN_IN", 2)
+    monkeypatch.setattr(shards, "MAX_CHAINED_PASSES", 2)
+    rows = spark.range(30, numPartitions=5).selectExpr("id", "id DIV 10 AS turn")
+
+    def add_mean(state, batches):
+        ids = np.concatenate([batch["id"] for batch in batches])
+        return np.array([len(ids), ids.sum()], float), state + ids.mean()
+
+    with shards.AveragingShards(rows, "turn", np.zeros(1, np.float32)) as held:
+        for turn in range(3):
+            assert held.sum(add_mean, f"turn = {turn}").tolist() == [10, 45 + 100 * turn]
+            held._shared.unpersist(blocking=True)
+        assert held.fetch_state().tolist() == [4.5 + 14.5 + 24.5]
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps(Network.initial(SMALL, seed=1).logits)
     program = "import numpy, pickle, sys; print(len(pickle.load(sys.stdin.buffer)(numpy.ones((3, 4)))))"
