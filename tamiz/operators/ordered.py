@@ -23,6 +23,7 @@ from tamiz.sources.workspace import materialize
 SAMPLES_PER_SLICE = 16
 
 _UP_TO_ROW, _BEFORE_ROW, _WHOLE_GROUP = "CURRENT ROW", "1 PRECEDING", "UNBOUNDED FOLLOWING"
+_TIED_ROWS = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
 
@@ -170,6 +171,37 @@ def ordered(rows: DataFrame, group: Sequence[str], by: Sequence[str], descending
     return replace(unsliced, frame=found.slice(rows, by, descending), cuts=found)
 
 
+def with_mid_totals(rows: DataFrame, group: Sequence[str], by: str, /, **amounts: str) -> DataFrame:
+    """Add each amount's sum over the group's rows with a lower `by`, plus half its sum over those that tie.
+
+    The rows are shuffled once, and their ties need not be aggregated. A frequent value becomes a cut,
+    and the rows on a cut form a slice that many tasks share, as its totals alone give their result.
+    """
+    groups = ordered(rows, group, [by])
+
+    def local(amount: str, *partition: str) -> str:
+        window = f"PARTITION BY {names([*group, *partition])} ORDER BY {quote(by)}"
+        return f"sum({amount}) OVER ({window}) - sum({amount}) OVER ({window} {_TIED_ROWS}) / 2"
+
+    if not groups.sliced:
+        return derive(groups.frame, **{name: local(amount) for name, amount in amounts.items()})
+
+    with_cuts = groups.frame.join(F.broadcast(groups.cuts.table), groups.group, "left")
+    sliced = derive(with_cuts, _slice=f"2 * _slice - int(get(_cuts, _slice - 1) <=> struct({quote(by)}))").drop("_cuts")
+    on_cut = "_slice % 2 = 1"
+    sums = {name: f"sum({amount})" for name, amount in amounts.items()}
+    per_slice = summarize(sliced.where("_slice IS NOT NULL"), [*group, "_slice"], **sums)
+    upto = f"OVER (PARTITION BY {names(group)} ORDER BY _slice)"
+    before = {f"_carried_{name}": f"sum({name}) {upto} - {name} / IF({on_cut}, 2, 1)" for name in amounts}
+    carried = materialize(derive(per_slice, **before).drop(*amounts))
+
+    portion = f"IF({on_cut}, monotonically_increasing_id() DIV {task_rows(rows.sparkSession)}, 0)"
+    within = {name: f"IF({on_cut}, 0, {local(amount, '_slice', '_portion')})" for name, amount in amounts.items()}
+    totals = derive(derive(sliced, _portion=portion), **within).join(F.broadcast(carried), [*group, "_slice"], "left")
+    combined = {name: f"{name} + coalesce(_carried_{name}, 0)" for name in amounts}
+    return derive(totals, **combined).drop("_slice", "_portion", *before)
+
+
 def _cuts(rows: DataFrame, group: list[str], by: list[str], slice_rows: int) -> DataFrame:
     """The sorted cut points of each large group; about MAX_PIECES in all at most."""
     sample = rows.select(*group, *by).sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tamiz.operators.correlation import rank_correlation_matrix
 from tamiz.operators.features import joined_flag_counts
 from tamiz.operators.lookup import lookup
-from tamiz.operators.ordered import earlier, ordered, overall, running
+from tamiz.operators.ordered import earlier, ordered, overall, running, with_mid_totals
 from tamiz.operators.sizing import is_small
 from tamiz.session import settings
 from tamiz.sources.inputs import read_scores
@@ -46,6 +47,25 @@ def test_no_slice_is_much_larger_than_a_task_may_take(spark, skewed):
         assert slices.agg(F.max("count")).first()[0] < 300
 
 
+def test_mid_totals_are_exact_and_many_tasks_share_a_frequent_value(spark):
+    rows = spark.range(3_000).selectExpr("id", "nullif(id % 2, 1) AS g", "double(IF(id % 3 = 0, id % 101, 50)) AS x")
+    expected = rows.toPandas().sort_values("id").groupby("g", dropna=False).x.rank() - 0.5
+    with treated_as_large(spark, task_rows=50), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ranked = with_mid_totals(rows, ["g"], "x", rank="1").withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(ranked.sort_values("id")["rank"]) == list(expected)
+    assert ranked.query("g == 0 and x == 50").task.value_counts().max() < 500
+
+
+@pytest.mark.parametrize("task_rows", [50, 1_000])
+def test_only_columns_with_many_values_are_sorted_to_rank_them(spark, task_rows):
+    rows = spark.range(600).selectExpr("id", "id % 2 AS a", "id DIV 100 AS b", "sqrt(id * id % 401) AS c")
+    rho = rows.toPandas().rank().corr()
+    with treated_as_large(spark, task_rows):
+        found = rank_correlation_matrix(rows, ["a", "b", "c"], "id")
+        assert ("Join" in physical_plan(found)) == (task_rows == 50)
+        assert rows_of(found) == [(a, b, pytest.approx(rho[a][b], abs=1e-12)) for a, b in ("ab", "ac", "bc")]
+
+
 def test_a_dimension_is_broadcast_once_it_is_measured_to_be_small(spark, skewed):
     dimension = spark.range(300).selectExpr("id AS g", "-id AS y")
     joined = lookup(skewed, dimension, ["g"])
