@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from tamiz.functions.sql import quote
 from tamiz.functions.stats import class_counts
 from tamiz.operators.correlation import rank_correlation, with_centred_rank
-from tamiz.operators.lookup import lookup
-from tamiz.operators.ordered import ordered, running
+from tamiz.operators.ordered import with_mid_totals
 from tamiz.operators.shaping import derive, summarize
 from tamiz.sources.workspace import materialize
 
@@ -37,17 +36,13 @@ def area_differences(scores: DataFrame, group: Sequence[str], key: str) -> DataF
     patients = summarize(scores, [*group, key, "label"], models="sort_array(collect_list(struct(modelo, score)))")
     pair = "struct(a.modelo AS modelo_a, b.modelo AS modelo_b, a.score AS score_a, b.score AS score_b)"
     pairs = f"flatten(transform(models, a -> transform(filter(models, b -> a.modelo < b.modelo), b -> {pair})))"
-    paired = placed = materialize(patients.selectExpr(*map(quote, group), "label", f"inline({pairs})"))
+    placed = patients.selectExpr(*map(quote, group), "label", f"inline({pairs})")
     group = [*group, "modelo_a", "modelo_b"]
     for side in "ab":
-        counts = summarize(paired, [*group, f"score_{side}"], **class_counts())
-        totals = ordered(counts, group, [f"score_{side}"]).totals(
-            negatives_upto=running("sum", "negatives"), positives_upto=running("sum", "positives")
-        )
+        totals = with_mid_totals(placed, group, f"score_{side}", _negatives="1 - label", _positives="label")
         # How many of the other class score lower, ties counting half. It is a placement up to scale and sign.
-        beaten = "IF(label = 1, negatives_upto - negatives / 2, positives_upto - positives / 2)"
-        looked_up = lookup(placed, totals.rows, [*group, f"score_{side}"], "inner")
-        placed = looked_up.selectExpr(*map(quote, placed.columns), f"{beaten} AS beaten_{side}")
+        beaten = {f"beaten_{side}": "IF(label = 1, _negatives, _positives)"}
+        placed = derive(totals, **beaten).drop(f"score_{side}", "_negatives", "_positives")
     sums = summarize(
         placed,
         group,
