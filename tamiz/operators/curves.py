@@ -9,16 +9,26 @@ from tamiz.functions.sql import quote
 from tamiz.functions.stats import ratio
 from tamiz.operators.ordered import OrderedGroups, ordered, overall, running
 from tamiz.operators.scores import score_counts
-from tamiz.operators.shaping import derive, summarize
+from tamiz.operators.shaping import derive, melt_levels, summarize
 
 FLAGGED_COUNTS = {"fp": running("sum", "negatives"), "tp": running("sum", "positives")}
 _CLASS_SIZES = {"all_negatives": overall("sum", "negatives"), "all_positives": overall("sum", "positives")}
 _IS_HIGHEST = "fp + tp = negatives + positives"
 
 
-def by_falling_score(scores: DataFrame, group: Sequence[str]) -> OrderedGroups:
-    """The class counts of each group's distinct scores, highest first."""
-    return ordered(score_counts(scores, group), group, ["score"], descending=True)
+def by_falling_score(scores: DataFrame, group: Sequence[str], subgroups: Sequence[str] = ()) -> OrderedGroups:
+    """The class counts of each group's distinct scores, highest first.
+
+    With `subgroups`, each group is divided by each of these text columns in turn, as `variable` and `level`.
+    """
+
+    def by_level(counts: DataFrame, keep: list[str]) -> DataFrame:
+        levels = melt_levels(counts, subgroups, *keep, "score", "negatives", "positives")
+        cell = [*keep, "variable", "level", "score"]
+        return summarize(levels, cell, negatives="sum(negatives)", positives="sum(positives)")
+
+    groups = ordered(score_counts(scores, [*group, *subgroups]), group, ["score"], descending=True)
+    return groups.subdivided(by_level, ["variable", "level"]) if subgroups else groups
 
 
 def roc_points(scores: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -57,10 +57,16 @@ def ranking_metrics(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     return summarize(_curve(scores, group), group, **_CLASS_SIZES, **_RANKING)
 
 
-def classification_metrics(scores: DataFrame, group: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The confusion counts and rates at a threshold, with the ROC area and the average precision."""
-    totals = summarize(_curve(scores, group), group, **_curve_outcomes(literal(threshold)), **_RANKING)
-    return _with_rates(totals, group)
+def classification_metrics(
+    scores: DataFrame, group: Sequence[str], threshold: float = DEFAULT_THRESHOLD, subgroups: Sequence[str] = ()
+) -> DataFrame:
+    """The confusion counts and rates at a threshold, with the ROC area and the average precision.
+
+    With `subgroups`, a group has one row for each `level` of each of these text columns, named in `variable`.
+    """
+    cell = [*group, "variable", "level"] if subgroups else group
+    totals = summarize(_curve(scores, group, subgroups), cell, **_curve_outcomes(literal(threshold)), **_RANKING)
+    return _with_rates(totals, cell)
 
 
 def operating_points(scores: DataFrame, thresholds: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -73,8 +79,8 @@ def operating_points(scores: DataFrame, thresholds: DataFrame, group: Sequence[s
     return _with_rates(points, [*group, "tuned", "threshold"])
 
 
-def _curve(scores: DataFrame, group: Sequence[str]) -> DataFrame:
-    return by_falling_score(scores, group).totals(**FLAGGED_COUNTS).rows
+def _curve(scores: DataFrame, group: Sequence[str], subgroups: Sequence[str] = ()) -> DataFrame:
+    return by_falling_score(scores, group, subgroups).totals(**FLAGGED_COUNTS).rows
 
 
 def _curve_outcomes(threshold: str) -> dict[str, str]:

@@ -8,7 +8,7 @@ even the slices are and never a result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.sql import names, quote
 from tamiz.operators.shaping import derive, stack, summarize
-from tamiz.operators.sizing import is_small, spread, task_rows
+from tamiz.operators.sizing import MAX_PIECES, is_small, spread, task_rows
 from tamiz.sources.workspace import materialize
 
 # Every slice holds at least this many sampled rows, so it is also how far `shifted` may reach.
@@ -98,6 +98,19 @@ class OrderedGroups:
             rows = self.cuts.slice(materialize(rows), list(by), self.descending)
         return replace(self, frame=rows if self.sliced else spread(rows, *group), group=list(group), by=list(by))
 
+    def subdivided(self, step: Callable[[DataFrame, list[str]], DataFrame], by: Sequence[str]) -> OrderedGroups:
+        """Divide the groups by columns that a step makes; for `totals` only.
+
+        The step may multiply the rows, as it runs after the shuffle. It is given the rows and the columns
+        by which they were dealt, which it must keep, also in any grouping.
+        """
+        dealt_by = [*self.group, "_slice"] if self.sliced else self.group
+        frame, spark = self.frame, self.frame.sparkSession
+        if not is_small(frame):
+            tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), frame.count() // task_rows(spark))
+            frame = frame.repartition(min(tasks, MAX_PIECES), *dealt_by)
+        return replace(self, frame=step(frame, dealt_by), group=[*self.group, *by])
+
     def derive(self, **expressions: str) -> OrderedGroups:
         """Add columns that depend on the current row only."""
         return replace(self, frame=derive(self.frame, **expressions))

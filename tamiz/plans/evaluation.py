@@ -75,10 +75,9 @@ def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each model screens equally well across zones, education, income and marital status."""
     patients = unambiguous_rows(load_collection(spark, data_dir, "sociodemograficos"), KEY).select(KEY, *SUBGROUPS)
-    described = lookup(load_scores(spark, data_dir, "test"), patients, [KEY])
-    by_level = melt_levels(described, SUBGROUPS, *MODEL, "label", "score").fillna({"level": UNKNOWN_LEVEL})
+    described = lookup(load_scores(spark, data_dir, "test"), patients, [KEY]).fillna(UNKNOWN_LEVEL, SUBGROUPS)
     group = [*MODEL, "variable", "level"]
-    return metrics.classification_metrics(by_level, group).selectExpr(
+    return metrics.classification_metrics(described, MODEL, subgroups=SUBGROUPS).selectExpr(
         *group, "tn + fp + fn + tp AS n", "fn + tp AS positives", "precision", "recall", "auc_roc"
     )
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tamiz.operators.correlation import rank_correlation_matrix
 from tamiz.operators.features import joined_flag_counts
 from tamiz.operators.lookup import lookup
+from tamiz.operators.metrics import classification_metrics
 from tamiz.operators.ordered import earlier, ordered, overall, running, with_mid_totals
+from tamiz.operators.shaping import melt_levels
 from tamiz.operators.sizing import is_small
 from tamiz.session import settings
 from tamiz.sources.inputs import read_scores
@@ -66,6 +68,18 @@ def test_only_columns_with_many_values_are_sorted_to_rank_them(spark, task_rows)
         assert rows_of(found) == [(a, b, pytest.approx(rho[a][b], abs=1e-12)) for a, b in ("ab", "ac", "bc")]
 
 
+def test_scores_are_repeated_for_their_subgroups_only_after_the_shuffle(spark):
+    columns = ("int(id % 7 < 2) AS label", "id % 97 / 97 AS score", "string(id % 3) AS a", "string(id % 5) AS b")
+    scores = spark.range(1_000).selectExpr("int(id < 20) AS g", *columns)
+    repeated = melt_levels(scores, ["a", "b"], "g", "label", "score")
+    expected = classification_metrics(repeated, ["g", "variable", "level"])
+    with treated_as_large(spark, task_rows=100):
+        found = classification_metrics(scores, ["g"], subgroups=["a", "b"])
+        plan = physical_plan(found)
+        assert "Exchange" not in plan[plan.index("Window") : plan.index("Generate")]
+        assert_same_table(found, expected)
+
+
 def test_a_dimension_is_broadcast_once_it_is_measured_to_be_small(spark, skewed):
     dimension = spark.range(300).selectExpr("id AS g", "-id AS y")
     joined = lookup(skewed, dimension, ["g"])
