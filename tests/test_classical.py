@@ -95,6 +95,20 @@ def test_boosting_stops_short_of_its_limit_and_keeps_the_same_trees_from_any_fir
     assert 1 <= kept[0].count() < 6
 
 
+def test_boosting_grows_no_tree_twice_on_a_large_table(dataset, monkeypatch):
+    grown, fit = [], GBTClassifier.fit
+
+    def count_and_fit(booster, rows):
+        grown.append(booster.getMaxIter())
+        return fit(booster, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", count_and_fit)
+    monkeypatch.setattr(tree_training, "FIRST_BUDGET", 1)
+    declared_large = replace(dataset, negatives=400_000, positives=100_000)
+    tree_training.fit_stopped_boosting(declared_large, replace(BRIEF, stopped_rounds=2))
+    assert grown == [2]
+
+
 def test_training_fails_clearly_without_both_classes(dataset):
     with pytest.raises(DataCheckError, match="train lacks a class"):
         replace(dataset, positives=0)
