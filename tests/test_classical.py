@@ -44,6 +44,21 @@ def test_the_forest_does_not_depend_on_how_many_parts_grow_at_once(dataset, monk
     assert rows_of(tree_training.fit_forest(dataset, BRIEF).trees) == rows_of(side_by_side)
 
 
+def test_rows_keep_their_nodes_only_while_there_is_room_and_the_forest_is_the_same(dataset, monkeypatch):
+    fits, fit = [], RandomForestClassifier.fit
+
+    def note_and_fit(forest, rows):
+        fits.append((forest.getCacheNodeIds(), rows.schema["label"].metadata.get("ml_attr", {}).get("num_vals")))
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", note_and_fit)
+    kept = tree_training.fit_forest(dataset, BRIEF).trees
+    assert fits == [(True, 2)] * 2
+    monkeypatch.setattr(tree_training, "MAX_PLACED_ROWS", 1)
+    assert rows_of(tree_training.fit_forest(dataset, BRIEF).trees) == rows_of(kept)
+    assert fits[2:] == [(False, 2)] * 2
+
+
 @pytest.mark.parametrize(
     ("name", "least_area"), [("logistic", 0.8), ("forest", 0.77), ("boost_stopped", 0.7), ("boost_sampled", 0.7)]
 )
