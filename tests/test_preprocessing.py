@@ -92,3 +92,10 @@ def test_stored_splits_read_back_with_their_names_and_weights(spark, odd, tmp_pa
     assert files.read_document(spark, f"{tmp_path}/feature_names.json") == data.feature_names
     assert len(data.rows.first().features) == len(data.feature_names)
     assert dict(rows_of(read_csv(spark, f"{tmp_path}/split_summary"), "split", "n"))["train"] == str(data.train_size)
+
+
+def test_models_read_the_encoded_rows_without_splitting_and_encoding_them_again(spark, odd):
+    encoded = preprocessing.load_encoded(spark, odd)
+    plan = physical_plan(encoded.dataset().train)
+    assert "md5" not in plan and "array_position" not in plan
+    assert_same_table(encoded.rows, preprocessing.preprocess_splits(spark, odd))
