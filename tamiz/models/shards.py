@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Row
 
 from tamiz.functions.sql import quote
 from tamiz.operators.shaping import derive
-from tamiz.sources.workspace import checkpointed
+from tamiz.sources.workspace import checkpointed, release_checkpoint
 
 # Vectors are added up in a tree, so no more than this many ever meet in one task or are collected.
 FAN_IN = 64
-# A shared state is fetched after this many passes, which bounds how many a lost executor sets back.
+# A shared state is checkpointed after this many passes, which bounds how many a lost executor sets back.
 MAX_CHAINED_PASSES = 24
 
 type Batches = Iterator[pa.RecordBatch]
@@ -75,6 +75,7 @@ class AveragingShards(Shards):
         super().__init__(rows.mapInArrow(partial(_pack, chosen_by), f"{quote(chosen_by)} bigint, block binary"))
         self._context = rows.sparkSession.sparkContext
         self._shared, self._chained = self._context.parallelize([(None, state)], 1), 0
+        self._last_checkpoint = self._held.enter_context(ExitStack())
         self._held.callback(lambda: self._shared.unpersist())
 
     def fetch_state(self) -> np.ndarray:
@@ -84,8 +85,6 @@ class AveragingShards(Shards):
         return state
 
     def _run_pass(self, update: Update, rows: DataFrame) -> np.ndarray:
-        if self._chained >= MAX_CHAINED_PASSES:
-            self.fetch_state()
         # The state has one partition, so the product has one per shard, and runs where that shard is cached.
         parts, count = rows.rdd.cartesian(self._shared).mapPartitions(partial(_update_shard, update)), self._count
         span = FAN_IN
@@ -93,13 +92,19 @@ class AveragingShards(Shards):
             parts = _merged(parts, span, count)
             span *= FAN_IN
         shared = _merged(parts, span, count).map(_mean_state).persist()
+        chained = (self._chained + 1) % MAX_CHAINED_PASSES
+        if not chained:
+            shared.checkpoint()
         (tally,) = shared.keys().collect()
-        self._share(shared, self._chained + 1)
+        self._share(shared, chained)
         return tally
 
     def _share(self, shared: RDD, chained: int) -> None:
         self._shared.unpersist()
         self._shared, self._chained = shared, chained
+        if shared.isCheckpointed():
+            self._last_checkpoint.close()
+            self._last_checkpoint.callback(release_checkpoint, self._rows.sparkSession, shared.id())
 
 
 class _Part(NamedTuple):

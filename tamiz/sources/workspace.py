@@ -107,7 +107,12 @@ def checkpointed(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield stored
     finally:
-        # Left alone, Spark's cleaner would wait for a garbage collection, and by default keeps checkpoints for good.
-        cleaner = frame.sparkSession._jsc.sc().cleaner()
-        if cleaner.isDefined():
-            cleaner.get().doCleanCheckpoint(stored._jdf.logicalPlan().rdd().id())
+        release_checkpoint(frame.sparkSession, stored._jdf.logicalPlan().rdd().id())
+
+
+def release_checkpoint(spark: SparkSession, rdd_id: int) -> None:
+    """Remove the checkpoint that this session wrote for one of its RDDs."""
+    # Left alone, Spark's cleaner would wait for a garbage collection, and by default keeps checkpoints for good.
+    cleaner = spark._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        cleaner.get().doCleanCheckpoint(rdd_id)

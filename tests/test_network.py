@@ -19,6 +19,7 @@ from tamiz.operators.metrics import ranking_metrics
 from tamiz.operators.training_logs import PlateauRule
 from tamiz.plans import network
 from tamiz.session import settings
+from tamiz.sources import files
 from tests.support import BRIEF, assert_same_table, held_out_area, rows_of, stated, treated_as_large
 
 SMALL = Architecture(n_features=4, hidden=(6, 5, 3))
@@ -177,6 +178,31 @@ def test_a_shared_state_is_the_weighted_mean_even_if_its_cache_is_lost(spark, mo
         assert held.fetch_state().tolist() == [4.5 + 14.5 + 24.5]
 
 
+def test_a_long_run_of_passes_collects_no_state_and_keeps_one_checkpoint(spark, monkeypatch):
+    collected, collect = [], RDD.collect
+
+    def collect_and_note(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    def add_one(state, batches):
+        return np.array([sum(map(len, batches))], float), state + 1
+
+    monkeypatch.setattr(shards, "MAX_CHAINED_PASSES", 2)
+    monkeypatch.setattr(RDD, "collect", collect_and_note)
+    rows, start = spark.range(4, numPartitions=2).selectExpr("0L AS turn"), np.zeros(10_000, np.float32)
+    with shards.AveragingShards(rows, "turn", start) as held:
+        folder = spark.sparkContext.getCheckpointDir()
+        before = set(files.children(spark, folder))
+        for _ in range(7):
+            held.sum(add_one)
+            held._shared.unpersist(blocking=True)
+        assert len(cloudpickle.dumps(collected)) < start.nbytes
+        assert len(set(files.children(spark, folder)) - before) == 1
+        np.testing.assert_array_equal(held.fetch_state(), start + 7)
+    assert set(files.children(spark, folder)) < before
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps(Network.initial(SMALL, seed=1).logits)
     program = "import numpy, pickle, sys; print(len(pickle.load(sys.stdin.buffer)(numpy.ones((3, 4)))))"
