@@ -99,3 +99,16 @@ def test_models_read_the_encoded_rows_without_splitting_and_encoding_them_again(
     plan = physical_plan(encoded.dataset().train)
     assert "md5" not in plan and "array_position" not in plan
     assert_same_table(encoded.rows, preprocessing.preprocess_splits(spark, odd))
+
+
+def test_the_splits_are_written_by_code_that_the_jvm_can_compile(spark, odd, monkeypatch):
+    setting, limits, write = "spark.sql.codegen.hugeMethodLimit", [], preprocessing.write_parquet
+
+    def note_and_write(*arguments, **options):
+        limits.append(spark.conf.get(setting))
+        return write(*arguments, **options)
+
+    monkeypatch.setattr(preprocessing, "write_parquet", note_and_write)
+    before = spark.conf.get(setting)
+    preprocessing.preprocess_splits(spark, odd)
+    assert (limits, spark.conf.get(setting)) == (["8000"], before)
