@@ -162,6 +162,18 @@ def test_the_states_of_single_turns_are_not_collected(dataset, monkeypatch):
     assert 0 < sum(sizes) < 2 * Network.initial(model.architecture, seed=0).state.nbytes
 
 
+def test_an_epoch_collects_the_weights_without_the_moments_of_the_optimiser(dataset, monkeypatch):
+    collected, collect = [], RDD.collect
+
+    def collect_and_note(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(RDD, "collect", collect_and_note)
+    weights = train_network(dataset, replace(BRIEF, epochs=1)).model.state
+    assert weights.nbytes < len(cloudpickle.dumps(collected)) < 1.1 * weights.nbytes
+
+
 def test_a_shared_state_is_the_weighted_mean_even_if_its_cache_is_lost(spark, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 2)
     monkeypatch.setattr(shards, "MAX_CHAINED_PASSES", 2)
