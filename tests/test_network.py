@@ -215,6 +215,22 @@ def test_a_long_run_of_passes_collects_no_state_and_keeps_one_checkpoint(spark,
     assert set(files.children(spark, folder)) < before
 
 
+def test_shards_that_outnumber_the_cores_share_tasks_and_train_the_same_network(spark, dataset, monkeypatch):
+    cores, tasks, cartesian = spark.sparkContext.defaultParallelism, [], RDD.cartesian
+
+    def note_and_pair(rows, state):
+        tasks.append(rows.getNumPartitions())
+        return cartesian(rows, state)
+
+    monkeypatch.setattr(RDD, "cartesian", note_and_pair)
+    monkeypatch.setattr(type(dataset), "shards", lambda *_: 2 * cores + 1)
+    together = train_network(dataset, replace(BRIEF, epochs=1)).model
+    assert tasks == [cores]
+    monkeypatch.setattr(shards, "MAX_SHARDS_PER_TASK", 1)
+    np.testing.assert_array_equal(train_network(dataset, replace(BRIEF, epochs=1)).model.state, together.state)
+    assert tasks[1:] == [2 * cores + 1]
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps(Network.initial(SMALL, seed=1).logits)
     program = "import numpy, pickle, sys; print(len(pickle.load(sys.stdin.buffer)(numpy.ones((3, 4)))))"
