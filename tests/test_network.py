@@ -231,6 +231,23 @@ def test_shards_that_outnumber_the_cores_share_tasks_and_train_the_same_network(
     assert tasks[1:] == [2 * cores + 1]
 
 
+def test_the_rows_of_a_turn_are_planned_once_for_all_epochs(spark, monkeypatch):
+    scans, cartesian = [], RDD.cartesian
+
+    def note_and_pair(rows, state):
+        scans.append(rows.id())
+        return cartesian(rows, state)
+
+    def count(state, batches):
+        return np.array([sum(map(len, batches))], float), state
+
+    monkeypatch.setattr(RDD, "cartesian", note_and_pair)
+    rows = spark.range(5, numPartitions=2).selectExpr("id % 2 AS turn")
+    with shards.AveragingShards(rows, "turn", np.zeros(1, np.float32)) as held:
+        assert [held.sum(count, f"turn = {turn}")[0] for turn in (0, 1, 0, 1)] == [3, 2, 3, 2]
+    assert scans[:2] == scans[2:]
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     shipped = cloudpickle.dumps(Network.initial(SMALL, seed=1).logits)
     program = "import numpy, pickle, sys; print(len(pickle.load(sys.stdin.buffer)(numpy.ones((3, 4)))))"
